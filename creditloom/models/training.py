@@ -1,0 +1,71 @@
+"""What every fit needs first: a census of its loans, and their rows as feature vectors."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from creditloom.errors import ModelError
+from creditloom.sources.scratch import materialize
+
+MIN_ROWS_PER_TASK = 8_000
+MAX_ROWS_PER_TASK = 500_000
+
+
+@dataclass(frozen=True)
+class Census:
+    """The numbers of loans and defaults in each month of issue, oldest first."""
+
+    months: tuple[tuple[date, int, int], ...]
+
+    @classmethod
+    def of(cls, matrix: DataFrame) -> "Census":
+        counted = matrix.groupBy("issue_date").agg(F.count("*"), F.sum("default_flag"))
+        return cls(tuple(sorted(map(tuple, counted.collect()))))
+
+    @property
+    def loans(self) -> int:
+        return sum(loans for _, loans, _ in self.months)
+
+    @property
+    def defaults(self) -> int:
+        return sum(defaults for _, _, defaults in self.months)
+
+    @property
+    def has_both_outcomes(self) -> bool:
+        return 0 < self.defaults < self.loans
+
+    def before(self, day: date) -> "Census":
+        return Census(tuple(month for month in self.months if month[0] < day))
+
+    def require_both_outcomes(self) -> "Census":
+        if not self.has_both_outcomes:
+            raise ModelError(
+                "training needs both defaulted and repaid loans, "
+                f"but found {self.defaults} defaults among {self.loans} loans"
+            )
+        return self
+
+
+def training_rows(matrix: DataFrame, features: Sequence[str], loans: int) -> DataFrame:
+    """The ``loans`` rows of the matrix as ``issue_date, label, features``, stored for many passes.
+
+    They are laid out by loan id, because the learners sample rows by position: this way the order
+    in which the rows were delivered cannot change a model. Fits make dozens of passes, so a small
+    table is kept in few tasks.
+    """
+    cores = matrix.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(math.ceil(loans / MIN_ROWS_PER_TASK), cores), loans // MAX_ROWS_PER_TASK, 1)
+    return materialize(
+        matrix.repartition(tasks, "loan_id")
+        .sortWithinPartitions("loan_id")
+        .select(
+            "issue_date",
+            F.col("default_flag").cast("double").alias("label"),
+            array_to_vector(F.array(*features)).alias("features"),
+        )
+    )
