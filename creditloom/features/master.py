@@ -2,15 +2,13 @@
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.features.behavior import RISK_WEIGHTS, signal_ranges, with_risk_score
 from creditloom.features.loans import is_recent
-from creditloom.features.trends import customer_history
 from creditloom.functions.numbers import all_filled
 from creditloom.operators.joins import hot_keys, salted_join
-from creditloom.operators.ranking import first_per_key
 from creditloom.sources.schemas import Schema, conform, small_table
 from creditloom.sources.scratch import materialize
 
@@ -49,6 +47,7 @@ MASTER: Schema = {
     "default_flag": "int",
     **dict.fromkeys(MODEL_FEATURES, "double"),
     **dict.fromkeys(LOAN_LABELS, "string"),
+    "recency": "string",
 }
 
 SPLITS = ("train", "test")
@@ -83,11 +82,12 @@ def join_accounts(
 def master_table(loans: DataFrame, links: DataFrame, monthly_features: DataFrame) -> DataFrame:
     """One row per loan and ledger month of its customer, with the 39 model features.
 
-    A loan without ledger months keeps one row, whose ledger features are 0. The risk score is
-    scaled over the joined rows; their extremes are those of the borrowers' months, so they are
-    found without joining out every loan. ``monthly_features`` is read twice.
+    A loan without ledger months keeps one row, whose ledger features are 0. ``recency`` is
+    ``latest`` on each loan's last row. The risk score is scaled over the joined rows; their
+    extremes are those of the borrowers' months, so they are found without joining out every loan.
+    ``monthly_features`` is read twice.
     """
-    months = monthly_features.select("customer_id", "month_key", *LEDGER_FEATURES)
+    months = _ledger_months(monthly_features)
     borrowers = loans.select("loan_id").join(links, "loan_id", "left").select("customer_id")
     their_months = borrowers.distinct().join(months, "customer_id", "left").fillna(0)
     joined = _join_months(loans, links, months)
@@ -100,19 +100,15 @@ def latest_master_rows(loans: DataFrame, links: DataFrame, monthly_features: Dat
     A customer's latest month carries the extremes of all the customer's months, so the join gives
     one row per loan and the risk score is still scaled over every joined month.
     """
-    all_months = customer_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     extremes = {
         f"{name}_{signal}": (extreme, signal)
         for name, extreme in (("min", F.min), ("max", F.max))
         for signal in RISK_WEIGHTS
     }
     latest = (
-        monthly_features.withColumns(
-            {name: extreme(signal).over(all_months) for name, (extreme, signal) in extremes.items()}
-            | {"last_month": F.max("month_key").over(all_months)}
-        )
+        _ledger_months(monthly_features)
+        .withColumns({name: of(signal).over(_all_months()) for name, (of, signal) in extremes.items()})
         .where(F.col("month_key") == F.col("last_month"))
-        .select("customer_id", "month_key", *LEDGER_FEATURES, *extremes)
     )
     joined = materialize(_join_months(loans, links, latest))
     ranges = joined.agg(*(extreme(name).alias(name) for name, (extreme, _) in extremes.items()))
@@ -121,7 +117,7 @@ def latest_master_rows(loans: DataFrame, links: DataFrame, monthly_features: Dat
 
 def latest_of_master(master: DataFrame) -> DataFrame:
     """Each loan's latest row of a stored master table."""
-    return first_per_key(master, ["loan_id"], [F.desc("month_key")])
+    return master.where(F.col("recency") == "latest")
 
 
 def model_matrix(latest_rows: DataFrame) -> DataFrame:
@@ -169,10 +165,21 @@ def _split_name() -> Column:
     return F.when(is_recent(), "test").otherwise("train").alias("split_name")
 
 
+def _all_months() -> WindowSpec:
+    return Window.partitionBy("customer_id")
+
+
+def _ledger_months(monthly_features: DataFrame) -> DataFrame:
+    last_month = F.max("month_key").over(_all_months()).alias("last_month")
+    return monthly_features.select("customer_id", "month_key", *LEDGER_FEATURES, last_month)
+
+
 def _join_months(loans: DataFrame, links: DataFrame, months: DataFrame) -> DataFrame:
     loans = loans.select("loan_id", "issue_date", "default_flag", *LOAN_FEATURES, *LOAN_LABELS)
     return join_accounts(loans, links, months).fillna(0, subset=months.columns)
 
 
 def _with_derived_features(joined: DataFrame, ranges: DataFrame) -> DataFrame:
-    return conform(with_risk_score(joined, ranges).withColumns(products()), MASTER, "master table")
+    recency = F.when(F.col("month_key") < F.col("last_month"), "earlier").otherwise("latest")
+    derived = with_risk_score(joined, ranges).withColumns({**products(), "recency": recency})
+    return conform(derived, MASTER, "the master table")

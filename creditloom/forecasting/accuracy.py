@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.forecasting.seasonal import walk_forward
+from creditloom.forecasting.seasonal import fitted_history, forecast_horizon, walk_forward
 from creditloom.forecasting.smoothing import smoothing_benchmark
 from creditloom.functions.numbers import guarded_ratio, real
 from creditloom.sources.schemas import Schema
@@ -69,6 +69,17 @@ def backtests(chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
     return smoothing_benchmark(chosen, keys).join(seasonal, [*keys, "month_key"], "left")
 
 
+def forecast_months(chosen: DataFrame, backtest_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each series' fitted and backtested history, followed by its forecast months."""
+    history = fitted_history(chosen, keys).join(
+        backtest_rows.drop("actual_cash_flow"), [*keys, "month_key"], "left"
+    )
+    horizon = forecast_horizon(chosen, keys)
+    return history.withColumn("is_forecast", F.lit(False)).unionByName(
+        horizon.withColumn("is_forecast", F.lit(True)), allowMissingColumns=True
+    )
+
+
 def compare_models(chosen: DataFrame, backtest_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series, its chosen orders and how both models did in the backtests."""
     judged = backtest_rows.groupBy(*keys).agg(

@@ -12,8 +12,10 @@ from creditloom.forecasting.accuracy import measures, percent_error
 from creditloom.functions.numbers import MONEY, money_mean, money_sum, or_zero
 from creditloom.functions.text import currency_text
 from creditloom.operators.ranking import with_positions
+from creditloom.sources.schemas import SOURCE_TABLES, conform
 
 SERIES = ("book_id", "segment_id")
+OWN_BOOK_ID = 0
 
 RECENT_MONTHS = 6
 WORST_MONTHS = 5
@@ -25,6 +27,12 @@ def saved_forecasts(delivered: DataFrame) -> DataFrame:
     return delivered.dropDuplicates([*SERIES, "month_key"])
 
 
+def as_own_book(segment_months: DataFrame) -> DataFrame:
+    """The lender's own segment forecasts as one book, in the form of a delivery."""
+    book = segment_months.withColumn("book_id", F.lit(OWN_BOOK_ID))
+    return conform(book, SOURCE_TABLES["affiliate_forecasts"], "the forecasts")
+
+
 def series_measures(forecasts: DataFrame) -> DataFrame:
     """Per series, the errors of its backtest and its benchmark over the history rows."""
     return _by_series(forecasts).agg(*measures())

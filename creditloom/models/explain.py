@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.features.master import MODEL_FEATURES
 from creditloom.functions.numbers import or_zero
+from creditloom.models.batches import feature_array, feature_names
 from creditloom.models.shapley import base_value, contributions
 from creditloom.models.trees import Forest
 from creditloom.sources.outputs import Output
@@ -81,8 +82,8 @@ def loan_reason_codes(explained: DataFrame) -> DataFrame:
 
 def application_reason_codes(explained: DataFrame, count: int) -> DataFrame:
     """One row per application and reason, worded for an adverse-action notice."""
-    values = F.array(*MODEL_FEATURES).alias("values")
-    place = F.array_position(_feature_names(), F.col("reason.feature")).cast("int")
+    values = feature_array().alias("values")
+    place = F.array_position(feature_names(), F.col("reason.feature")).cast("int")
     contribution = F.col("reason.contribution")
     return (
         explained.select("application_id", values, "contributions")
@@ -125,10 +126,6 @@ def feature_importance(explained: DataFrame, trees: DataFrame) -> DataFrame:
     )
 
 
-def _feature_names() -> Column:
-    return F.lit(list(MODEL_FEATURES))
-
-
 def _named(values: str, field: str) -> Column:
     """An array of one value per feature, as structs of ``feature`` and ``field``."""
-    return F.arrays_zip(_feature_names().alias("feature"), F.col(values).alias(field))
+    return F.arrays_zip(feature_names().alias("feature"), F.col(values).alias(field))

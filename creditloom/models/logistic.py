@@ -1,23 +1,35 @@
-"""A ridge-penalised logistic default model, optionally monotone in chosen features."""
+"""Ridge-penalised logistic default models, optionally monotone in chosen features.
 
-from collections.abc import Collection, Mapping, Sequence
+With 39 features the Hessian is tiny, so Newton's method reaches the optimum in about seven passes
+over the data, where Spark ML's quasi-Newton solver takes sixty. Any number of models share those
+passes: tasks sum each model's gradient and Hessian over their rows, and Spark adds up the sums.
+"""
+
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.linalg import DenseMatrix
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.errors import ModelError
+from creditloom.features.master import MODEL_FEATURES
+from creditloom.functions.numbers import sigmoid
+from creditloom.models.batches import as_matrix, feature_array
 from creditloom.sources.outputs import Output
-from creditloom.sources.schemas import small_table
+from creditloom.sources.schemas import small_table, table_literal
+from creditloom.sources.scratch import materialize
+
+# The objective is the mean log loss plus this times the sum of squared coefficients.
+PENALTY = 0.005
+MAX_PASSES = 50
 
-# Spark ML halves its penalty: the loss gains 0.005 times the sum of squared coefficients.
-RIDGE = 0.01
-MAX_ITERATIONS = 500
-TO_THE_OPTIMUM = 1e-14
+# Newton's error is about the square of its last step.
+LAST_STEP = 1e-5
 
 INTERCEPT = "(intercept)"
 
@@ -28,67 +40,168 @@ LOGISTIC_MODEL = Output(
 )
 
 
-class Term(NamedTuple):
-    """A feature's coefficient per standard deviation, and the training scale that defines it."""
+class Design(NamedTuple):
+    """A model to fit: its training rows, its features, and those with which risk must not fall."""
 
-    feature: str
-    mean: float
-    deviation: float
-    coefficient: float
+    trains_on: Column
+    features: Collection[str] = MODEL_FEATURES
+    rising_in: Collection[str] = ()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LogisticModel:
-    """Saved as a table that people can read, and scored as a plain column expression."""
+    """Coefficients per standard deviation of the model features, and the scales behind them."""
 
     intercept: float
-    terms: tuple[Term, ...]
+    coefficients: np.ndarray
+    means: np.ndarray
+    deviations: np.ndarray
 
     def probability(self, raised: Mapping[str, float] | None = None) -> Column:
         """The default probability of a row, with the features in ``raised`` moved by so much."""
-        raised = raised or {}
-        log_odds = "".join(
-            f" + {coefficient!r}D * (`{name}` + {raised.get(name, 0)!r}D - {mean!r}D) / {scale!r}D"
-            for name, mean, scale, coefficient in self.terms
-            if scale > 0
-        )
-        return F.expr(f"1 / (1 + exp(-({self.intercept!r}D{log_odds})))")
+        offset, slopes = self.on_raw_scale()
+        return _probability(f"{offset!r}D", [f"{slope!r}D" for slope in slopes], raised or {})
+
+    def on_raw_scale(self) -> tuple[float, list[float]]:
+        """The intercept and coefficients for features that are not standardised."""
+        slopes = self.coefficients * _reciprocal(self.deviations)
+        return float(self.intercept - slopes @ self.means), slopes.tolist()
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        rows = [(INTERCEPT, None, None, self.intercept), *self.terms]
+        """Store the model as a table that people can read."""
+        terms = zip(MODEL_FEATURES, self.means, self.deviations, self.coefficients)
+        rows = [(INTERCEPT, None, None, self.intercept), *terms]
         LOGISTIC_MODEL.write(small_table(spark, rows, LOGISTIC_MODEL.schema), folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":
-        terms = {row.feature: Term(*row) for row in LOGISTIC_MODEL.read(spark, folder).collect()}
-        if INTERCEPT not in terms:
-            raise ModelError(f"the logistic model in {folder} is malformed: it has no intercept")
-        return cls(terms.pop(INTERCEPT).coefficient, tuple(sorted(terms.values())))
-
-
-def fit_logistic(
-    rows: DataFrame,
-    features: Sequence[str],
-    rising_in: Collection[str] = (),
-    tolerance: float = TO_THE_OPTIMUM,
-) -> LogisticModel:
-    """Fit on training rows whose vectors hold ``features``, each standardised first.
-
-    The coefficients of ``rising_in`` are kept from going negative, so the probability never falls
-    when one of those features rises. A constant feature gets no weight.
+        stored = LOGISTIC_MODEL.read(spark, folder).head(len(MODEL_FEATURES) + 2)
+        terms = {row.feature: row for row in stored}
+        if set(terms) != {INTERCEPT, *MODEL_FEATURES}:
+            raise ModelError(f"the logistic model in {folder} does not list the model features")
+        columns = (
+            np.array([terms[feature][column] for feature in MODEL_FEATURES])
+            for column in ("coefficient", "mean", "deviation")
+        )
+        return cls(terms[INTERCEPT].coefficient, *columns)
+
+
+def score_under_each(rows: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
+    """Each row once per model, with that ``model``'s name and its ``score``."""
+    listed = table_literal(
+        [(name, *model.on_raw_scale()) for name, model in models.items()],
+        {"model": "string", "_offset": "double", "_slopes": "array<double>"},
+    )
+    slopes = [f"_slopes[{index}]" for index in range(len(MODEL_FEATURES))]
+    return (
+        rows.select("*", F.inline(listed))
+        .withColumn("score", _probability("_offset", slopes, {}))
+        .drop("_offset", "_slopes")
+    )
+
+
+def fit_logistic(matrix: DataFrame, designs: Mapping[str, Design]) -> dict[str, LogisticModel]:
+    """The optimal model of every design whose training rows have both outcomes.
+
+    Features are standardised over the design's own training rows; a constant one gets no weight.
     """
-    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="standardised").fit(rows)
-    learner = LogisticRegression(
-        featuresCol="standardised",
-        family="binomial",
-        standardization=False,
-        regParam=RIDGE,
-        maxIter=MAX_ITERATIONS,
-        tol=tolerance,
+    if not designs:
+        return {}
+    rows = materialize(
+        matrix.select(
+            feature_array().alias("features"),
+            "default_flag",
+            F.array(*(design.trains_on for design in designs.values())).alias("trains"),
+        ).where(F.array_contains("trains", True))
+    )
+    scale = Summarizer.metrics("mean", "std").summary(array_to_vector(F.col("features")))
+    summaries = (
+        rows.select("*", F.posexplode("trains").alias("place", "is_member"))
+        .where("is_member")
+        .groupBy("place")
+        .agg(F.avg("default_flag"), scale)
     )
-    if rising_in:
-        bounds = [0.0 if name in rising_in else float("-inf") for name in features]
-        learner.setLowerBoundsOnCoefficients(DenseMatrix(1, len(features), bounds))
-    fitted = learner.fit(scaler.transform(rows))
-    columns = (vector.toArray().tolist() for vector in (scaler.mean, scaler.std, fitted.coefficients))
-    return LogisticModel(fitted.intercept, tuple(sorted(map(Term, features, *columns))))
+    names = list(designs)
+    searches = [
+        _Search(place, designs[names[place]], rate, mean.toArray(), deviation.toArray())
+        for place, rate, (mean, deviation) in summaries.collect()
+        if 0 < rate < 1
+    ]
+    for _ in range(MAX_PASSES):
+        open_searches = [search for search in searches if not search.is_done]
+        if not open_searches:
+            return {names[search.place]: search.model() for search in searches}
+        for search, sums in zip(open_searches, _sum_over_rows(rows, open_searches)):
+            search.advance(sums)
+    raise ModelError(f"the logistic fit did not converge in {MAX_PASSES} passes")
+
+
+class _Search:
+    """Projected Newton iterations for one design. ``point`` is the intercept and coefficients."""
+
+    def __init__(self, place: int, design: Design, rate: float, means, deviations):
+        self.place, self.means, self.deviations = place, means, deviations
+        self.scales = _reciprocal(deviations) * np.isin(MODEL_FEATURES, list(design.features))
+        rising = [False, *(name in design.rising_in for name in MODEL_FEATURES)]
+        self.floor = np.where(rising, 0.0, -np.inf)
+        self.point = np.concatenate([[np.log(rate / (1 - rate))], np.zeros(len(means))])
+        self.best_point, self.best_loss, self.is_done = self.point, np.inf, False
+
+    def sums(self, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The rows' count, log loss, gradient and Hessian at the current point, as one vector."""
+        inputs = np.column_stack([np.ones(len(labels)), (features - self.means) * self.scales])
+        margins = inputs @ self.point
+        chances = np.exp(-np.logaddexp(0, -margins))
+        loss = np.sum(np.logaddexp(0, margins) - labels * margins)
+        hessian = (inputs.T * (chances * (1 - chances))) @ inputs
+        return np.concatenate([[len(labels), loss], (chances - labels) @ inputs, hessian.ravel()])
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take a Newton step, or go back halfway if the last one made the loss worse."""
+        size = len(self.point)
+        (loss,), gradient, hessian = np.split(sums[1:] / sums[0], [1, 1 + size])
+        penalties = np.where(np.arange(size) > 0, PENALTY, 0.0)
+        loss += penalties @ self.point**2
+        if loss > self.best_loss + 1e-12:
+            self.point = (self.point + self.best_point) / 2
+            return
+        gradient = gradient + 2 * penalties * self.point
+        hessian = hessian.reshape(size, size) + np.diag(2 * penalties)
+        free = (self.point > self.floor) | (gradient < 0)
+        step = np.zeros(size)
+        step[free] = np.linalg.solve(hessian[np.ix_(free, free)], -gradient[free])
+        self.best_point, self.best_loss = self.point, loss
+        self.point = np.maximum(self.point + step, self.floor)
+        self.is_done = np.abs(step).max() < LAST_STEP
+
+    def model(self) -> LogisticModel:
+        return LogisticModel(float(self.point[0]), self.point[1:], self.means, self.deviations)
+
+
+def _sum_over_rows(rows: DataFrame, searches: Sequence[_Search]) -> np.ndarray:
+    """One pass that gives every search its sums. A task emits them once, cell by cell."""
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            features, trains = as_matrix(batch["features"]), as_matrix(batch["trains"])
+            labels = batch["default_flag"].to_numpy()
+            members = [trains[:, search.place] for search in searches]
+            sums = np.concatenate([s.sums(features[m], labels[m]) for s, m in zip(searches, members)])
+            total = sums if total is None else total + sums
+        if total is not None:
+            yield pa.record_batch({"cell": np.arange(len(total)), "value": total})
+
+    cells = rows.mapInArrow(task_sums, "cell bigint, value double").groupBy("cell")
+    totals = cells.agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    return totals["value"].to_numpy().reshape(len(searches), -1)
+
+
+def _reciprocal(deviations: np.ndarray) -> np.ndarray:
+    return np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+
+
+def _probability(offset: str, slopes: Sequence[str], raised: Mapping[str, float]) -> Column:
+    values = (f"({name} + {raised[name]})" if name in raised else name for name in MODEL_FEATURES)
+    log_odds = " + ".join([offset, *(f"{slope} * {value}" for slope, value in zip(slopes, values))])
+    return sigmoid(F.expr(log_odds))

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.models.trees import Forest, Node, feature_array, feature_columns
+from creditloom.models.batches import as_matrix, feature_array
+from creditloom.models.trees import Forest, Node
 
 # Per feature on the way to a node: the share of cover that came this way, and the rows that did.
 _Path = dict[int, tuple[float, np.ndarray]]
@@ -25,7 +26,7 @@ def contributions(forest: Forest) -> Column:
 
     @F.arrow_udf("array<double>")
     def shapley_values(batch: pa.Array) -> pa.Array:
-        features = feature_columns(batch)
+        features = as_matrix(batch).T.copy()
         totals = np.zeros_like(features)
         for root in forest:
             _credit_leaves(root, {}, features, quadrature, totals)

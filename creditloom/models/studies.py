@@ -1,15 +1,14 @@
 """Model studies: other model families, quarterly retraining, and the worth of ledger links."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date
-from functools import partial, reduce
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.features.master import MODEL_FEATURES, in_split
-from creditloom.models.logistic import LogisticModel, fit_logistic
-from creditloom.models.training import Census, training_rows
+from creditloom.errors import ModelError
+from creditloom.features.master import LOAN_FEATURES, SPLITS, in_split
+from creditloom.models.logistic import Design, LogisticModel, fit_logistic, score_under_each
 from creditloom.operators.stability import stability_index
 from creditloom.risk.evaluation import separation
 from creditloom.session import run_together
@@ -24,8 +23,10 @@ MONOTONE_FEATURES = {
     "withdrawal_deposit_ratio": "more_withdrawal_probability",
 }
 
-# Enough to settle a ranking, in a third of the passes that the exact optimum takes.
-FOR_RANKING = 1e-6
+_QUARTER_SIZES = {
+    "quarter_start": "date",
+    **dict.fromkeys(("train_loans", "test_loans", "test_defaults"), "bigint"),
+}
 
 
 def run_logistic_model(matrix: DataFrame, out_dir: str, monotone: bool = False) -> DataFrame:
@@ -35,9 +36,8 @@ def run_logistic_model(matrix: DataFrame, out_dir: str, monotone: bool = False)
     """
     spark = matrix.sparkSession
     constrained = MONOTONE_FEATURES if monotone else {}
-    train = matrix.where(in_split("train"))
-    rows = training_rows(train, MODEL_FEATURES, Census.of(train).require_both_outcomes().loans)
-    fit_logistic(rows, MODEL_FEATURES, rising_in=constrained).save(spark, out_dir)
+    design = Design(in_split("train"), rising_in=constrained)
+    _fit_all(matrix, {"model": design})["model"].save(spark, out_dir)
     model = LogisticModel.load(spark, out_dir)
     return matrix.where(in_split("test")).select(
         "loan_id",
@@ -50,93 +50,82 @@ def run_logistic_model(matrix: DataFrame, out_dir: str, monotone: bool = False)
 def replay_quarterly_retraining(matrix: DataFrame, out_dir: str) -> DataFrame:
     """For each test quarter, fit on all earlier loans and measure the model on that quarter.
 
-    The fits do not depend on each other, so they run side by side over one stored copy of the
-    rows. Each model is saved in a sub-folder named for the first day of its quarter.
+    Each model is saved in a sub-folder named for the first day of its quarter. A quarter whose
+    earlier loans lack an outcome has no model, and null measures.
     """
     spark = matrix.sparkSession
-    census = Census.of(matrix)
-    test_months = [month for month, _, _ in census.months if month.year > LAST_TRAIN_YEAR]
-    history = {start: census.before(start) for start in map(_quarter_start, test_months)}
-    trainable = [start for start, earlier in history.items() if earlier.has_both_outcomes]
-    rows = training_rows(matrix, MODEL_FEATURES, census.loans)
-
-    def retrain(start: date) -> LogisticModel:
-        earlier = rows.where(F.col("issue_date") < start)
-        model = fit_logistic(earlier, MODEL_FEATURES, tolerance=FOR_RANKING)
-        model.save(spark, child(out_dir, start.isoformat()))
-        return model
-
-    models = run_together(spark, *(partial(retrain, start) for start in trainable))
-    scored = materialize(_score_versions(matrix, dict(zip(trainable, models))))
-    tested = scored.where(F.col("tested").isNotNull())
-    ranking, drift = run_together(
+    issued = F.trunc("issue_date", "quarter")
+    quarters = matrix.groupBy(issued).agg(F.count("*"), F.sum("default_flag")).collect()
+    sizes, earlier = [], 0
+    for start, loans, defaults in sorted(quarters):
+        if start.year > LAST_TRAIN_YEAR:
+            sizes.append((start, earlier, loans, defaults))
+        earlier += loans
+
+    designs = {start.isoformat(): Design(F.col("issue_date") < start) for start, *_ in sizes}
+    models = fit_logistic(matrix, designs)
+    scored = materialize(
+        score_under_each(matrix.withColumn("issued", issued), models)
+        .withColumn("quarter_start", F.col("model").cast("date"))
+        .where(F.col("issued") <= F.col("quarter_start"))
+        .withColumn("tested", F.when(F.col("issued") == F.col("quarter_start"), True))
+        .select("quarter_start", "tested", "score", "default_flag")
+    )
+    tested = scored.where("tested")
+    ranking, drift, *_ = run_together(
         spark,
         lambda: separation(tested, "quarter_start"),
         lambda: stability_index(scored, "quarter_start", "score", "tested"),
-    )
-
-    sizes = [(start, earlier.loans) for start, earlier in history.items()]
-    outcomes = matrix.groupBy(F.trunc("issue_date", "quarter").alias("quarter_start")).agg(
-        F.count("*").alias("test_loans"), F.sum("default_flag").alias("test_defaults")
+        *(partial(model.save, spark, child(out_dir, name)) for name, model in models.items()),
     )
     levels = tested.groupBy("quarter_start").agg(F.avg("score").alias("mean_probability"))
     return (
-        small_table(spark, sizes, {"quarter_start": "date", "train_loans": "bigint"})
-        .join(outcomes, "quarter_start")
+        small_table(spark, sizes, _QUARTER_SIZES)
         .join(levels, "quarter_start", "left")
         .join(ranking.select("quarter_start", "auc_roc"), "quarter_start", "left")
         .join(drift.select("quarter_start", "psi"), "quarter_start", "left")
     )
 
 
-def _quarter_start(month: date) -> date:
-    return date(month.year, month.month - (month.month - 1) % 3, 1)
+def compare_link_methods(linked: DataFrame, paired: DataFrame) -> DataFrame:
+    """One logistic model on really linked behaviour, on cohort-paired behaviour and on neither.
 
-
-def _score_versions(matrix: DataFrame, models: Mapping[date, LogisticModel]) -> DataFrame:
-    """Each version's score of its training loans (``tested`` null) and of its quarter's loans."""
-    versions = F.array(
-        *(F.struct(F.lit(start), model.probability()) for start, model in models.items())
-    ).cast("array<struct<quarter_start:date,score:double>>")
-    issued = F.trunc("issue_date", "quarter")
-    return (
-        matrix.select("issue_date", "default_flag", F.inline(versions))
-        .where(issued <= F.col("quarter_start"))
-        .withColumn("tested", F.when(issued == F.col("quarter_start"), True))
-    )
-
-
-def compare_feature_sets(
-    candidates: Mapping[str, tuple[DataFrame, Sequence[str]]], baseline: str
-) -> DataFrame:
-    """Fit the same logistic model on each named (matrix, features) and compare them on test loans.
-
-    ``auc_gain`` is a candidate's AUC minus that of the ``baseline`` candidate.
+    The two matrices hold the same loans. ``auc_gain`` is a method's AUC above that of the loan's
+    features alone.
     """
-    spark = candidates[baseline][0].sparkSession
-
-    def score_test_loans(name: str) -> tuple[tuple[str, int, int], DataFrame]:
-        matrix, features = candidates[name]
-        train = matrix.where(in_split("train"))
-        loans = Census.of(train).require_both_outcomes().loans
-        model = fit_logistic(training_rows(train, features, loans), features, tolerance=FOR_RANKING)
-        scores = matrix.where(in_split("test")).select(
-            F.lit(name).alias("candidate"), model.probability().alias("score"), "default_flag"
-        )
-        return (name, len(features), loans), scores
-
-    sizes, scores = zip(*run_together(spark, *(partial(score_test_loans, n) for n in candidates)))
-    measures = materialize(separation(reduce(DataFrame.unionByName, scores), "candidate"))
-    baseline_auc = measures.where(F.col("candidate") == baseline).select("auc_roc").scalar()
-    schema = {"candidate": "string", "feature_count": "int", "train_loans": "bigint"}
+    is_paired = F.col("is_paired")
+    both = linked.withColumn("is_paired", F.lit(False)).unionByName(
+        paired.withColumn("is_paired", F.lit(True))
+    )
+    designs = {
+        "real_link": Design(in_split("train") & ~is_paired),
+        "cohort_link": Design(in_split("train") & is_paired),
+        "loan_only": Design(in_split("train") & ~is_paired, LOAN_FEATURES),
+    }
+    scored = score_under_each(both.where(in_split("test")), _fit_all(both, designs))
+    own_scores = scored.where(is_paired == (F.col("model") == "cohort_link"))
+    measures = materialize(separation(own_scores, "model"))
+
+    methods = [(name, len(design.features)) for name, design in designs.items()]
+    sizes = linked.agg(F.struct(*(F.count_if(in_split(s)).alias(s) for s in SPLITS))).scalar()
+    baseline = measures.where(F.col("model") == "loan_only").select("auc_roc").scalar()
     return (
-        small_table(spark, sizes, schema)
-        .join(measures, "candidate", "left")
+        small_table(linked.sparkSession, methods, {"model": "string", "feature_count": "int"})
+        .join(measures, "model", "left")
         .select(
-            *schema,
-            F.coalesce("loans", F.lit(0)).alias("test_loans"),
+            F.col("model").alias("link_method"),
+            "feature_count",
+            sizes["train"].alias("train_loans"),
+            sizes["test"].alias("test_loans"),
             "auc_roc",
             "ks_stat",
-            (F.col("auc_roc") - baseline_auc).alias("auc_gain"),
+            (F.col("auc_roc") - baseline).alias("auc_gain"),
         )
     )
+
+
+def _fit_all(matrix: DataFrame, designs: Mapping[str, Design]) -> dict[str, LogisticModel]:
+    models = fit_logistic(matrix, designs)
+    if len(models) < len(designs):
+        raise ModelError("training needs both defaulted and repaid loans among the train rows")
+    return models

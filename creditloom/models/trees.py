@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from creditloom.errors import ModelError
 from creditloom.features.master import MODEL_FEATURES
+from creditloom.models.batches import as_matrix, feature_array
 
 MAX_TREES = 2000
 MAX_NODES_PER_TREE = 511
@@ -77,16 +78,6 @@ def _link_nodes(tree_id: int, nodes: Sequence[Row]) -> Node:
     return link(0)
 
 
-def feature_array() -> Column:
-    return F.array(*MODEL_FEATURES)
-
-
-def feature_columns(batch: pa.Array) -> np.ndarray:
-    """A batch of feature arrays as a matrix with one contiguous row per feature."""
-    flat = batch.flatten().to_numpy(zero_copy_only=False)
-    return np.ascontiguousarray(flat.reshape(-1, len(MODEL_FEATURES)).T)
-
-
 def log_odds(forest: Forest) -> Column:
     """The sum of the leaves that a row with the model features reaches."""
 
@@ -98,7 +89,7 @@ def log_odds(forest: Forest) -> Column:
 
     @F.arrow_udf("double")
     def tree_log_odds(batch: pa.Array) -> pa.Array:
-        features = feature_columns(batch)
+        features = as_matrix(batch).T.copy()
         return pa.array(sum((reached(root, features) for root in forest), np.zeros(len(batch))))
 
     return tree_log_odds(feature_array())

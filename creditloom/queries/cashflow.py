@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.features.loans import with_segment
-from creditloom.forecasting import accuracy, scenarios, seasonal, smoothing
+from creditloom.forecasting import accuracy, reports, scenarios, seasonal, smoothing, variance
 from creditloom.forecasting.series import SEGMENT, fill_gaps, loans_with_velocity, monthly_cashflow, pack
+from creditloom.mart.dimensions import segment_dimension
 from creditloom.portfolio import Portfolio
 from creditloom.sources.scratch import materialize
 
@@ -76,6 +77,23 @@ def disbursement_surge(
     return scenarios.disbursement_surge(horizon, surges_pct)
 
 
+def own_cashflow_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lender's own forecasts against its actual cash flow, with errors and explanations."""
+    fact = reports.forecast_fact(_own_book(spark, data_dir))
+    return variance.cashflow_view(fact, segment_dimension(spark)).drop("book_id")
+
+
+def own_portfolio_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lender's own segments ranked by their six-month forecast, with backtest errors."""
+    return reports.portfolio_forecast(_own_book(spark, data_dir)).drop("book_id")
+
+
+def _own_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    chosen = materialize(_chosen(spark, data_dir))
+    months = accuracy.forecast_months(chosen, accuracy.backtests(chosen, SEGMENT), SEGMENT)
+    return materialize(reports.as_own_book(months))
+
+
 def _loans(portfolio: Portfolio) -> DataFrame:
     return loans_with_velocity(portfolio.loans, portfolio.links, portfolio.ledger)
 

@@ -12,10 +12,14 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.series_measures(Portfolio(spark, data_dir).forecasts)
 
 
+def fact_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast fact: every delivered month once, with the backtest errors of its series."""
+    return reports.forecast_fact(Portfolio(spark, data_dir).forecasts)
+
+
 def cashflow_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast against actual per series and month, with rolling error and an explanation."""
-    fact = reports.forecast_fact(Portfolio(spark, data_dir).forecasts)
-    return variance.cashflow_view(fact, segment_dimension(spark))
+    return variance.cashflow_view(fact_forecasts(spark, data_dir), segment_dimension(spark))
 
 
 def cashflow_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

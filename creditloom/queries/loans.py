@@ -57,7 +57,7 @@ def cohort_edges_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 39 model features of every loan in every ledger month of its customer."""
-    return Portfolio(spark, data_dir).master.drop(*master.LOAN_LABELS)
+    return Portfolio(spark, data_dir).master.drop(*master.LOAN_LABELS, "recency")
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

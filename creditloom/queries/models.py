@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.cohorts import customer_cohorts, draw_customers, with_loan_cohort
-from creditloom.features.master import (
-    LOAN_FEATURES,
-    MODEL_FEATURES,
-    latest_master_rows,
-    model_matrix,
-)
+from creditloom.features.master import latest_master_rows, model_matrix
 from creditloom.models import explain, studies
 from creditloom.models.scoring import with_probability
 from creditloom.portfolio import Portfolio
@@ -83,10 +78,4 @@ def link_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     linked, paired = run_together(spark, lambda: portfolio.matrix, paired_matrix)
-    candidates = {
-        "real_link": (linked, MODEL_FEATURES),
-        "cohort_link": (paired, MODEL_FEATURES),
-        "loan_only": (linked, LOAN_FEATURES),
-    }
-    compared = studies.compare_feature_sets(candidates, baseline="loan_only")
-    return compared.withColumnRenamed("candidate", "link_method")
+    return studies.compare_link_methods(linked, paired)

@@ -33,7 +33,15 @@ def decile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent scores turned into probabilities by each model's isotonic fit on older loans."""
-    return calibrate_scores(materialize(Portfolio(spark, data_dir).scored_outcomes))
+    scored = materialize(Portfolio(spark, data_dir).scored_outcomes)
+    return calibrate_scores(scored).drop("default_flag")
+
+
+def calibrated_decile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deciles of the calibrated probabilities, whose mean should match the default rate."""
+    scored = materialize(Portfolio(spark, data_dir).scored_outcomes)
+    calibrated = calibrate_scores(scored).withColumn("score", F.col("calibrated_probability"))
+    return evaluation.decile_table(calibrated)
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Drift of scores and model features away from the years that the models learned from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.loans import is_recent
@@ -25,7 +25,7 @@ def feature_drift(matrix: DataFrame) -> DataFrame:
     values = matrix.withColumn("issue_year", F.when(is_recent(), F.year("issue_date"))).unpivot(
         "issue_year", list(MODEL_FEATURES), "feature", "value"
     )
-    rounded = values.withColumn("value", F.round("value", BINNING_DECIMALS))
+    rounded = values.withColumn("value", _nearest_whole(F.col("value") * 10**BINNING_DECIMALS))
     index = stability_index(rounded, "feature", "value", "issue_year")
 
     means = values.groupBy("feature", "issue_year").agg(F.avg("value").alias("year_mean"))
@@ -38,3 +38,10 @@ def feature_drift(matrix: DataFrame) -> DataFrame:
         .withColumnRenamed("period_rows", "loans")
         .select("feature", "issue_year", "loans", "train_mean", "year_mean", "psi")
     )
+
+
+def _nearest_whole(value: Column) -> Column:
+    """Halves go away from zero. Spark's ``round`` would print and parse every double."""
+    nearest_even = F.rint(value)
+    is_half = F.abs(value - nearest_even) == 0.5
+    return F.when(is_half, value + F.signum(value) / 2).otherwise(nearest_even)

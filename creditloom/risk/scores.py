@@ -57,6 +57,6 @@ def calibrate_scores(scored: DataFrame) -> DataFrame:
     ``scored`` has the rows of :func:`scored_outcomes` and is read twice.
     """
     blocks = fit_isotonic(scored.where(~is_recent()), "model_name", "score", "default_flag")
-    recent = scored.where(is_recent()).select("model_name", "loan_id", "score")
+    recent = scored.where(is_recent()).select("model_name", "loan_id", "score", "default_flag")
     calibrated = apply_isotonic(recent, blocks, "model_name", "score", "calibrated_probability")
     return calibrated.withColumn("risk_tier", risk_tier("calibrated_probability", EPSILON))

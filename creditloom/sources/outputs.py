@@ -17,6 +17,7 @@ class Output:
     name: str
     schema: Schema
     format: Literal["parquet", "csv"] = "parquet"
+    partition_by: str | None = None
 
     def path(self, folder: str) -> str:
         return child(folder, self.name)
@@ -27,7 +28,7 @@ class Output:
             conform(rows, self.schema, self.name)
             .write.mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .save(self.path(folder), self.format, header=True)
+            .save(self.path(folder), self.format, partitionBy=self.partition_by, header=True)
         )
 
     def is_finished(self, spark: SparkSession, folder: str) -> bool:
@@ -39,4 +40,5 @@ class Output:
             raise InputError(
                 f"{self.name} is absent or unfinished in {folder}; run the job that writes it"
             )
-        return spark.read.load(self.path(folder), self.format, ddl(self.schema), header=True)
+        stored = spark.read.load(self.path(folder), self.format, ddl(self.schema), header=True)
+        return stored.select(*self.schema) if self.partition_by else stored

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.errors import InputError
@@ -118,7 +118,12 @@ def conform(rows: DataFrame, schema: Schema, name: str) -> DataFrame:
     return rows.selectExpr(*(f"cast(`{c}` as {kind}) as `{c}`" for c, kind in schema.items()))
 
 
+def table_literal(rows: Iterable[Sequence], schema: Schema) -> Column:
+    """A few rows as one constant array of structs."""
+    text = json.dumps([dict(zip(schema, row)) for row in rows], default=str)
+    return F.from_json(F.lit(text), f"array<struct<{ddl(schema)}>>")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A few rows as a constant of the plan, which needs no Python worker to be read."""
-    text = json.dumps([dict(zip(schema, row)) for row in rows], default=str)
-    return spark.tvf.inline(F.from_json(F.lit(text), f"array<struct<{ddl(schema)}>>"))
+    return spark.tvf.inline(table_literal(rows, schema))

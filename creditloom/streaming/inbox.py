@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from creditloom.sources.files import child
 from creditloom.sources.schemas import SOURCE_TABLES, ddl
 
+FILES_PER_BATCH = 1000
+
 
 class Store(Protocol):
     """Takes batches of the source table ``source`` into ``store_dir``, safely more than once."""
@@ -22,7 +24,7 @@ class Store(Protocol):
 
 
 def follow(
-    store: Store, inbox: str, files_per_batch: int = 1000, interval: str | None = None
+    store: Store, inbox: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
 ) -> StreamingQuery:
     """Start a stream from the inbox into the store, resuming where the last one stopped.
 
@@ -43,7 +45,7 @@ def follow(
     )
 
 
-def catch_up(store: Store, inbox: str, files_per_batch: int = 1000) -> DataFrame:
+def catch_up(store: Store, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Take in all files that have arrived, and return the store's rows."""
     follow(store, inbox, files_per_batch).awaitTermination()
     return store.read()

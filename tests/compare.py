@@ -1,7 +1,9 @@
 """Comparing tables from Spark, DuckDB and plain Python."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -24,6 +26,12 @@ def stated(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, statement(name))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()
