@@ -30,7 +30,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it is either there in full or not at all."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    file_system.createNewFile(location)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

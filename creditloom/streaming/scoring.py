@@ -33,8 +33,9 @@ class DecisionStore:
         self.decisions = VersionedTable(spark, child(store_dir, "decisions"), DECISIONS)
 
     def add(self, batch: DataFrame) -> None:
-        decided = self.decisions.lookup(batch.select("application_id"))
-        fresh = materialize(check_applications(batch.join(decided, "application_id", "left_anti")))
+        checked = materialize(check_applications(batch))
+        decided = self.decisions.lookup(checked.select("application_id"))
+        fresh = checked.join(decided, "application_id", "left_anti")
         carried = ("submitted_at", "failed_fields")
         scored = with_probability(serving_features(fresh.where("is_valid"), *carried), self.forest)
         rejected = fresh.where(~F.col("is_valid")).select("application_id", *carried)

@@ -25,11 +25,11 @@ def skewed() -> pd.DataFrame:
     return pd.DataFrame(
         {
             "id": random.permutation(size),
-            "group": ["lone", *groups[1:]],
+            "group": ["lone", *groups[1:].tolist()],
             "score": scores,
             "label": (random.random(size) < scores).astype(int),
         }
-    ).astype({"group": str})
+    )
 
 
 def test_positions_span_tasks(spark, skewed):

@@ -167,7 +167,7 @@ def test_command_line_answers_from_a_run(run, small_dir, tmp_path, capsys):
     segment = ["--segment", "Grade_CD_South"]
     commands = {
         "top_reasons": ["score", applications, model_path, str(tmp_path)],
-        "Net outflow": ["report", "segments", run.work_dir, *segment],
+        "horizon_total": ["report", "segments", run.work_dir, *segment],
         "shocked_cash_flow": ["what-if", "velocity", small_dir, run.work_dir, "20", *segment],
         "Jan-2007": ["sql", run.mart_dir, "select * from dim_date order by month_key"],
         "already finished": ["run", small_dir, run.work_dir, "--stage", "load"],

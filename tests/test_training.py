@@ -133,7 +133,8 @@ def test_boosting_takes_shrunken_newton_steps_and_stops_early(spark):
             "default_flag": ((F.col("dti") > 20) != is_late).cast("int"),
         }
     )
-    boosted = fit_boosted_trees(rows, BoostingSettings(trees_per_step=2, patience=4))
+    settings = BoostingSettings(trees_per_step=2, patience=4, feature_share=1.0)
+    boosted = fit_boosted_trees(rows, settings)
     assert (boosted.tree_count, boosted.holdout_start) == (2, date(2015, 2, 1))
     for root in load_forest(boosted.trees):
         assert (MODEL_FEATURES[root.feature], root.threshold) == ("dti", np.nextafter(20, 21))

@@ -1,7 +1,6 @@
 import math
 from itertools import combinations
 
-import numpy as np
 import pytest
 
 from creditloom.errors import ModelError
