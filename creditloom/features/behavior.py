@@ -22,8 +22,9 @@ RISK_WEIGHTS = {
 MONTHLY_FEATURES: Schema = {**MONTH_SUMMARY, **TRENDS}
 
 BEHAVIOR_FACT: Schema = {
-    **{c: kind for c, kind in MONTHLY_FEATURES.items() if c not in ("total_amount", "distress_flag")},
-    "behavioral_risk_score": "double",
+    name: kind
+    for name, kind in {**MONTHLY_FEATURES, "behavioral_risk_score": "double"}.items()
+    if name not in ("total_amount", "distress_flag")
 }
 
 

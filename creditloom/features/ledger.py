@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import MONEY, clip, flag, guarded_ratio, or_zero, real
-from creditloom.sources.schemas import Schema
+from creditloom.sources.schemas import SOURCE_TABLES, Schema
 
 # Transaction types that take money out of an account, and the one that pays in.
 OUTFLOW_TYPES = ("CASH_OUT", "TRANSFER", "DEBIT", "PAYMENT")
@@ -80,6 +80,8 @@ def clean_ledger(entries: DataFrame) -> DataFrame:
     time = F.lit(FIRST_STEP).cast("timestamp_ntz") + hours
     return (
         entries.where(is_genuine() & F.col("step").isNotNull() & F.col("name_orig").startswith("C"))
+        .select(*SOURCE_TABLES["ledger_entries"])
+        .distinct()
         .select(
             "txn_id",
             F.col("name_orig").alias("customer_id"),
@@ -91,7 +93,6 @@ def clean_ledger(entries: DataFrame) -> DataFrame:
             F.col("new_balance_orig").alias("balance_after"),
             F.col("is_fraud").alias("fraud_flag"),
         )
-        .distinct()
     )
 
 

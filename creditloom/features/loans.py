@@ -7,7 +7,7 @@ from creditloom.functions.bands import GRADES, grade_bucket
 from creditloom.functions.numbers import MONEY, all_filled, finite, flag, guarded_ratio, real
 from creditloom.functions.text import first_integer, parse_month, parse_percent, position_in
 from creditloom.operators.quantiles import exact_percentiles
-from creditloom.operators.ranking import with_positions
+from creditloom.operators.ranking import drop_copies, with_positions
 from creditloom.settings import LAST_TRAIN_YEAR, SEED
 from creditloom.sources.schemas import LOAN_TERMS, Schema
 
@@ -89,11 +89,8 @@ def parse_loans(book: DataFrame) -> DataFrame:
 
 
 def clean_loans(book: DataFrame) -> DataFrame:
-    """One parsed row per resolved loan of a book in which rows with one id are copies.
-
-    Removing copies by key lets Spark read and shuffle only the columns that a job goes on to use.
-    """
-    return parse_loans(book).dropDuplicates(["loan_id"])
+    """One parsed row per resolved loan of a book in which rows with one id are copies."""
+    return parse_loans(drop_copies(book.where(is_resolved()), "loan_id"))
 
 
 def surrogate_ids(book: DataFrame, seed: int = SEED) -> DataFrame:

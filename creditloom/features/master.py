@@ -94,7 +94,9 @@ def master_table(loans: DataFrame, links: DataFrame, monthly_features: DataFrame
     return _with_derived_features(joined, signal_ranges(their_months))
 
 
-def latest_master_rows(loans: DataFrame, links: DataFrame, monthly_features: DataFrame) -> DataFrame:
+def latest_master_rows(
+    loans: DataFrame, links: DataFrame, monthly_features: DataFrame
+) -> DataFrame:
     """Each loan's latest row of the master table, built without that table.
 
     A customer's latest month carries the extremes of all the customer's months, so the join gives
@@ -105,13 +107,14 @@ def latest_master_rows(loans: DataFrame, links: DataFrame, monthly_features: Dat
         for name, extreme in (("min", F.min), ("max", F.max))
         for signal in RISK_WEIGHTS
     }
+    carried = {name: of(signal).over(_all_months()) for name, (of, signal) in extremes.items()}
     latest = (
         _ledger_months(monthly_features)
-        .withColumns({name: of(signal).over(_all_months()) for name, (of, signal) in extremes.items()})
+        .withColumns(carried)
         .where(F.col("month_key") == F.col("last_month"))
     )
     joined = materialize(_join_months(loans, links, latest))
-    ranges = joined.agg(*(extreme(name).alias(name) for name, (extreme, _) in extremes.items()))
+    ranges = joined.agg(*(of(name).alias(name) for name, (of, _) in extremes.items()))
     return _with_derived_features(joined, ranges)
 
 

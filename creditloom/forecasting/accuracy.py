@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.forecasting.seasonal import fitted_history, forecast_horizon, walk_forward
@@ -32,29 +32,34 @@ def percent_error(forecast: str) -> Column:
     return guarded_ratio(100 * real(actual - F.col(forecast)), F.abs(actual))
 
 
-def capped_mape(forecast: str) -> Column:
-    """Aggregate over one series' months: the mean of its capped absolute percent errors."""
-    error = F.abs(percent_error(forecast))
-    cap = F.percentile(error, ERROR_CAP)
-    capped_sum = F.aggregate(
-        F.sort_array(F.collect_list(error)), F.lit(0.0), lambda total, e: total + F.least(e, cap)
+def with_measures(
+    months: DataFrame, keys: Sequence[str], is_step: Column, **more_forecasts: str
+) -> DataFrame:
+    """Add to each month its series' measures, taken over the months for which ``is_step`` holds.
+
+    The model's ``backtest_forecast``, the ``benchmark_forecast`` and each further named forecast
+    get ``<name>_mape``, ``<name>_mae`` and ``<name>_bias``, which are null under five steps.
+    """
+    series = Window.partitionBy(*keys)
+    forecasts = {"model": "backtest_forecast", "benchmark": "benchmark_forecast", **more_forecasts}
+    errors, measures = {}, {}
+    for name, forecast in forecasts.items():
+        miss, size = f"_{name}_miss", f"_{name}_size"
+        uncapped = F.when(is_step, F.abs(percent_error(forecast)))
+        cap = F.percentile(uncapped, ERROR_CAP).over(series)
+        errors[miss] = F.when(is_step, real(F.col(forecast) - F.col("actual_cash_flow")))
+        errors[size] = F.when(uncapped.isNotNull(), F.least(uncapped, cap))
+        steps = F.count(miss).over(series)
+        measures[f"_{name}_steps"] = steps.cast("int")
+        for measure, error in (("mape", size), ("mae", F.abs(miss)), ("bias", miss)):
+            measures[f"{name}_{measure}"] = F.when(steps >= MIN_STEPS, F.avg(error).over(series))
+    return (
+        months.withColumns(errors)
+        .withColumns(measures)
+        .withColumnRenamed("_model_steps", "n_validation_steps")
+        .withColumn("lift_pp", F.col("benchmark_mape") - F.col("model_mape"))
+        .drop(*errors, *(f"_{name}_steps" for name in forecasts))
     )
-    return _per_step(capped_sum, forecast)
-
-
-def measures() -> list[Column]:
-    """Aggregates that judge a series' ``backtest_forecast`` against its ``benchmark_forecast``."""
-    model, benchmark = "backtest_forecast", "benchmark_forecast"
-    values = {
-        "n_validation_steps": F.count(_overshoot(model)).cast("int"),
-        "model_mape": capped_mape(model),
-        "model_mae": _per_step(F.sum(F.abs(_overshoot(model))), model),
-        "model_bias": _per_step(F.sum(_overshoot(model)), model),
-        "benchmark_mape": capped_mape(benchmark),
-        "benchmark_mae": _per_step(F.sum(F.abs(_overshoot(benchmark))), benchmark),
-    }
-    values["lift_pp"] = values["benchmark_mape"] - values["model_mape"]
-    return [values[name].alias(name) for name in MEASURES]
 
 
 def backtests(chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,21 +87,11 @@ def forecast_months(chosen: DataFrame, backtest_rows: DataFrame, keys: Sequence[
 
 def compare_models(chosen: DataFrame, backtest_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series, its chosen orders and how both models did in the backtests."""
-    judged = backtest_rows.groupBy(*keys).agg(
-        *measures(), capped_mape("held_forecast").alias("held_mape")
-    )
+    measured = with_measures(backtest_rows, keys, F.lit(True), held="held_forecast")
+    judged = measured.select(*keys, *MEASURES, "held_mape").dropDuplicates(list(keys))
     return chosen.select(
         *keys,
         "history_months",
         F.col("arima_order").alias("best_order"),
         F.col("seasonal_order").alias("best_seasonal_order"),
     ).join(judged, list(keys))
-
-
-def _overshoot(forecast: str) -> Column:
-    return F.col(forecast) - F.col("actual_cash_flow")
-
-
-def _per_step(total: Column, forecast: str) -> Column:
-    steps = F.count(_overshoot(forecast))
-    return F.when(steps >= MIN_STEPS, real(total) / steps)

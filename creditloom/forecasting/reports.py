@@ -1,14 +1,14 @@
 """Reports on saved forecasts, whether an affiliate sent them or the forecast stage made them.
 
-A series is a book's segment. Once copies are removed it has one row per month, so windows and
-lists over a series stay small.
+A series is a book's segment. Once copies are removed it has one row per month, so a window
+over a series stays small.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.errors import InputError
-from creditloom.forecasting.accuracy import measures, percent_error
+from creditloom.forecasting.accuracy import MEASURES, percent_error, with_measures
 from creditloom.functions.numbers import MONEY, money_mean, money_sum, or_zero
 from creditloom.functions.text import currency_text
 from creditloom.operators.ranking import with_positions
@@ -33,14 +33,15 @@ def as_own_book(segment_months: DataFrame) -> DataFrame:
     return conform(book, SOURCE_TABLES["affiliate_forecasts"], "the forecasts")
 
 
-def series_measures(forecasts: DataFrame) -> DataFrame:
-    """Per series, the errors of its backtest and its benchmark over the history rows."""
-    return _by_series(forecasts).agg(*measures())
+def forecast_fact(forecasts: DataFrame) -> DataFrame:
+    """Every row with the errors of its series' backtest and benchmark over the history rows."""
+    measured = with_measures(forecasts, SERIES, is_step=~F.col("is_forecast"))
+    return measured.select(*forecasts.columns, *MEASURES)
 
 
-def forecast_fact(forecasts: DataFrame) -> DataFrame:
-    """Every row with the measures of its series."""
-    return forecasts.join(series_measures(forecasts), list(SERIES))
+def series_measures(forecasts: DataFrame) -> DataFrame:
+    """One row per series with its measures."""
+    return forecast_fact(forecasts).select(*SERIES, *MEASURES).dropDuplicates(list(SERIES))
 
 
 def segment_report(fact: DataFrame, segment_id: str | None = None) -> DataFrame:
@@ -49,7 +50,8 @@ def segment_report(fact: DataFrame, segment_id: str | None = None) -> DataFrame:
         fact = fact.where(F.col("segment_id") == segment_id)
     series = Window.partitionBy(*SERIES)
     recency = F.row_number().over(series.orderBy("is_forecast", F.desc("month_key")))
-    horizon_total = or_zero(F.sum(_horizon_flow()).over(series)).cast(MONEY)
+    ahead = F.when(F.col("is_forecast"), F.col("forecasted_cash_flow"))
+    horizon_total = or_zero(F.sum(ahead).over(series)).cast(MONEY)
     return (
         fact.withColumns({"recency": recency, "horizon_total": horizon_total})
         .where(F.col("is_forecast") | (F.col("recency") <= RECENT_MONTHS))
@@ -109,18 +111,17 @@ def worst_fit_months(forecasts: DataFrame, count: int = WORST_MONTHS) -> DataFra
 
 def portfolio_forecast(forecasts: DataFrame) -> DataFrame:
     """Each book's series ranked by their forecast cash flow, as surplus or deficit."""
-    flow = _horizon_flow()
+    flow = "forecasted_cash_flow"
     outlooks = (
-        _by_series(forecasts)
+        forecast_fact(forecasts)
+        .where("is_forecast")
+        .groupBy(*SERIES, "model_mape", "benchmark_mape")
         .agg(
-            F.bool_or("is_forecast").alias("has_horizon"),
             money_sum(flow).alias("total_forecast"),
             money_mean(flow).alias("avg_monthly"),
             F.min(flow).alias("min_monthly"),
             F.max(flow).alias("max_monthly"),
-            *measures(),
         )
-        .where("has_horizon")
     )
     return with_positions(outlooks, [F.desc("total_forecast"), "segment_id"], ["book_id"]).select(
         *SERIES, "total_forecast", "avg_monthly", "min_monthly", "max_monthly",
@@ -160,13 +161,3 @@ def portfolio_totals(forecasts: DataFrame) -> DataFrame:
         .join(leading(total.desc(), "top_segments"), "book_id")
         .join(leading(total.asc(), "bottom_segments"), "book_id")
     )
-
-
-def _by_series(forecasts: DataFrame) -> GroupedData:
-    """The rows by series, with no actual on forecast rows, so that only history is measured."""
-    observed = F.when(~F.col("is_forecast"), F.col("actual_cash_flow"))
-    return forecasts.withColumn("actual_cash_flow", observed).groupBy(*SERIES)
-
-
-def _horizon_flow() -> Column:
-    return F.when(F.col("is_forecast"), F.col("forecasted_cash_flow"))

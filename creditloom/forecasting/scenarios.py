@@ -27,7 +27,8 @@ def velocity_shock(
         "shocked_velocity", F.col("held_velocity") * (1 - F.col("shock_pct") / 100)
     )
     impact = _effect("velocity") * F.col("held_velocity") * -F.col("shock_pct") / 100
-    return _against_baseline(rows, keys, "shock_pct", "shocked_velocity", "shocked_cash_flow", impact)
+    compared = _against_baseline(rows, [*keys, "shock_pct"], "shocked_velocity", impact)
+    return compared.withColumnRenamed("scenario_cash_flow", "shocked_cash_flow")
 
 
 def disbursement_surge(
@@ -41,7 +42,8 @@ def disbursement_surge(
         "surged_disbursements", lent * (1 + F.col("surge_pct") / 100)
     )
     impact = _effect("lent") * lent * F.col("surge_pct") / 100
-    return _against_baseline(rows, keys, "surge_pct", "surged_disbursements", "surged_cash_flow", impact)
+    compared = _against_baseline(rows, [*keys, "surge_pct"], "surged_disbursements", impact)
+    return compared.withColumnRenamed("scenario_cash_flow", "surged_cash_flow")
 
 
 def _sizes(sizes: Sequence[float], kind: str, limit: int) -> Column:
@@ -55,19 +57,18 @@ def _effect(regressor: str) -> Column:
 
 
 def _against_baseline(
-    rows: DataFrame, keys: Sequence[str], size: str, regressor: str, outcome: str, impact: Column
+    rows: DataFrame, scenario_key: Sequence[str], regressor: str, impact: Column
 ) -> DataFrame:
-    scenario = Window.partitionBy(*keys, size)
+    scenario = Window.partitionBy(*scenario_key)
     baseline = F.col("forecasted_cash_flow")
-    total_impact = F.sum(impact).over(scenario)
+    total_impact, total_baseline = F.sum(impact).over(scenario), F.sum(baseline).over(scenario)
     return rows.select(
-        *keys,
-        size,
+        *scenario_key,
         "month_key",
         regressor,
         baseline.alias("baseline_cash_flow"),
-        (baseline + impact).alias(outcome),
+        (baseline + impact).alias("scenario_cash_flow"),
         impact.alias("impact"),
         total_impact.alias("total_impact"),
-        guarded_ratio(100 * total_impact, F.abs(F.sum(baseline).over(scenario))).alias("total_impact_pct"),
+        guarded_ratio(100 * total_impact, F.abs(total_baseline)).alias("total_impact_pct"),
     )

@@ -20,7 +20,8 @@ MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "O
 
 def position_in(value: ColumnOrName, choices: tuple[str, ...]) -> Column:
     """The place of the value among ``choices``, from 1; null if it is none of them."""
-    return F.nullifzero(F.find_in_set(value, F.lit(",".join(choices))))
+    places = ", ".join(f"'{choice}', {place}" for place, choice in enumerate(choices, 1))
+    return F.try_element_at(F.expr(f"map({places})"), value)
 
 
 def parse_number(text: ColumnOrName, pattern: str = DECIMAL_NUMBER) -> Column:

@@ -39,7 +39,8 @@ def _paragraph(rows: DataFrame, text: Column, is_bad_news: Column, if_empty: str
 
 
 def _risk(segments: DataFrame) -> DataFrame:
-    loans, book_value, par_value = F.sum("total_loans"), money_sum("total_exposure"), money_sum("par_value")
+    loans = F.sum("total_loans")
+    book_value, par_value = money_sum("total_exposure"), money_sum("par_value")
     expected = percent(F.sum(F.col("avg_default_probability") * F.col("total_loans")), loans)
     observed = percent(F.sum("actual_defaults"), loans)
     text = F.format_string(

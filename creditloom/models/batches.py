@@ -20,3 +20,9 @@ def feature_names() -> Column:
 def as_matrix(arrays: pa.Array) -> np.ndarray:
     """A batch of equally long arrays as a matrix with one row each."""
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
+
+
+def as_arrays(matrix: np.ndarray) -> pa.Array:
+    """The reverse of :func:`as_matrix`."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

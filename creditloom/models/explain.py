@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creditloom.features.master import MODEL_FEATURES
 from creditloom.functions.numbers import or_zero
 from creditloom.models.batches import feature_array, feature_names
-from creditloom.models.shapley import base_value, contributions
+from creditloom.models.shapley import base_value, explanation
 from creditloom.models.trees import Forest
 from creditloom.sources.outputs import Output
 
@@ -40,8 +40,9 @@ FEATURE_IMPORTANCE = Output(
 
 
 def with_contributions(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Add the array ``contributions``, from which all explanations below are derived."""
-    return rows.withColumn("contributions", contributions(forest))
+    """Add the arrays ``contributions`` and ``strongest``, on which all explanations rest."""
+    explained = rows.withColumn("_explanation", explanation(forest))
+    return explained.select("*", "_explanation.*").drop("_explanation")
 
 
 def attributions(explained: DataFrame, forest: Forest) -> DataFrame:
@@ -53,49 +54,33 @@ def attributions(explained: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def strongest_reasons(count: int) -> Column:
-    """A row's largest contributions by size, as structs with ``feature`` and ``contribution``.
-
-    Ties go to the feature name that sorts first.
-    """
-    keyed = F.transform(
-        _named("contributions", "contribution"),
-        lambda reason: F.struct(
-            (-F.abs(reason["contribution"])).alias("order"), reason["feature"].alias("feature"),
-            reason["contribution"].alias("contribution"),
-        ),
-    )
-    return F.slice(F.sort_array(keyed), 1, count)
+def strongest_features(count: int) -> list[Column]:
+    """The names of the features that move an explained row's score the most."""
+    return [F.get(feature_names(), F.col("strongest")[rank]) for rank in range(count)]
 
 
 def loan_reason_codes(explained: DataFrame) -> DataFrame:
     """One row per loan with its three strongest signed reasons side by side."""
-    return explained.withColumn("reasons", strongest_reasons(LOAN_REASONS)).select(
-        "loan_id",
-        *(
-            F.col("reasons")[index][part].alias(f"reason_{index + 1}_{part}")
-            for index in range(LOAN_REASONS)
-            for part in ("feature", "contribution")
-        ),
-    )
+    reasons = [
+        F.get(values, F.col("strongest")[rank]).alias(f"reason_{rank + 1}_{part}")
+        for rank in range(LOAN_REASONS)
+        for part, values in (("feature", feature_names()), ("contribution", "contributions"))
+    ]
+    return explained.select("loan_id", *reasons)
 
 
 def application_reason_codes(explained: DataFrame, count: int) -> DataFrame:
     """One row per application and reason, worded for an adverse-action notice."""
-    values = feature_array().alias("values")
-    place = F.array_position(feature_names(), F.col("reason.feature")).cast("int")
-    contribution = F.col("reason.contribution")
-    return (
-        explained.select("application_id", values, "contributions")
-        .select("*", F.posexplode(strongest_reasons(count)).alias("index", "reason"))
-        .select(
-            "application_id",
-            (F.col("index") + 1).alias("reason_rank"),
-            "reason.feature",
-            F.element_at("values", place).alias("feature_value"),
-            contribution,
-            F.when(contribution > 0, "increases risk").otherwise("decreases risk").alias("direction"),
-        )
+    reasons = F.posexplode(F.slice("strongest", 1, count)).alias("rank", "place")
+    contribution = F.get("contributions", "place")
+    direction = F.when(contribution > 0, "increases risk").otherwise("decreases risk")
+    return explained.select("*", reasons).select(
+        "application_id",
+        (F.col("rank") + 1).alias("reason_rank"),
+        F.get(feature_names(), "place").alias("feature"),
+        F.get(feature_array(), "place").alias("feature_value"),
+        contribution.alias("contribution"),
+        direction.alias("direction"),
     )
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.errors import ModelError
@@ -114,19 +114,19 @@ def fit_logistic(matrix: DataFrame, designs: Mapping[str, Design]) -> dict[str,
             F.array(*(design.trains_on for design in designs.values())).alias("trains"),
         ).where(F.array_contains("trains", True))
     )
-    scale = Summarizer.metrics("mean", "std").summary(array_to_vector(F.col("features")))
-    summaries = (
-        rows.select("*", F.posexplode("trains").alias("place", "is_member"))
-        .where("is_member")
-        .groupBy("place")
-        .agg(F.avg("default_flag"), scale)
-    )
+    metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
+    summary = metrics.summary(array_to_vector(F.col("features"))).alias("summary")
+    strata = rows.groupBy("trains").agg(F.sum("default_flag").alias("defaults"), summary).collect()
+
+    searches = []
+    for place, design in enumerate(designs.values()):
+        own = [stratum for stratum in strata if stratum.trains[place]]
+        defaults, loans = sum(s.defaults for s in own), sum(s.summary["count"] for s in own)
+        if 0 < defaults < loans:
+            means, deviations = _pooled_scale([stratum.summary for stratum in own])
+            searches.append(_Search(place, design, defaults / loans, means, deviations))
+
     names = list(designs)
-    searches = [
-        _Search(place, designs[names[place]], rate, mean.toArray(), deviation.toArray())
-        for place, rate, (mean, deviation) in summaries.collect()
-        if 0 < rate < 1
-    ]
     for _ in range(MAX_PASSES):
         open_searches = [search for search in searches if not search.is_done]
         if not open_searches:
@@ -136,10 +136,24 @@ def fit_logistic(matrix: DataFrame, designs: Mapping[str, Design]) -> dict[str,
     raise ModelError(f"the logistic fit did not converge in {MAX_PASSES} passes")
 
 
+def _pooled_scale(summaries: Sequence[Row]) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's mean and sample deviation over several summarised sets of rows."""
+    counts = np.array([summary["count"] for summary in summaries])
+    means, variances, lows, highs = (
+        np.array([summary[metric].toArray() for summary in summaries])
+        for metric in ("mean", "variance", "min", "max")
+    )
+    mean = counts @ means / counts.sum()
+    variance = ((counts - 1) @ variances + counts @ (means - mean) ** 2) / (counts.sum() - 1)
+    return mean, np.sqrt(variance) * (lows.min(axis=0) < highs.max(axis=0))
+
+
 class _Search:
     """Projected Newton iterations for one design. ``point`` is the intercept and coefficients."""
 
-    def __init__(self, place: int, design: Design, rate: float, means, deviations):
+    def __init__(
+        self, place: int, design: Design, rate: float, means: np.ndarray, deviations: np.ndarray
+    ):
         self.place, self.means, self.deviations = place, means, deviations
         self.scales = _reciprocal(deviations) * np.isin(MODEL_FEATURES, list(design.features))
         rising = [False, *(name in design.rising_in for name in MODEL_FEATURES)]
@@ -186,8 +200,8 @@ def _sum_over_rows(rows: DataFrame, searches: Sequence[_Search]) -> np.ndarray:
         for batch in batches:
             features, trains = as_matrix(batch["features"]), as_matrix(batch["trains"])
             labels = batch["default_flag"].to_numpy()
-            members = [trains[:, search.place] for search in searches]
-            sums = np.concatenate([s.sums(features[m], labels[m]) for s, m in zip(searches, members)])
+            members = {search: trains[:, search.place] for search in searches}
+            sums = np.hstack([s.sums(features[own], labels[own]) for s, own in members.items()])
             total = sums if total is None else total + sums
         if total is not None:
             yield pa.record_batch({"cell": np.arange(len(total)), "value": total})

@@ -9,7 +9,7 @@ from creditloom.errors import ModelError
 from creditloom.features.applications import serving_features, warning_count
 from creditloom.functions.bands import risk_tier
 from creditloom.functions.numbers import sigmoid
-from creditloom.models.explain import strongest_reasons, with_contributions
+from creditloom.models.explain import strongest_features, with_contributions
 from creditloom.models.trees import Forest, log_odds
 from creditloom.sources.files import exists
 from creditloom.sources.schemas import SOURCE_TABLES, conform
@@ -43,7 +43,7 @@ def with_probability(rows: DataFrame, forest: Forest) -> DataFrame:
 def score_applications(valid: DataFrame, forest: Forest) -> DataFrame:
     """Probability, tier, strongest reasons and number of warnings of each valid application."""
     features = serving_features(valid.withColumn("warning_count", warning_count()), "warning_count")
-    reasons = F.array_join(strongest_reasons(APPLICATION_REASONS)["feature"], ",")
+    reasons = F.concat_ws(",", *strongest_features(APPLICATION_REASONS))
     return with_contributions(with_probability(features, forest), forest).select(
         "application_id",
         "default_probability",

@@ -7,31 +7,43 @@ conditions, and the path's share of the cover if it is not. The Shapley value of
 an integral of a polynomial (Owen, 1972), which a few Gauss-Legendre points give exactly.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.models.batches import as_matrix, feature_array
+from creditloom.features.master import MODEL_FEATURES
+from creditloom.models.batches import as_arrays, as_matrix, feature_array
 from creditloom.models.trees import Forest, Node
 
+# Up to this many conditions fit into the byte that numbers a row's case.
+MAX_TABULATED_FEATURES = 8
+
 # Per feature on the way to a node: the share of cover that came this way, and the rows that did.
 _Path = dict[int, tuple[float, np.ndarray]]
 
 
-def contributions(forest: Forest) -> Column:
-    """An array with each model feature's contribution, in the order of the features."""
+def explanation(forest: Forest) -> Column:
+    """A struct of two arrays about a row's model features.
+
+    ``contributions`` follows the order of the features. ``strongest`` has the features' places in
+    that order, by falling size of contribution; ties go to the name that sorts first.
+    """
     nodes, weights = np.polynomial.legendre.leggauss(max(1, (max(map(_depth, forest)) + 1) // 2))
     quadrature = list(zip((nodes + 1) / 2, weights / 2))
+    by_name = np.argsort(MODEL_FEATURES).astype(np.int32)
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("contributions array<double>, strongest array<int>")
     def shapley_values(batch: pa.Array) -> pa.Array:
         features = as_matrix(batch).T.copy()
         totals = np.zeros_like(features)
         for root in forest:
             _credit_leaves(root, {}, features, quadrature, totals)
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(features)
-        return pa.ListArray.from_arrays(offsets, totals.T.ravel())
+        strongest = by_name[np.argsort(-np.abs(totals[by_name].T), kind="stable")]
+        fields = [as_arrays(totals.T), as_arrays(strongest)]
+        return pa.StructArray.from_arrays(fields, ["contributions", "strongest"])
 
     return shapley_values(feature_array())
 
@@ -62,21 +74,22 @@ def _credit_leaves(
         for branch, taken in ((node.yes, below), (node.no, ~below)):
             step = (share * branch.cover / (node.yes.cover + node.no.cover), met & taken)
             _credit_leaves(branch, {**path, node.feature: step}, features, quadrature, totals)
-        return
-    if not path:
-        return
+    elif path:
+        for feature, amounts in zip(path, _leaf_credit(node.value, path, quadrature)):
+            totals[feature] += amounts
+
 
+def _leaf_credit(value: float, path: _Path, quadrature: list) -> Iterable[np.ndarray]:
+    """One leaf's contributions to all rows, for each feature on its path."""
     shares = np.array([[share] for share, _ in path.values()])
-    met = np.array([rows for _, rows in path.values()])
-    if 2 ** len(path) < met.shape[1]:
-        # Rows differ only in which conditions they meet, so each case is worked out once.
-        bits = np.arange(len(path))[:, None]
-        cases = _product_shapley(shares, (np.arange(2 ** len(path)) >> bits) & 1, quadrature)
-        credit = (node.value * cases).take((met << bits).sum(axis=0), axis=1)
-    else:
-        credit = node.value * _product_shapley(shares, met, quadrature)
-    for feature, amounts in zip(path, credit):
-        totals[feature] += amounts
+    met = [rows for _, rows in path.values()]
+    if len(path) > MAX_TABULATED_FEATURES:
+        return value * _product_shapley(shares, np.array(met), quadrature)
+    # Rows differ only in which conditions they meet, so each case is worked out once.
+    cases = (np.arange(2 ** len(path)) >> np.arange(len(path))[:, None]) & 1
+    case_of_row = sum(rows.view(np.uint8) * 2**bit for bit, rows in enumerate(met)).astype(np.intp)
+    table = value * _product_shapley(shares, cases, quadrature)
+    return (amounts[case_of_row] for amounts in table)
 
 
 def _product_shapley(unknown: np.ndarray, known: np.ndarray, quadrature: list) -> np.ndarray:

@@ -22,6 +22,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key of a wide table in which rows with the same key are copies.
+
+    Each task keeps one row per key before the shuffle, and unused columns are still pruned.
+    With text columns, ``dropDuplicates`` would sort as well and add an aggregate per column.
+    """
+    return first_per_key(rows, [key], [key])
+
+
 def with_positions(
     rows: DataFrame, order: Sequence[ColumnOrName], group: Sequence[str] = ()
 ) -> DataFrame:

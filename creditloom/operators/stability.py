@@ -39,7 +39,9 @@ def stability_index(rows: DataFrame, group: str, value: str, period: str) -> Dat
         .agg(F.sum("size").alias("period_rows"), F.array(*sizes).alias("period_bins"))
     )
     baselines = histograms.where(in_baseline).select(
-        group, F.col("period_rows").alias("baseline_rows"), F.col("period_bins").alias("baseline_bins")
+        group,
+        F.col("period_rows").alias("baseline_rows"),
+        F.col("period_bins").alias("baseline_bins"),
     )
 
     def divergence(in_period: Column, at_baseline: Column) -> Column:

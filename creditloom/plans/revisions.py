@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.errors import InputError
 from creditloom.functions.numbers import or_zero
-from creditloom.operators.ranking import first_per_key
+from creditloom.operators.ranking import drop_copies, first_per_key
 from creditloom.portfolio import Portfolio
 from creditloom.risk.scorecard import RISK_GROUP, SEGMENT_RISK
 from creditloom.session import run_together
@@ -38,8 +38,9 @@ class LoanBookStore:
 
     def start(self, book: DataFrame) -> None:
         """Store an export, copies once, in place of whatever was stored."""
-        unrevised = {"revision_id": F.lit(None), "revised_at": F.lit(None), "change_type": F.lit("kept")}
-        self.table.replace(book.dropDuplicates(["loan_id"]).withColumns(unrevised))
+        loans = drop_copies(book, "loan_id").withColumn("change_type", F.lit("kept"))
+        unrevised = dict.fromkeys(("revision_id", "revised_at"), F.lit(None))
+        self.table.replace(loans.withColumns(unrevised))
 
     def merge(self, revisions: DataFrame) -> None:
         """Update known loans and insert new ones.

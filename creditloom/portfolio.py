@@ -24,7 +24,10 @@ from creditloom.sources.tables import read_table, table_path
 
 
 def _dataset(build: Callable[["Portfolio"], Any]) -> property:
-    return property(lambda self: self._once(build.__name__, partial(build, self)), doc=build.__doc__)
+    def get(portfolio: "Portfolio") -> Any:
+        return portfolio._once(build.__name__, partial(build, portfolio))
+
+    return property(get, doc=build.__doc__)
 
 
 class Portfolio:
@@ -99,7 +102,8 @@ class Portfolio:
     @_dataset
     def matrix(self) -> DataFrame:
         self.prepare("monthly_features", "loan_features", "links")
-        return model_matrix(latest_master_rows(self.loan_features, self.links, self.monthly_features))
+        latest = latest_master_rows(self.loan_features, self.links, self.monthly_features)
+        return model_matrix(latest)
 
     @_dataset
     def scored_outcomes(self) -> DataFrame:

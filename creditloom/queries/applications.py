@@ -34,7 +34,9 @@ def application_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.application_reason_codes(explained, APPLICATION_REASONS)
 
 
-def application_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def application_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Probability, tier, reasons and warnings of each valid application, as stored."""
     return run_application_scoring(
         read_table(spark, data_dir, "loan_applications"),

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from creditloom.features.loans import with_segment
 from creditloom.forecasting import accuracy, reports, scenarios, seasonal, smoothing, variance
-from creditloom.forecasting.series import SEGMENT, fill_gaps, loans_with_velocity, monthly_cashflow, pack
+from creditloom.forecasting.series import (
+    SEGMENT,
+    fill_gaps,
+    loans_with_velocity,
+    monthly_cashflow,
+    pack,
+)
 from creditloom.mart.dimensions import segment_dimension
 from creditloom.portfolio import Portfolio
 from creditloom.sources.scratch import materialize

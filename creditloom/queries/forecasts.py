@@ -24,7 +24,8 @@ def cashflow_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cashflow_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly cash flow of each book, its grade buckets and its segments."""
-    return variance.cashflow_drilldown(Portfolio(spark, data_dir).forecasts, segment_dimension(spark))
+    forecasts = Portfolio(spark, data_dir).forecasts
+    return variance.cashflow_drilldown(forecasts, segment_dimension(spark))
 
 
 def segment_forecast_report(

@@ -48,7 +48,10 @@ def cohort_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_edges_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income and balance quartiles, the income cap and the utilisation median, from sketches."""
     portfolio = Portfolio(spark, data_dir)
-    of_loans = {"annual_inc": (*cohorts.QUARTILES, cohorts.INCOME_CAP_PERCENTILE), "revol_util": (50,)}
+    of_loans = {
+        "annual_inc": (*cohorts.QUARTILES, cohorts.INCOME_CAP_PERCENTILE),
+        "revol_util": (50,),
+    }
     funded = cohorts.customer_means(with_trends(portfolio.months)).where(F.col("mean_balance") > 0)
     return estimate_percentiles(portfolio.loans, of_loans).unionByName(
         estimate_percentiles(funded, {"mean_balance": cohorts.QUARTILES})

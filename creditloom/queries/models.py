@@ -29,7 +29,8 @@ def loan_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_reason_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each test loan's three strongest reasons, stored as CSV."""
     out_dir = out_dir or scratch_folder(spark, "reasons")
-    explain.REASON_CODES.write(explain.loan_reason_codes(Portfolio(spark, data_dir).explained), out_dir)
+    reasons = explain.loan_reason_codes(Portfolio(spark, data_dir).explained)
+    explain.REASON_CODES.write(reasons, out_dir)
     return explain.REASON_CODES.read(spark, out_dir)
 
 
@@ -44,13 +45,17 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift(Portfolio(spark, data_dir).matrix)
 
 
-def default_model_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def default_model_logistic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Test loans scored by a logistic model, whose coefficients are stored."""
     out_dir = out_dir or scratch_folder(spark, "logistic")
     return studies.run_logistic_model(Portfolio(spark, data_dir).matrix, out_dir)
 
 
-def default_model_monotone(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def default_model_monotone(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Test loans scored by a model in which more distress or withdrawal never lowers risk."""
     out_dir = out_dir or scratch_folder(spark, "monotone")
     return studies.run_logistic_model(Portfolio(spark, data_dir).matrix, out_dir, monotone=True)
@@ -72,10 +77,9 @@ def link_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: with_loan_cohort(portfolio.loans),
             lambda: customer_cohorts(portfolio.monthly_features),
         )
-        links = draw_customers(loans.select("loan_id", "cohort"), customers)
-        return model_matrix(
-            latest_master_rows(portfolio.loan_features, materialize(links), portfolio.monthly_features)
-        )
+        links = materialize(draw_customers(loans.select("loan_id", "cohort"), customers))
+        latest = latest_master_rows(portfolio.loan_features, links, portfolio.monthly_features)
+        return model_matrix(latest)
 
     linked, paired = run_together(spark, lambda: portfolio.matrix, paired_matrix)
     return studies.compare_link_methods(linked, paired)

@@ -58,8 +58,9 @@ def decile_table_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated AUC, Gini and KS of every model in every year of issue."""
-    scored = Portfolio(spark, data_dir).scored_outcomes.withColumn("issue_year", F.year("issue_date"))
-    return evaluation.estimated_separation(scored, ["model_name", "issue_year"])
+    scored = Portfolio(spark, data_dir).scored_outcomes
+    by_year = scored.withColumn("issue_year", F.year("issue_date"))
+    return evaluation.estimated_separation(by_year, ["model_name", "issue_year"])
 
 
 def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ _USES = "-- uses:"
 
 
 def names() -> list[str]:
-    entries = resources.files(__name__).iterdir()
-    return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.name.endswith(".sql"))
+    files = [entry.name for entry in resources.files(__name__).iterdir()]
+    return sorted(file.removesuffix(".sql") for file in files if file.endswith(".sql"))
 
 
 def statement(name: str) -> str:

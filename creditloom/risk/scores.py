@@ -1,6 +1,8 @@
 """The current default probability of each loan under each scoring model."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.loans import is_recent
@@ -23,13 +25,13 @@ PREDICTION_FACT: Schema = {
 }
 
 
-def current_scores(scores: DataFrame) -> DataFrame:
-    """Per loan and model, the latest score in [0, 1]; among equally late ones the highest."""
+def current_scores(scores: DataFrame, key: Sequence[str] = ("loan_id", "model_name")) -> DataFrame:
+    """Per key, the latest score in [0, 1]; among equally late ones the highest."""
     return (
         scores.where(F.col("score").between(0, 1))
-        .groupBy("loan_id", "model_name")
+        .groupBy(*key)
         .agg(F.max(F.struct("scored_at", "score")).alias("winner"))
-        .select("loan_id", "model_name", "winner.*")
+        .select(*key, "winner.*")
     )
 
 
@@ -41,16 +43,19 @@ def scored_outcomes(loans: DataFrame, scores: DataFrame) -> DataFrame:
 
 def predicted_loans(loans: DataFrame, scores: DataFrame, model_name: str = CHAMPION) -> DataFrame:
     """Recent loans that the model has scored, with all their columns, probability and tier."""
-    current = current_scores(scores.where(F.col("model_name") == model_name))
+    # Grouped by loan alone, so that the join reuses the partitioning of both sides.
+    current = current_scores(scores.where(F.col("model_name") == model_name), ["loan_id"])
     return (
         loans.where(is_recent())
         .join(current.withColumnRenamed("score", "default_probability"), "loan_id")
-        .withColumns(
-            {"prediction_month": F.col("issue_date"), "risk_tier": risk_tier("default_probability")}
-        )
+        .withColumns({"model_name": F.lit(model_name), **prediction_labels()})
     )
 
 
+def prediction_labels() -> dict[str, Column]:
+    return {"prediction_month": F.col("issue_date"), "risk_tier": risk_tier("default_probability")}
+
+
 def calibrate_scores(scored: DataFrame) -> DataFrame:
     """Recent loans' probabilities under each model's isotonic fit on older loans.
 

@@ -61,9 +61,8 @@ class VersionedTable:
         if is_pruned:
             nearby &= F.col(self.partition_by).isin(touched)
         keys = F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted
-        return self._resolve(
-            *(layer.where(nearby).join(keys, wanted.columns, "left_semi") for layer in self._layers())
-        )
+        layers = [layer.where(nearby) for layer in self._layers()]
+        return self._resolve(*(layer.join(keys, wanted.columns, "left_semi") for layer in layers))
 
     def changes(self, after: int) -> DataFrame:
         """The rows that were written by the batches after that version."""

@@ -59,18 +59,17 @@ class PredictionStore:
         needed = ("loan_id", "issue_date", "loan_amnt", "grade", "addr_state", "default_flag")
         self.loans = materialize(loans.where(is_recent()).select(*needed))
         schema = {**PREDICTION_FACT, "scored_at": "timestamp_ntz"}
-        self.predictions = VersionedTable(spark, child(store_dir, "predictions"), schema, ["loan_id"])
+        self.predictions = VersionedTable(
+            spark, child(store_dir, "predictions"), schema, key=["loan_id"]
+        )
 
     def add(self, batch: DataFrame) -> None:
         """A score replaces the stored one only if it is later, or as late and higher."""
         offered = materialize(predicted_loans(self.loans, batch))
         standing = F.struct("scored_at", "default_probability")
         stored = self.predictions.lookup(offered.select("loan_id"))
-        self.predictions.write(
-            offered.join(stored.select("loan_id", standing.alias("stored")), "loan_id", "left").where(
-                F.col("stored").isNull() | (standing > F.col("stored"))
-            )
-        )
+        pairs = offered.join(stored.select("loan_id", standing.alias("stored")), "loan_id", "left")
+        self.predictions.write(pairs.where(F.col("stored").isNull() | (standing > F.col("stored"))))
 
     def read(self) -> DataFrame:
         return self.predictions.read()

@@ -48,7 +48,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for got_row, wanted_row in zip(got, wanted):
         for place, (left, right) in enumerate(zip(got_row, wanted_row, strict=True)):
-            assert _agree(left, right, tolerance), f"column {place}: {left} for {right} in {got_row}"
+            assert _agree(left, right, tolerance), f"{got_row}[{place}] should be {right}"
 
 
 def _agree(left, right, tolerance: float) -> bool:

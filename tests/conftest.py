@@ -10,6 +10,9 @@ from creditloom.session import build_session
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Tests run many plans over few rows, for which optimising compilation never pays off.
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -18,7 +21,7 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILATION,
             "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
         },

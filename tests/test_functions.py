@@ -12,7 +12,8 @@ CASES = {
         text.parse_percent,
         "string",
         {" 13.5% ": 13.5, "7": 7.0, "-.5%%": -0.5, "1e1": 10.0}
-        | dict.fromkeys(["", "n/a", "NaN", "Infinity", "1e999", "13,5%", "5d", "0x1p3", "5\n", None]),
+        | dict.fromkeys(["", "n/a", "NaN", "Infinity", "1e999", None])
+        | dict.fromkeys(["13,5%", "5d", "0x1p3", "5\n"]),
     ),
     "month": (
         text.parse_month,

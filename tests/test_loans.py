@@ -28,7 +28,8 @@ def test_only_resolved_and_complete_loans_are_kept(spark):
 
 
 def test_missing_utilisation_takes_the_median_before_it_is_flagged(spark):
-    rows = [loan(1, revol_util="70%"), loan(2, revol_util="90"), loan(3, revol_util="", pub_rec=None)]
+    rows = [loan(1, revol_util="70%"), loan(2, revol_util="90")]
+    rows.append(loan(3, revol_util="", pub_rec=None))
     filled = by(loan_features(cleaned(spark, [*rows, rows[0]])), "loan_id")[3]
     assert (filled.revol_util, filled.high_revol_util_flag, filled.has_pub_rec) == (80, 1, 0)
 
@@ -90,7 +91,8 @@ def test_draws_are_even_within_the_cohort_and_repeatable(spark, many_tasks):
         number.alias("loan_id"), F.when(number < 400, "Q2_Low").otherwise("Q4_High").alias("cohort")
     )
     drawn = draw_customers(borrowers, customers).toPandas()
-    for cohort, pool, fallback in (("Q2_Low", range(200, 500), False), ("Q4_High", range(500), True)):
+    pools = [("Q2_Low", range(200, 500), False), ("Q4_High", range(500), True)]
+    for cohort, pool, fallback in pools:
         own = drawn[drawn["cohort"] == cohort]
         assert set(zip(own["pool_size"], own["used_fallback"])) == {(len(pool), fallback)}
         assert set(own["customer_id"].astype(int)) <= set(pool)

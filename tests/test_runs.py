@@ -125,7 +125,12 @@ def test_loading_the_mart_replaces_it_and_verifies_it(spark, run, small_dir, tmp
         "fact_predictions": ("fact_predictions", "loan_amnt"),
         "fact_forecasts": ("cashflow_view", "forecasted_cash_flow"),
     }
-    fixed = {"dim_date": 156, "dim_segment": 12, "fact_decile_analysis": 10, "fact_shap_importance": 39}
+    fixed = {
+        "dim_date": 156,
+        "dim_segment": 12,
+        "fact_decile_analysis": 10,
+        "fact_shap_importance": 39,
+    }
     expected = [(name, count, 0, None) for name, count in fixed.items()]
     for name, (query, amount) in sources.items():
         rows = stated(small_dir, query).to_pandas()

@@ -59,7 +59,8 @@ def test_a_late_row_withdraws_an_alert_of_a_later_month(spark, tmp_path):
     store = AlertStore(spark, str(tmp_path))
     collapse = [entry(4, month=4, balance=1000), entry(5, month=4, hour=1, balance=10)]
     store.add(entries(spark, entry(1, month=1, balance=500), entry(3, month=3), *collapse))
-    assert [(row.month_key.month, row.balance_slope_3m) for row in store.read().collect()] == [(4, -245)]
+    (alert,) = store.read().collect()
+    assert (alert.month_key.month, alert.balance_slope_3m) == (4, -245)
     store.add(entries(spark, entry(2, month=2, balance=5)))
     assert store.read().isEmpty()
 
@@ -129,7 +130,8 @@ def test_older_revisions_never_overwrite_newer_ones(spark, tmp_path):
 def test_the_refreshed_segment_view_equals_a_rebuild(spark, small_dir, tmp_path):
     moved = refresh_segment_risk(spark, small_dir, str(tmp_path))
     before = stated(small_dir, "segment_risk").select([*RISK_GROUP, "total_loans"])
-    assert_same_rows(moved.where("loans_before > 0").select(*RISK_GROUP, "loans_before").collect(), before)
+    earlier_groups = moved.where("loans_before > 0").select(*RISK_GROUP, "loans_before")
+    assert_same_rows(earlier_groups.collect(), before)
 
     revised = f"WITH revised AS ({statement('loan_book_upsert')}), loan_book AS (FROM revised)"
     rebuilt = run_sql(small_dir, f"{revised} SELECT * FROM ({statement('segment_risk')})")
@@ -137,7 +139,8 @@ def test_the_refreshed_segment_view_equals_a_rebuild(spark, small_dir, tmp_path)
     assert_same_rows(segment_risk_table(spark, str(tmp_path)).read(), rebuilt)
 
     again = refresh_segment_risk(spark, small_dir, str(tmp_path))
-    assert again.where("loans_before != loans_after or par_value_before != par_value_after").isEmpty()
+    changed = "loans_before != loans_after or par_value_before != par_value_after"
+    assert again.where(changed).isEmpty()
 
 
 def test_an_emptied_group_is_reported_with_zeros(spark):

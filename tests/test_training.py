@@ -60,7 +60,8 @@ def test_logistic_model_is_the_optimum_and_survives_saving(spark, matrix, loans,
 
 def test_monotone_model_holds_even_against_the_data(spark, matrix, loans, grade_auc, tmp_path):
     contrary = {"distress_duration_6m": -F.col("int_rate"), "open_acc": F.lit(7.1)}
-    scored = studies.run_logistic_model(matrix.withColumns(contrary), str(tmp_path), True).toPandas()
+    altered = matrix.withColumns(contrary)
+    scored = studies.run_logistic_model(altered, str(tmp_path), monotone=True).toPandas()
     for raised in studies.MONOTONE_FEATURES.values():
         assert (scored[raised] >= scored["default_probability"]).all()
     weights = dict(zip(MODEL_FEATURES, LogisticModel.load(spark, str(tmp_path)).coefficients))
@@ -92,8 +93,10 @@ def test_each_quarter_is_judged_by_a_model_of_earlier_loans(spark, matrix, loans
         earlier, own = loans[issued < start], loans[issued == start]
         assert np.abs(gradient(model, earlier)).max() < 1e-9
         scores, labels = predict(model, own), own["default_flag"]
-        measures = (brute_force.auc(labels, scores), brute_force.psi(predict(model, earlier), scores))
-        assert row[1:] == pytest.approx((len(earlier), len(own), labels.sum(), scores.mean(), *measures))
+        assert row[1:4] == (len(earlier), len(own), labels.sum())
+        assert row.mean_probability == pytest.approx(scores.mean())
+        assert row.auc_roc == pytest.approx(brute_force.auc(labels, scores))
+        assert row.psi == pytest.approx(brute_force.psi(predict(model, earlier), scores))
 
 
 def test_a_quarter_without_usable_history_has_null_measures(matrix, tmp_path):

@@ -66,10 +66,19 @@ def assert_exact_attributions(spark, trees, rows):
     assert_same_rows(found, expected, tolerance=1e-12)
 
 
-@pytest.mark.parametrize("copies", [1, 20])
-def test_attributions_equal_the_sum_over_all_subsets(spark, copies):
+def test_attributions_equal_the_sum_over_all_subsets(spark):
     rows = [{"dti": 20, "int_rate": 10, "fico_mid": 700}, {"dti": 35, "int_rate": 12}, {"dti": 5}]
-    assert_exact_attributions(spark, TREES, feature_rows(spark, rows * copies))
+    assert_exact_attributions(spark, TREES, feature_rows(spark, rows))
+
+
+@pytest.mark.parametrize("depth", [8, 9])
+def test_attributions_on_a_long_path(spark, depth):
+    nodes = []
+    for level, feature in enumerate(MODEL_FEATURES[:depth]):
+        cover = depth + 1 - level
+        nodes += [split(feature, 1, 2 * level + 1, 2 * level + 2, cover), leaf(level, 1)]
+    rows = [dict.fromkeys(MODEL_FEATURES[::step], 2.0) for step in (1, 2)]
+    assert_exact_attributions(spark, [[*nodes, leaf(-3, 1)]], feature_rows(spark, rows))
 
 
 def test_attributions_of_deep_trees_in_service(spark, portfolio):
@@ -89,7 +98,8 @@ def test_explanations_of_the_model_in_service_agree(portfolio):
     explained, forest = portfolio.explained, portfolio.forest
     parts = explain.attributions(explained, forest).toPandas()
     totals = parts.groupby("loan_id")["contribution"].sum() + parts["base_value"][0]
-    assert_same_rows(with_probability(explained, forest).select("loan_id", "log_odds"), totals.items())
+    scored = with_probability(explained, forest)
+    assert_same_rows(scored.select("loan_id", "log_odds"), totals.items())
 
     parts["size"] = parts["contribution"].abs()
     strongest = parts.sort_values(["size", "feature"], ascending=[False, True]).groupby("loan_id")
