@@ -92,7 +92,7 @@ class Portfolio:
 
     @_dataset
     def loan_features(self) -> DataFrame:
-        return loan_features(self.loans)
+        return loan_features(materialize(self.loans))
 
     @_dataset
     def master(self) -> DataFrame:

@@ -9,6 +9,13 @@ from creditloom.errors import InputError
 from creditloom.sources.files import SUCCESS_MARKER, child, exists
 from creditloom.sources.schemas import Schema, conform, ddl
 
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 @dataclass(frozen=True)
 class Output:
@@ -24,12 +31,8 @@ class Output:
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Store the declared columns of the rows in place of an earlier result."""
-        (
-            conform(rows, self.schema, self.name)
-            .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .save(self.path(folder), self.format, partitionBy=self.partition_by, header=True)
-        )
+        writer = conform(rows, self.schema, self.name).write.options(**_WRITE_OPTIONS)
+        writer.save(self.path(folder), self.format, "overwrite", self.partition_by)
 
     def is_finished(self, spark: SparkSession, folder: str) -> bool:
         return exists(spark, child(self.path(folder), SUCCESS_MARKER))

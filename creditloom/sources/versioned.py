@@ -76,8 +76,7 @@ class VersionedTable:
 
         In a keyed table, a row for which ``removed`` holds takes its key out of the table.
         """
-        kind = _CHANGES if self._commits() or not self.key else _SNAPSHOT
-        self._commit(rows, kind, version or self.version() + 1, removed)
+        self._commit(rows, _CHANGES, version or self.version() + 1, removed)
         if self.key and len(self._live_commits()) > self.max_changes:
             self.compact()
 

@@ -30,6 +30,11 @@ def test_a_narrow_question_reads_few_loan_columns(spark, small_dir):
     assert not [name for name in ("borrower_note", "revol_util", "int_rate") if name in plan]
 
 
+@pytest.mark.parametrize("name", ["loans_clean", "application_checks"])
+def test_copies_are_dropped_before_the_shuffle(spark, small_dir, name):
+    assert "row_number(), 1, Partial" in plan_of(QUERIES[name](spark, small_dir))
+
+
 @pytest.mark.parametrize("name, calls", [("application_reason_codes", 1), ("walk_forward", 2)])
 def test_python_helpers_run_once_per_row(spark, small_dir, name, calls):
     assert plan_of(QUERIES[name](spark, small_dir)).count(") ArrowEvalPython") == calls
