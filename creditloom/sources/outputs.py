@@ -32,7 +32,7 @@ class Output:
     def write(self, rows: DataFrame, folder: str) -> None:
         """Store the declared columns of the rows in place of an earlier result."""
         writer = conform(rows, self.schema, self.name).write.options(**_WRITE_OPTIONS)
-        writer.save(self.path(folder), self.format, "overwrite", self.partition_by)
+        writer.mode("overwrite").save(self.path(folder), self.format, partitionBy=self.partition_by)
 
     def is_finished(self, spark: SparkSession, folder: str) -> bool:
         return exists(spark, child(self.path(folder), SUCCESS_MARKER))

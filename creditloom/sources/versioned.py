@@ -8,6 +8,7 @@ version intact. A table takes one writer at a time.
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +18,21 @@ from creditloom.operators.ranking import first_per_key
 from creditloom.sources.files import child, create_marker, list_names
 from creditloom.sources.schemas import Schema, conform, ddl, small_table
 
-# A snapshot sorts after the changes of the same version, which it replaces.
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+class _Commit(NamedTuple):
+    """A folder with all that was written ``after`` one version, up to ``version``."""
+
+    version: int
+    after: int
+    name: str
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """With a ``key``, a batch's rows replace the stored rows of their keys; without, they add.
 
-    A batch costs only its own size to write. Keyed changes are applied when the table is read, and
-    folded into a new snapshot after ``max_changes`` batches.
+    A batch costs only its own size to write, and keyed changes are applied when the table is read.
+    Every ``max_changes`` batches are merged, so that reads do not open ever more folders.
     """
 
     spark: SparkSession
@@ -38,13 +44,13 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the latest version; 0 for a table that was never written."""
-        return max(map(_version_of, self._commits()), default=0)
+        return max((commit.version for commit in self._commits()), default=0)
 
     def read(self) -> DataFrame:
         return self._resolve(*self._layers())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows that match a row of ``wanted``, which holds key columns only.
+        """The stored rows that match a row of ``wanted``, which holds distinct key values.
 
         Partitions and row groups outside the wanted values are skipped. A batch that is counted
         to be small is broadcast, so the table is not shuffled. ``wanted`` is read twice.
@@ -54,9 +60,8 @@ class VersionedTable:
         first = wanted.columns[0]
         is_pruned = self.partition_by in wanted.columns
         partitions = F.collect_set(self.partition_by) if is_pruned else F.lit(None)
-        count, low, high, touched = wanted.agg(
-            F.count("*"), F.min(first), F.max(first), partitions
-        ).first()
+        extent = wanted.agg(F.count("*"), F.min(first), F.max(first), partitions)
+        count, low, high, touched = extent.first()
         nearby = F.col(first).between(low, high)
         if is_pruned:
             nearby &= F.col(self.partition_by).isin(touched)
@@ -65,61 +70,77 @@ class VersionedTable:
         return self._resolve(*(layer.join(keys, wanted.columns, "left_semi") for layer in layers))
 
     def changes(self, after: int) -> DataFrame:
-        """The rows that were written by the batches after that version."""
-        batches = [c for c in self._commits() if _CHANGES in c and _version_of(c) > after]
-        return self._scan(batches).select(*self.schema)
+        """The rows that were written after that version."""
+        return self._scan(self._cover(after)).select(*self.schema)
 
     def write(
         self, rows: DataFrame, removed: Column | None = None, version: int | None = None
     ) -> None:
-        """Commit a batch as the next version, or as ``version``.
+        """Commit a batch as the next version, or as the later ``version``.
 
         In a keyed table, a row for which ``removed`` holds takes its key out of the table.
         """
-        self._commit(rows, _CHANGES, version or self.version() + 1, removed)
-        if self.key and len(self._live_commits()) > self.max_changes:
-            self.compact()
+        previous = self.version()
+        self._commit(rows, version or previous + 1, previous, removed)
+        self._merge_if_due()
 
     def replace(self, rows: DataFrame) -> None:
         """Commit the rows as the whole of the next version."""
-        self._commit(rows, _SNAPSHOT, self.version() + 1)
-
-    def compact(self) -> None:
-        """Rewrite the latest version as one snapshot, so that reads open fewer files."""
-        self._commit(self.read(), _SNAPSHOT, self.version())
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the latest version does not use, for the storage's retention policy."""
-        live = {f"commit={commit}" for commit in self._live_commits()}
-        names = [name for name in list_names(self.spark, self.path) if name.startswith("commit=")]
-        return [child(self.path, name) for name in names if name < min(live, default="")]
-
-    def _commits(self) -> list[str]:
-        return list_names(self.spark, child(self.path, "_commits"))
-
-    def _live_commits(self) -> list[str]:
-        commits = self._commits()
-        return commits[max((i for i, c in enumerate(commits) if _SNAPSHOT in c), default=0) :]
+        self._commit(rows, self.version() + 1, after=0)
+
+    def superseded_paths(self) -> list[str]:
+        """Markers and folders that the latest version does not use, for a retention job."""
+        unused = sorted(set(self._commits()) - set(self._cover()))
+        return [path for c in unused for path in (self._marker(c.name), self._folder(c.name))]
+
+    def _merge_if_due(self) -> None:
+        """Fold keyed changes into a new snapshot; join added batches without rewriting the rest."""
+        live = self._cover()
+        single = [commit for commit in live if commit.version == commit.after + 1]
+        if self.key and len(live) > self.max_changes:
+            self._commit(self.read(), live[-1].version, after=0)
+        elif not self.key and len(single) >= self.max_changes:
+            added = self.changes(single[0].after)
+            packed = added.hint("rebalance", self.partition_by) if self.partition_by else added
+            self._commit(packed, live[-1].version, single[0].after)
 
     def _commit(
-        self, rows: DataFrame, kind: str, version: int, removed: Column | None = None
+        self, rows: DataFrame, version: int, after: int, removed: Column | None = None
     ) -> None:
-        commit = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
+        name = f"{version:010d}-{after:010d}-{uuid.uuid4().hex}"
         marked = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
         stored = conform(marked, {**self.schema, "_removed": "boolean"}, self.path)
-        stored.write.parquet(child(self.path, f"commit={commit}"), partitionBy=self.partition_by)
-        create_marker(self.spark, child(self.path, "_commits", commit))
+        stored.write.parquet(self._folder(name), partitionBy=self.partition_by)
+        create_marker(self.spark, self._marker(name))
 
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
+    def _folder(self, name: str) -> str:
+        return child(self.path, f"commit={name}")
+
+    def _marker(self, name: str) -> str:
+        return child(self.path, "_commits", name)
+
+    def _commits(self) -> list[_Commit]:
+        names = list_names(self.spark, child(self.path, "_commits"))
+        return [_Commit(*map(int, name.split("-")[:2]), name) for name in names]
+
+    def _cover(self, after: int = 0) -> list[_Commit]:
+        """The fewest commits that hold all that was written after that version, oldest first."""
+        chain: list[_Commit] = []
+        for commit in sorted(self._commits(), key=lambda commit: (-commit.version, commit.after)):
+            if commit.after >= after and (not chain or commit.version <= chain[-1].after):
+                chain.append(commit)
+        return chain[::-1]
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = {**self.schema, "_removed": "boolean", "commit": "string"}
         if not commits:
             return small_table(self.spark, [], schema).limit(0)
-        folders = [child(self.path, f"commit={commit}") for commit in commits]
+        folders = [self._folder(commit.name) for commit in commits]
         return self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*folders)
 
     def _layers(self) -> list[DataFrame]:
         """The settled rows and, if there are any, the keyed changes that came after them."""
-        commits = self._live_commits()
+        commits = self._cover()
         if self.key and len(commits) > 1:
             return [self._scan(commits[:1]), self._scan(commits[1:])]
         return [self._scan(commits)]
@@ -129,7 +150,3 @@ class VersionedTable:
             untouched = rows.join(changes, list(self.key), "left_anti")
             rows = untouched.unionByName(first_per_key(changes, self.key, [F.desc("commit")]))
         return rows.where(~F.col("_removed")).select(*self.schema)
-
-
-def _version_of(commit: str) -> int:
-    return int(commit.split("-")[0])

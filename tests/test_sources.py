@@ -108,8 +108,18 @@ def test_keyed_table_replaces_removes_and_compacts(spark, tmp_path):
         expected |= {row[0]: row for row in batch}
         assert table.version() == version
         assert_same_rows(table.read(), [row for row in expected.values() if row[2] is not None])
-    assert len(table.superseded_folders()) == 4
-    assert all(Path(folder).exists() for folder in table.superseded_folders())
+    unused = table.superseded_paths()
+    assert len(unused) == 2 * 4 and all(Path(path).exists() for path in unused)
+    assert not [path for path in unused for file in table.read().inputFiles() if path in file]
+
+
+def test_added_batches_are_merged_and_can_still_be_followed(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, partition_by="part", max_changes=2)
+    for version in range(1, 6):
+        table.write(small_table(spark, [(version, "a", 0)], PAIRS))
+    assert len(table.read().inputFiles()) == 3
+    for after in range(6):
+        assert sorted(by(table.changes(after), "key")) == list(range(after + 1, 6))
 
 
 def test_lookup_skips_other_partitions(spark, tmp_path):
