@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import flag, or_zero
+from creditloom.functions.numbers import or_zero
 from creditloom.operators.joins import broadcast_if_small
 from creditloom.operators.quantiles import SKETCH_ACCURACY, sketch_quantiles
 from creditloom.operators.ranking import with_running_totals
@@ -68,15 +68,22 @@ def _coarsened(rows: DataFrame, group: str, value: str, period: str) -> DataFram
     shares = [k / BINS + side for k in range(1, BINS) for side in (-margin, margin)]
     baseline = rows.where(F.col(period).isNull())
     fences = baseline.groupBy(group).agg(sketch_quantiles(value, shares).alias("fences"))
-    entered = sum(flag(F.col(value) >= F.col("fences")[i]) for i in range(0, len(shares), 2))
-    passed = sum(flag(F.col(value) > F.col("fences")[i]) for i in range(1, len(shares), 2))
+    is_fenced_in = F.col("zone").bitwiseAND(1) == 1
     return (
         rows.join(broadcast_if_small(fences), group)
-        .withColumns({"entered": entered, "passed": passed})
-        .select(
-            group,
-            period,
-            (F.col("entered") + F.col("passed")).alias("zone"),
-            F.when(F.col("entered") > F.col("passed"), F.col(value)).alias(value),
-        )
+        .withColumn("zone", F.expr(_zone_search(value, 0, len(shares))))
+        .select(group, period, "zone", F.when(is_fenced_in, F.col(value)).alias(value))
     )
+
+
+def _zone_search(value: str, first: int, last: int) -> str:
+    """A binary search, as SQL, for the number of fences that the value has passed.
+
+    Fences come in pairs whose ends count as inside, so an odd zone is the inside of a pair.
+    """
+    if first == last:
+        return str(first)
+    middle = (first + last) // 2
+    has_passed = f"`{value}` {'>' if middle % 2 else '>='} fences[{middle}]"
+    above, below = _zone_search(value, middle + 1, last), _zone_search(value, first, middle)
+    return f"if({has_passed}, {above}, {below})"

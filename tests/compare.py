@@ -53,7 +53,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def _agree(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, (int, float)):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
 
 
