@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.features.ledger import MONTH_SUMMARY
@@ -33,26 +33,22 @@ def risk_score(scaled: Callable[[str], Column]) -> Column:
     return sum(weight * scaled(signal) for signal, weight in RISK_WEIGHTS.items())
 
 
-def signal_ranges(rows: DataFrame) -> DataFrame:
-    """One row with ``min_<signal>`` and ``max_<signal>`` over the rows."""
+def signal_ranges(rows: DataFrame) -> Row:
+    """``min_<signal>`` and ``max_<signal>`` over the rows, found now in one pass."""
     return rows.agg(
         *(F.min(signal).alias(f"min_{signal}") for signal in RISK_WEIGHTS),
         *(F.max(signal).alias(f"max_{signal}") for signal in RISK_WEIGHTS),
-    )
+    ).first()
 
 
-def with_risk_score(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Add ``behavioral_risk_score``, scaling each signal within the single row of ``ranges``."""
+def with_risk_score(rows: DataFrame, ranges: Row) -> DataFrame:
+    """Add ``behavioral_risk_score``, scaling each signal within its range."""
 
     def scaled(signal: str) -> Column:
-        low, high = F.col(f"_ranges.min_{signal}"), F.col(f"_ranges.max_{signal}")
+        low, high = F.lit(ranges[f"min_{signal}"]), F.lit(ranges[f"max_{signal}"])
         return guarded_ratio(F.col(signal) - low, high - low)
 
-    return (
-        rows.withColumn("_ranges", ranges.select(F.struct("*")).scalar())
-        .withColumn("behavioral_risk_score", risk_score(scaled))
-        .drop("_ranges")
-    )
+    return rows.withColumn("behavioral_risk_score", risk_score(scaled))
 
 
 def behavior_fact(monthly_features: DataFrame) -> DataFrame:

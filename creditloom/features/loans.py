@@ -10,6 +10,7 @@ from creditloom.operators.quantiles import exact_percentiles
 from creditloom.operators.ranking import drop_copies, with_positions
 from creditloom.settings import LAST_TRAIN_YEAR, SEED
 from creditloom.sources.schemas import LOAN_TERMS, Schema
+from creditloom.sources.scratch import materialize
 
 # Statuses of loans whose outcome is known.
 DEFAULTED = ("Charged Off", "Default", "Does not meet the credit policy. Status:Charged Off")
@@ -131,7 +132,8 @@ def loan_ratios(loans: DataFrame) -> DataFrame:
 
 def loan_features(loans: DataFrame) -> DataFrame:
     """All loan features, with a missing utilisation filled by the exact median of the loans."""
-    (median,) = exact_percentiles(loans, {"revol_util": [50]})["revol_util"].values
+    utilisation = materialize(loans.select("revol_util"))
+    (median,) = exact_percentiles(utilisation, {"revol_util": [50]})["revol_util"].values
     return loan_ratios(loans.withColumn("revol_util", F.coalesce("revol_util", F.lit(median))))
 
 

@@ -2,7 +2,7 @@
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.features.behavior import RISK_WEIGHTS, signal_ranges, with_risk_score
@@ -115,7 +115,7 @@ def latest_master_rows(
     )
     joined = materialize(_join_months(loans, links, latest))
     ranges = joined.agg(*(of(name).alias(name) for name, (of, _) in extremes.items()))
-    return _with_derived_features(joined, ranges)
+    return _with_derived_features(joined, ranges.first())
 
 
 def latest_of_master(master: DataFrame) -> DataFrame:
@@ -182,7 +182,7 @@ def _join_months(loans: DataFrame, links: DataFrame, months: DataFrame) -> DataF
     return join_accounts(loans, links, months).fillna(0, subset=months.columns)
 
 
-def _with_derived_features(joined: DataFrame, ranges: DataFrame) -> DataFrame:
+def _with_derived_features(joined: DataFrame, ranges: Row) -> DataFrame:
     recency = F.when(F.col("month_key") < F.col("last_month"), "earlier").otherwise("latest")
     derived = with_risk_score(joined, ranges).withColumns({**products(), "recency": recency})
     return conform(derived, MASTER, "the master table")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import ColumnOrName, real
-from creditloom.sources.scratch import materialize
 
 LADDER_STEPS = 1000
 MAX_SORTED_VALUES = 100_000
@@ -68,9 +67,10 @@ def exact_percentiles(
     """The wanted percentiles of each column of finite numbers.
 
     Percentile ``p`` lies at position ``p/100 * (n - 1)`` among the sorted non-null values,
-    counted from 0 and interpolated linearly.
+    counted from 0 and interpolated linearly. The rows are read once per pass, so they should be
+    stored or materialized, and narrow.
     """
-    values = materialize(rows.select(*(real(name).alias(name) for name in wanted)))
+    values = rows.select(*(real(name).alias(name) for name in wanted))
     seen = _look_inside(values, {_Fence(name) for name in wanted}, max_sorted)
     counts = {name: seen[_Fence(name)].inside for name in wanted}
 

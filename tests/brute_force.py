@@ -1,7 +1,12 @@
 """Slow and obvious versions of the measures, straight from their definitions."""
 
+import math
+from itertools import combinations
+
 import numpy as np
 
+from creditloom.features.master import MODEL_FEATURES
+
 
 def auc(labels, scores) -> float:
     """The share of (default, good loan) pairs that the scores order rightly, ties counting half."""
@@ -44,3 +49,27 @@ def is_close_in_rank(estimate: float, values, share: float, error: float = 0.001
     values = np.asarray(values, dtype=float)
     enough_at_or_below = np.sum(values <= estimate) >= (share - error) * len(values) - 1
     return enough_at_or_below and np.sum(values < estimate) <= (share + error) * len(values) + 1
+
+
+def worth(nodes, row, known, position=0):
+    """A tree's value when only the ``known`` features of the row are revealed."""
+    node = nodes[position]
+    if node.get("feature") is None:
+        return node["leaf_value"]
+    children = (node["yes_pos"], node["no_pos"])
+    if node["feature"] in known:
+        return worth(nodes, row, known, children[row[node["feature"]] >= node["threshold"]])
+    return sum(nodes[c]["cover"] * worth(nodes, row, known, c) for c in children) / node["cover"]
+
+
+def shapley_by_subsets(trees, row):
+    values = dict.fromkeys(MODEL_FEATURES, 0.0)
+    for nodes in trees:
+        used = {node.get("feature") for node in nodes} - {None}
+        subsets = (frozenset(s) for size in range(len(used) + 1) for s in combinations(used, size))
+        worths = {subset: worth(nodes, row, subset) for subset in subsets}
+        for subset, value in worths.items():
+            for feature in used - subset:
+                orderings = len(used) * math.comb(len(used) - 1, len(subset))
+                values[feature] += (worths[subset | {feature}] - value) / orderings
+    return values

@@ -1,5 +1,6 @@
 """What users may expect of the fitted and estimated results, on whole tables."""
 
+import math
 import os
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from creditloom.plans.default_model import MODEL_TREES
 from creditloom.queries import cashflow, loans, runs, scores
 from tests import brute_force
 from tests.builders import by
@@ -71,6 +73,17 @@ def test_the_default_model_beats_the_grade_and_is_calibrated(spark, data_dir, tm
     assert predicted["default_probability"].mean() == pytest.approx(default_rate, abs=0.08)
 
 
+def test_a_freshly_trained_model_scores_applications(spark, data_dir, tmp_path):
+    scored = runs.trained_model_application_scoring(spark, data_dir, str(tmp_path), max_trees=5)
+    trees = pd.read_parquet(MODEL_TREES.path(str(tmp_path)))["nodes"]
+    expected = []
+    for row in stated(data_dir, "application_features").to_pylist():
+        log_odds = sum(brute_force.worth(nodes, row, known=row) for nodes in trees)
+        expected.append((row["application_id"], 1 / (1 + math.exp(-log_odds))))
+    assert len({probability for _, probability in expected}) > 10
+    assert_same_rows(scored.select("application_id", "default_probability"), expected)
+
+
 def test_calibration_brings_deciles_closer_to_their_default_rates(spark, data_dir):
     def miss(deciles: pd.DataFrame) -> float:
         return np.abs(deciles["mean_score"] - deciles["default_rate"]).mean()

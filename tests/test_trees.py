@@ -1,5 +1,4 @@
 import math
-from itertools import combinations
 
 import pytest
 
@@ -8,6 +7,7 @@ from creditloom.features.master import MODEL_FEATURES
 from creditloom.models import explain
 from creditloom.models.scoring import read_trees, with_probability
 from creditloom.models.trees import load_forest
+from tests.brute_force import shapley_by_subsets, worth
 from tests.builders import by, feature_rows, frame, leaf, split
 from tests.compare import assert_same_rows
 
@@ -31,29 +31,6 @@ def tree_table(spark, trees):
     return frame(spark, "serving_trees", [{"tree_id": i, "nodes": t} for i, t in enumerate(trees)])
 
 
-def worth(nodes, row, known, position=0):
-    node = nodes[position]
-    if node.get("feature") is None:
-        return node["leaf_value"]
-    children = (node["yes_pos"], node["no_pos"])
-    if node["feature"] in known:
-        return worth(nodes, row, known, children[row[node["feature"]] >= node["threshold"]])
-    return sum(nodes[c]["cover"] * worth(nodes, row, known, c) for c in children) / node["cover"]
-
-
-def shapley_by_subsets(trees, row):
-    values = dict.fromkeys(MODEL_FEATURES, 0.0)
-    for nodes in trees:
-        used = {node.get("feature") for node in nodes} - {None}
-        subsets = (frozenset(s) for size in range(len(used) + 1) for s in combinations(used, size))
-        worths = {subset: worth(nodes, row, subset) for subset in subsets}
-        for subset, value in worths.items():
-            for feature in used - subset:
-                orderings = len(used) * math.comb(len(used) - 1, len(subset))
-                values[feature] += (worths[subset | {feature}] - value) / orderings
-    return values
-
-
 def assert_exact_attributions(spark, trees, rows):
     forest = load_forest(tree_table(spark, trees))
     found = explain.attributions(explain.with_contributions(rows, forest), forest)
