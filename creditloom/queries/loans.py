@@ -9,6 +9,7 @@ from creditloom.features.trends import with_trends
 from creditloom.operators.quantiles import estimate_percentiles
 from creditloom.portfolio import Portfolio
 from creditloom.session import run_together
+from creditloom.sources.scratch import materialize
 
 
 def loans_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +41,11 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ledger customer for every loan, drawn at random from the loan's cohort."""
     loans, customers = run_together(
-        spark, lambda: loan_cohorts(spark, data_dir), lambda: customer_cohorts(spark, data_dir)
+        spark,
+        lambda: materialize(loan_cohorts(spark, data_dir).select("loan_id", "cohort")),
+        lambda: customer_cohorts(spark, data_dir),
     )
-    return cohorts.draw_customers(loans.select("loan_id", "cohort"), customers)
+    return cohorts.draw_customers(loans, customers)
 
 
 def cohort_edges_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from creditloom.mart.checks import orphan_counts, size_violations
 from creditloom.mart.dimensions import date_dimension, segment_dimension
 from creditloom.plans.mart import linked_borrowers, load_mart, load_views
 from creditloom.portfolio import Portfolio
-from creditloom.sources.scratch import scratch_folder
+from creditloom.sources.scratch import materialize, scratch_folder
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The borrower dimension: cohort, region and ledger account of every clean loan."""
-    return linked_borrowers(Portfolio(spark, data_dir))
+    portfolio = Portfolio(spark, data_dir)
+    return linked_borrowers(portfolio, portfolio.loans)
 
 
 def mart_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,14 +36,15 @@ def mart_reference_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     Only keys are compared, so each table is stood in for by the cheapest rows with its keys.
     """
     portfolio = Portfolio(spark, data_dir)
+    loans = materialize(portfolio.loans.select("loan_id", "issue_date"))
     return orphan_counts(
         {
-            "dim_customer": portfolio.loans.join(portfolio.links, "loan_id"),
+            "dim_customer": loans.join(portfolio.links, "loan_id"),
             "dim_date": date_dimension(spark),
             "dim_segment": segment_dimension(spark),
-            "fact_loans": portfolio.loans,
+            "fact_loans": loans,
             "fact_features": portfolio.months,
-            "fact_predictions": portfolio.predicted(portfolio.loans),
+            "fact_predictions": portfolio.predicted(loans),
             "fact_forecasts": portfolio.forecasts,
         }
     )

@@ -74,7 +74,7 @@ def link_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     def paired_matrix() -> DataFrame:
         loans, customers = run_together(
             spark,
-            lambda: with_loan_cohort(portfolio.loans),
+            lambda: with_loan_cohort(portfolio.loan_features),
             lambda: customer_cohorts(portfolio.monthly_features),
         )
         links = materialize(draw_customers(loans.select("loan_id", "cohort"), customers))

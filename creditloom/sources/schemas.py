@@ -12,6 +12,7 @@ from creditloom.functions.numbers import MONEY
 # Column names with their Spark SQL types, in order.
 Schema = Mapping[str, str]
 
+# The fields of a delivered ledger file.
 LEDGER_FILE: Schema = {
     "txn_id": "bigint",
     "step": "int",
@@ -24,6 +25,7 @@ LEDGER_FILE: Schema = {
     "is_fraud": "int",
 }
 
+# The columns of the loan export that jobs use.
 LOAN_TERMS: Schema = {
     "loan_amnt": MONEY,
     "term": "string",
@@ -45,6 +47,7 @@ LOAN_TERMS: Schema = {
     "total_acc": "int",
 }
 
+# The fields of a delivered loan file.
 LOAN_FILE: Schema = {
     "loan_id": "bigint",
     **LOAN_TERMS,
@@ -52,6 +55,7 @@ LOAN_FILE: Schema = {
     "borrower_note": "string",
 }
 
+# The fields of the application form: the loan, the applicant's last month and its history.
 APPLICATION_FIELDS = (
     "loan_amnt", "term_months", "int_rate", "installment", "grade", "annual_inc", "dti",
     "fico_low", "fico_high", "open_acc", "revol_util", "revol_bal", "pub_rec",
