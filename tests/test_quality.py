@@ -75,7 +75,7 @@ def test_the_default_model_beats_the_grade_and_is_calibrated(spark, data_dir, tm
 
 def test_a_freshly_trained_model_scores_applications(spark, data_dir, tmp_path):
     scored = runs.trained_model_application_scoring(spark, data_dir, str(tmp_path), max_trees=5)
-    trees = pd.read_parquet(MODEL_TREES.path(str(tmp_path)))["nodes"]
+    trees = MODEL_TREES.read(spark, str(tmp_path)).toArrow()["nodes"].to_pylist()
     expected = []
     for row in stated(data_dir, "application_features").to_pylist():
         log_odds = sum(brute_force.worth(nodes, row, known=row) for nodes in trees)
