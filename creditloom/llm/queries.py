@@ -3,14 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm.corpus import read_corpus_table
+from creditloom.llm.class_model import score_documents, train_class_model
+from creditloom.llm.corpus import in_fold, one_row_per_id, read_corpus_table
 from creditloom.llm.license_templates import CORE_PHRASES
 from creditloom.llm.licenses import scan_licenses
+from creditloom.llm.line_dedup import remove_similar_lines
 from creditloom.llm.mixing import cyclic_weights, mix_sources
+from creditloom.llm.near_duplicates import group_near_duplicates
+from creditloom.llm.packing import pack_pieces
 from creditloom.llm.personal_data import KINDS, find_personal_data
+from creditloom.llm.quality_model import document_statistics, fit_discriminant
 from creditloom.llm.quality_rules import apply_quality_rules
+from creditloom.llm.storage import store
+from creditloom.llm.tokenizing import token_pieces
+from creditloom.llm.vector_search import to_integers, top_inner_products
 
 SOURCE_WEIGHTS = (1, 2, 3)
+QUALITY_CUT = 0.3
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product, in 64ths."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select(
+        "vec_id", to_integers(F.col("embedding"), 64).alias("vector")
+    )
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +50,50 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece in sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = token_pieces(_documents(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good. The labels of a fifth are held out."""
+    held_out = in_fold(5, 0)
+    measured = store(document_statistics(_documents(spark, data_dir)))
+    labels = one_row_per_id(read_corpus_table(spark, data_dir, "labels")).where(~held_out)
+    model = fit_discriminant(measured.join(labels.withColumnRenamed("quality", "label"), "doc_id"))
+    scored = measured.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUT).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are linked by sharing 85% of their three-word shingles."""
+    return group_near_duplicates(_documents(spark, data_dir), shingle_words=3, percent=85)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a class model. A seventh is held out of training."""
+    docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
+    model = train_class_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that resemble earlier ones, and what those resemble."""
+    cleaned = remove_similar_lines(_documents(spark, data_dir))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return cleaned.select("doc_id", "text", n_removed, "removed_lines", "matches")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document when sources weigh 1, 2 and 3 in turn."""
     mix = mix_sources(_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS))
