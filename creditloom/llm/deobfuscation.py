@@ -103,6 +103,9 @@ _DOT = _bracketed(r"dot|\.") + r"| dot |_dot_"
 _AT = _bracketed("at|@") + rf"| @ |_at_| at (?=[a-z0-9.-]{{1,253}}(?:{_DOT}))"
 _SIGNS = {"at": "@", "dot": ".", "plus": "+"}
 
+# A text whose lower-case form has no match of this is left alone by all transducers.
+DISGUISE_HINT = rf"[^\x00-\x7F\xC0-\xFF]|[\[({{<@]|_(?:at|dot)_|\b(?:{_DIGIT}|dot|plus)\b"
+
 TRANSDUCERS = (
     # Accented Latin letters are skipped: they are common and resemble nothing.
     Transducer(re.compile(r"[^\x00-\x7F\xC0-\xFF]"), _plain_character),

@@ -11,11 +11,12 @@ from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.corpus import whole_text
-from creditloom.llm.deobfuscation import normalise
+from creditloom.llm.deobfuscation import DISGUISE_HINT, normalise
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -47,7 +48,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf(_SPANS)
     def spans_of(texts: pa.Array) -> pa.Array:
-        found = [_all_spans(text.as_py()) for text in texts]
+        hints = pc.match_substring_regex(pc.ascii_lower(texts), DISGUISE_HINT).to_pylist()
+        found = [_all_spans(text.as_py(), hint) for text, hint in zip(texts, hints)]
         return pa.array(found, pa.list_(pa.struct(_SPAN_FIELDS)))
 
     found = docs.withColumn("spans", spans_of(whole_text()))
@@ -74,11 +76,10 @@ def _mask(text: str | None, spans: list[dict]) -> str | None:
     return "".join([*parts, text[read:]])
 
 
-def _all_spans(text: str) -> list[tuple[str, int, int, bool]]:
+def _all_spans(text: str, may_be_disguised: bool) -> list[tuple[str, int, int, bool]]:
     plain = _detect(text)
     spans = {(kind, *span, False) for kind in KINDS for span in plain[kind]}
-    normalised = normalise(text)
-    if normalised.text != text:
+    if may_be_disguised and (normalised := normalise(text)).text != text:
         for kind, found in _detect(normalised.text).items():
             for start, end in found:
                 if kind == "email" and not _NAMED_DOMAIN.search(normalised.text, start, end):

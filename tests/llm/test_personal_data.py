@@ -7,7 +7,7 @@ import re
 from hypothesis import given
 from hypothesis import strategies as st
 
-from creditloom.llm.deobfuscation import normalise
+from creditloom.llm.deobfuscation import DISGUISE_HINT, normalise
 from creditloom.llm.personal_data import KINDS, find_personal_data
 from creditloom.llm.queries import personal_data_report
 from tests.builders import by
@@ -63,19 +63,19 @@ def test_disguises_are_traced_to_their_source_characters(spark):
     disguised = [
         ("email", "jane [at] example [dot] org"),
         ("email", "jane dot roe at example DOT org"),
-        ("email", "jаnе＠exa​mple．org"),
+        ("email", "jаnе＠exa\u200bmple．org"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("card", "four one one one 1111 １１１１ ١١١١"),
         ("phone", "plus one 555 zero-one-zero 0199"),
     ]
     harmless = ["one at a time, look at example.org", "seen at noon dot 5", "two plus two"]
-    texts = [f"ﬁrst​ 😀: {text}; end" for _, text in disguised] + harmless
+    texts = [f"ﬁrst\u200b 😀: {text}; end" for _, text in disguised] + harmless
     found = by(find_personal_data(documents(spark, texts)), "doc_id")
     for doc_id, (kind, text) in enumerate(disguised):
         (span,) = found[doc_id].spans
         assert (span.kind, texts[doc_id][span.start : span.end], span.disguised) == (kind, text, True)
-        assert found[doc_id].masked_text == f"ﬁrst​ 😀: [{kind.upper()}]; end"
+        assert found[doc_id].masked_text == f"ﬁrst\u200b 😀: [{kind.upper()}]; end"
     assert [row.text for _, row in sorted(found.items()) if not row.spans] == harmless
 
 
@@ -87,9 +87,15 @@ def test_odd_rows_and_empty_tables(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
 
 
-@given(st.lists(st.sampled_from(["Q", " ", "one", "​", "ﬁ", " dot ", "[at]", "о", "😀"])))
+@given(st.lists(st.sampled_from(["Q", " ", "one", "\u200b", "ﬁ", " dot ", "[at]", "о", "😀"])))
 def test_untouched_characters_map_back_to_themselves(parts):
     text = "".join(parts)
     normalised = normalise(text)
     traced = [normalised.source_span(*match.span()) for match in re.finditer("Q", normalised.text)]
     assert traced == [match.span() for match in re.finditer("Q", text)]
+
+
+@given(st.lists(st.sampled_from(["a", " ", "_", ".", "1", "é", "One", "at", "DOT", "plus", ")"])))
+def test_the_hint_misses_no_text_that_would_change(parts):
+    text = "".join(parts)
+    assert re.search(DISGUISE_HINT, text.lower(), re.ASCII) or normalise(text).text == text
