@@ -9,9 +9,10 @@ from creditloom.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 
-ROWS_PER_SPLIT = 50_000
-MAX_SPLITS = 4096
-MAX_HOT_KEYS = 10_000
+# The session option that sets how many rows of one key a task should join, and its default.
+SPLIT_OPTION, ROWS_PER_SPLIT = "creditloom.join.rowsPerSplit", 50_000
+MAX_HOT_KEYS = 100_000
+NULL_KEY_SPLITS = 2**20
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -20,13 +21,15 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, rows_per_split: int | None = None) -> DataFrame:
     """The busiest keys, each with the number of ``splits`` over which to spread its rows.
 
     The list is bounded so that it can be broadcast. A key that misses the list holds less than
     one part in ``MAX_HOT_KEYS`` of the rows, and is joined in one piece.
     """
-    splits = F.least(F.ceil(F.col("count") / rows_per_split), F.lit(MAX_SPLITS))
+    if rows_per_split is None:
+        rows_per_split = int(rows.sparkSession.conf.get(SPLIT_OPTION, str(ROWS_PER_SPLIT)))
+    splits = F.ceil(F.col("count") / rows_per_split)
     return (
         rows.groupBy(key)
         .count()
@@ -54,7 +57,7 @@ def salted_join(
     """
     hot = F.broadcast(hot)
     splits = F.coalesce("splits", F.lit(1))
-    spread = F.when(F.col(key).isNull(), MAX_SPLITS).otherwise(splits)
+    spread = F.when(F.col(key).isNull(), NULL_KEY_SPLITS).otherwise(splits)
     dealt = left.join(hot, key, "left").select(
         *left.columns, F.pmod(F.xxhash64(spread_by), spread).alias("_salt")
     )

@@ -36,12 +36,15 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
     earlier = {}
 
     def set_option(name: str, value: str) -> None:
-        earlier.setdefault(name, spark.conf.get(name))
+        earlier.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield set_option
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -52,15 +55,21 @@ def many_tasks(configure) -> None:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def tables_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_dir(tables_dir) -> str:
+    return str(tables_dir / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def data_dir(tables_dir) -> str:
     """Tables with thousands of loans: the copy with extra nulls and repeats, if there is one."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return str(root / "odd" if (root / "odd").is_dir() else root / "sf0.01")
+    return str(tables_dir / ("odd" if (tables_dir / "odd").is_dir() else "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from creditloom.operators.joins import SPLIT_OPTION, hot_keys
 from creditloom.queries import sql
 from creditloom.queries.catalog import all_queries
 from tests.compare import assert_same_rows, plan_of, stated
@@ -10,14 +11,35 @@ QUERIES = all_queries()
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch) -> list[str]:
+    """The plans of the steps that were checkpointed, which a result's own plan no longer shows."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", record)
+    return plans
+
+
 @pytest.mark.parametrize("name", [name for name in sql.names() if name in QUERIES])
-def test_query_matches_its_statement(spark, data_dir, name):
+def test_query_matches_its_statement(spark, data_dir, name, checkpointed_plans):
     result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
+    plan = "".join([*checkpointed_plans, plan_of(result)])
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
     assert_same_rows(result, stated(data_dir, name))
 
 
+@pytest.mark.parametrize("name", ["master_features", "anomaly_view"])
+def test_salting_busy_accounts_changes_no_row(spark, data_dir, portfolio, configure, name):
+    configure(SPLIT_OPTION, "5")
+    assert hot_keys(portfolio.links, "customer_id").where("splits > 5").count() > 0
+    assert_same_rows(QUERIES[name](spark, data_dir), stated(data_dir, name))
+
+
 def test_ledger_filters_reach_the_scan_and_months_are_hashed(spark, small_dir):
     plan = plan_of(QUERIES["customer_month"](spark, small_dir))
     assert "EqualTo(is_fraud,0)" in plan and "StringStartsWith(name_orig,C)" in plan
