@@ -74,28 +74,40 @@ def is_genuine() -> Column:
     return F.col("is_fraud") == 0
 
 
-def clean_ledger(entries: DataFrame) -> DataFrame:
+def clean_ledger(entries: DataFrame, *keep: str) -> DataFrame:
     """Genuine transactions of customer accounts, copies once, each with a time and a month."""
+    return parse_ledger(entries.select(*SOURCE_TABLES["ledger_entries"], *keep).distinct(), *keep)
+
+
+def parse_ledger(entries: DataFrame, *keep: str) -> DataFrame:
+    """The rows of the clean ledger, with their copies."""
     hours = F.make_dt_interval(hours="step") - F.expr("interval 1 hour")
     time = F.lit(FIRST_STEP).cast("timestamp_ntz") + hours
-    return (
-        entries.where(is_genuine() & F.col("step").isNotNull() & F.col("name_orig").startswith("C"))
-        .select(*SOURCE_TABLES["ledger_entries"])
-        .distinct()
-        .select(
-            "txn_id",
-            F.col("name_orig").alias("customer_id"),
-            time.alias("transaction_date"),
-            F.trunc(time.cast("date"), "month").alias("month_key"),
-            F.col("txn_type").alias("transaction_type"),
-            "amount",
-            F.col("old_balance_orig").alias("balance_before"),
-            F.col("new_balance_orig").alias("balance_after"),
-            F.col("is_fraud").alias("fraud_flag"),
-        )
+    is_usable = is_genuine() & F.col("step").isNotNull() & F.col("name_orig").startswith("C")
+    return entries.where(is_usable).select(
+        "txn_id",
+        F.col("name_orig").alias("customer_id"),
+        time.alias("transaction_date"),
+        F.trunc(time.cast("date"), "month").alias("month_key"),
+        F.col("txn_type").alias("transaction_type"),
+        "amount",
+        F.col("old_balance_orig").alias("balance_before"),
+        F.col("new_balance_orig").alias("balance_after"),
+        F.col("is_fraud").alias("fraud_flag"),
+        *keep,
     )
 
 
+def flow_conditions() -> dict[str, Column]:
+    """Which transactions count towards each of a month's flows."""
+    kind = F.col("transaction_type")
+    return {
+        "total_outflow": kind.isin(*OUTFLOW_TYPES),
+        "total_inflow": kind == INFLOW_TYPE,
+        "cashout_amount": kind == "CASH_OUT",
+    }
+
+
 def customer_months(ledger: DataFrame) -> DataFrame:
     """Flows, balances, volatility, ratios and stress flags per customer and month."""
     return summarise_totals(month_totals(ledger))
@@ -107,11 +119,10 @@ def month_totals(ledger: DataFrame) -> DataFrame:
     Every aggregate has a buffer of fixed width. Spark therefore hashes instead of sorting, and
     each task reduces even the busiest account to one row per month before the shuffle.
     """
-    kind = F.col("transaction_type")
     prepared = ledger.withColumns(
         {
             "cents": (F.col("amount") * 100).cast("bigint"),
-            "order": F.when(F.col("balance_after").isNotNull(), _ledger_order()),
+            "order": F.when(F.col("balance_after").isNotNull(), ledger_order()),
         }
     )
 
@@ -123,9 +134,7 @@ def month_totals(ledger: DataFrame) -> DataFrame:
         F.count("amount").alias("amount_count"),
         total(F.lit(True)).alias("amount_sum"),
         F.var_samp("amount").alias("amount_variance"),
-        total(kind.isin(*OUTFLOW_TYPES)).alias("total_outflow"),
-        total(kind == INFLOW_TYPE).alias("total_inflow"),
-        total(kind == "CASH_OUT").alias("cashout_amount"),
+        *(total(counts).alias(name) for name, counts in flow_conditions().items()),
         F.count("balance_after").alias("balance_count"),
         F.sum("balance_after").alias("balance_sum"),
         F.var_samp("balance_after").alias("balance_variance"),
@@ -134,7 +143,7 @@ def month_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _ledger_order() -> Column:
+def ledger_order() -> Column:
     """One number that sorts like (time, txn_id); a struct would not have a fixed width."""
     start = F.lit(FIRST_STEP).cast("timestamp_ntz")
     seconds = F.timestamp_diff("SECOND", start, "transaction_date").cast("decimal(14,0)")
@@ -193,7 +202,9 @@ def summarise_totals(totals: DataFrame, *keep: str) -> DataFrame:
         "cv_amount": guarded_ratio("std_amount", F.abs("mean_amount")),
         "withdrawal_deposit_ratio": guarded_ratio("total_outflow", "total_inflow"),
         "cashout_proportion": guarded_ratio("cashout_amount", F.abs("total_amount")),
-        "max_withdrawal_to_balance": guarded_ratio("total_outflow", F.abs("mean_balance")),
+        "max_withdrawal_to_balance": F.when(
+            F.col("balance_count") > 0, guarded_ratio("total_outflow", F.abs("mean_balance"))
+        ).otherwise(0.0),
     }
     return (
         totals.withColumns(levels)

@@ -4,7 +4,7 @@ The windows run over monthly summaries, so a customer's partition holds one row
 many transactions the account has.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,13 +24,13 @@ TRENDS: Schema = {
 }
 
 
-def customer_history() -> WindowSpec:
-    return Window.partitionBy("customer_id").orderBy("month_key")
+def customer_history(key: Sequence[str] = ("customer_id",)) -> WindowSpec:
+    return Window.partitionBy(*key).orderBy("month_key")
 
 
-def with_trends(months: DataFrame) -> DataFrame:
+def with_trends(months: DataFrame, key: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Add the trends over the customer's preceding active months; missing history counts as 0."""
-    history = customer_history()
+    history = customer_history(key)
     return months.withColumns(
         _trends(
             back=lambda name, steps: or_zero(F.lag(name, steps).over(history)),

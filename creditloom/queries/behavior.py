@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.ledger import CUSTOMER_MONTH, active_customers
+from creditloom.features.point_in_time import features_as_of
 from creditloom.features.trends import TRENDS, with_calendar_trends, with_trends
 from creditloom.operators.quantiles import estimate_percentiles
 from creditloom.portfolio import Portfolio
 from creditloom.risk import anomalies
+from creditloom.sources.tables import read_table
 
 
 def ledger_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,14 @@ def calendar_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select(*CUSTOMER_MONTH, *TRENDS, "active_months_6m")
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan revision with the borrower's behaviour features as they were known at its time."""
+    portfolio = Portfolio(spark, data_dir)
+    revisions = portfolio.table("loan_revisions").select("revision_id", "loan_id", "revised_at")
+    entries = read_table(spark, data_dir, "ledger_entries", received_at="timestamp_ntz")
+    return features_as_of(revisions.distinct(), "revised_at", portfolio.links, entries)
+
+
 def fact_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All monthly features, with a risk score scaled over the whole ledger."""
     return Portfolio(spark, data_dir).behavior_fact

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.cohorts import customer_cohorts, draw_customers, with_loan_cohort
-from creditloom.features.master import latest_master_rows, model_matrix
+from creditloom.features.master import LOAN_FEATURES, latest_master_rows, model_matrix
+from creditloom.functions.numbers import MONEY, all_filled
 from creditloom.models import explain, studies
 from creditloom.models.scoring import with_probability
 from creditloom.portfolio import Portfolio
 from creditloom.risk import drift
+from creditloom.risk.migration import tier_migration
 from creditloom.session import run_together
 from creditloom.sources.scratch import materialize, scratch_folder
 
@@ -20,6 +22,14 @@ def loan_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def risk_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly moves of loans and exposure between risk tiers, under the model in service."""
+    portfolio = Portfolio(spark, data_dir).prepare("forest", "master")
+    complete = portfolio.master.where(all_filled(["month_key", *LOAN_FEATURES]))
+    scored = with_probability(complete, portfolio.forest)
+    return tier_migration(scored.withColumn("loan_amnt", scored["loan_amnt"].cast(MONEY)))
+
+
 def loan_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test loan's score split into the exact Shapley contributions of the 39 features."""
     portfolio = Portfolio(spark, data_dir)

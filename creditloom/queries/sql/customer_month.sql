@@ -18,18 +18,19 @@ WITH months AS (
             balance_after IS NOT NULL
         ), 0)::DECIMAL(18, 2) AS closing_balance,
         coalesce(avg(balance_after), 0) AS mean_balance,
-        coalesce(stddev_samp(balance_after), 0) AS std_balance
+        coalesce(stddev_samp(balance_after), 0) AS std_balance,
+        count(balance_after) > 0 AS has_balance
     FROM ledger_clean
     GROUP BY customer_id, month_key
 )
 SELECT
-    *,
+    * EXCLUDE (has_balance),
     greatest(-100, least(100, std_amount / (abs(mean_amount) + 1e-9))) AS cv_amount,
     greatest(-100, least(100, total_outflow / (total_inflow::DOUBLE + 1e-9)))
         AS withdrawal_deposit_ratio,
     greatest(-100, least(100, cashout_amount / (abs(total_amount)::DOUBLE + 1e-9)))
         AS cashout_proportion,
-    greatest(-100, least(100, total_outflow / (abs(mean_balance) + 1e-9)))
+    if(has_balance, greatest(-100, least(100, total_outflow / (abs(mean_balance) + 1e-9))), 0)
         AS max_withdrawal_to_balance,
     ((closing_balance * 10)::DOUBLE < mean_balance)::INT AS overdraft_flag,
     (total_outflow > total_inflow)::INT AS distress_flag
