@@ -43,7 +43,7 @@ def order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-month-ahead backtests of each segment's model, refitted every month."""
-    return seasonal.walk_forward(_chosen(spark, data_dir), SEGMENT)
+    return seasonal.walk_forward(_chosen_for_backtest(spark, data_dir), SEGMENT)
 
 
 def smoothing_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def smoothing_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest errors of the seasonal model and of smoothing, per segment."""
-    chosen = materialize(_chosen(spark, data_dir))
+    chosen = materialize(_chosen_for_backtest(spark, data_dir))
     return accuracy.compare_models(chosen, accuracy.backtests(chosen, SEGMENT), SEGMENT)
 
 
@@ -95,7 +95,7 @@ def own_portfolio_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _own_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    chosen = materialize(_chosen(spark, data_dir))
+    chosen = materialize(_chosen_for_backtest(spark, data_dir))
     months = accuracy.forecast_months(chosen, accuracy.backtests(chosen, SEGMENT), SEGMENT)
     return materialize(reports.as_own_book(months))
 
@@ -110,3 +110,7 @@ def _packed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _chosen(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.chosen_fits(_packed(spark, data_dir), SEGMENT)
+
+
+def _chosen_for_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonal.chosen_fits(seasonal.backtestable(_packed(spark, data_dir), SEGMENT), SEGMENT)
