@@ -1,5 +1,8 @@
 """Small file operations on whichever file system a path names (local, HDFS or object store)."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -47,3 +50,18 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     is_dated = file_system.exists(location)
     written = file_system.getFileStatus(location).getModificationTime() if is_dated else None
     return f"{summary.getFileCount()} files, {summary.getLength()} bytes, written {written}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that is either there in full or not at all."""
+    file_system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if exists(spark, path) or not file_system.rename(draft, _locate(spark, path)[1]):
+        raise FileExistsError(f"another writer has created {path}")

@@ -1,13 +1,14 @@
 """Parquet tables that change batch by batch, for clusters without a transactional table format.
 
-A batch is written to a new folder and counts once its marker file exists. Nothing is overwritten,
-so readers see one version or the next but never a mix, and a stopped writer leaves the previous
-version intact. A table takes one writer at a time.
+A batch is written to a new folder and counts once a numbered manifest lists it. Nothing is
+overwritten, so readers see one version or the next but never a mix, and a stopped writer leaves the
+previous version intact. A table takes one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,24 +16,40 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.joins import MAX_BROADCAST_ROWS
 from creditloom.operators.ranking import first_per_key
-from creditloom.sources.files import child, create_marker, list_names
+from creditloom.sources.files import child, exists, list_names, publish_text, read_text
 from creditloom.sources.schemas import Schema, conform, ddl, small_table
 
+# The session option that sets how many buckets a new table gets, and its default.
+BUCKETS_OPTION, BUCKETS = "creditloom.store.buckets", 8
+
+_BUCKET = "bucket"
+
 
 class _Commit(NamedTuple):
-    """A folder with all that was written ``after`` one version, up to ``version``."""
+    """A folder with the ``batches`` that were written ``after`` one version, up to ``version``."""
 
     version: int
     after: int
+    batches: int
+    number: int
     name: str
 
 
-@dataclass(frozen=True)
+class _Manifest(NamedTuple):
+    """The commits that make up the table after its commit of that ``number``, oldest first."""
+
+    number: int = 0
+    buckets: int = 0
+    commits: Sequence[_Commit] = ()
+
+
+@dataclass
 class VersionedTable:
     """With a ``key``, a batch's rows replace the stored rows of their keys; without, they add.
 
     A batch costs only its own size to write, and keyed changes are applied when the table is read.
-    Every ``max_changes`` batches are merged, so that reads do not open ever more folders.
+    Every ``max_changes`` batches are merged, so that reads do not open ever more folders. Files are
+    divided by the values of ``partition_by`` or by a hash of ``bucket_by``, for lookups to skip.
     """
 
     spark: SparkSession
@@ -40,11 +57,13 @@ class VersionedTable:
     schema: Schema
     key: Sequence[str] = ()
     partition_by: str | None = None
+    bucket_by: str | None = None
     max_changes: int = 32
+    _known: _Manifest = field(default=_Manifest(), init=False, repr=False)
 
     def version(self) -> int:
         """The number of the latest version; 0 for a table that was never written."""
-        return max((commit.version for commit in self._commits()), default=0)
+        return max((commit.version for commit in self._latest().commits), default=0)
 
     def read(self) -> DataFrame:
         return self._resolve(*self._layers())
@@ -52,26 +71,29 @@ class VersionedTable:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``wanted``, which holds distinct key values.
 
-        Partitions and row groups outside the wanted values are skipped. A batch that is counted
-        to be small is broadcast, so the table is not shuffled. ``wanted`` is read twice.
+        Partitions, buckets and row groups outside the wanted values are skipped. A batch that is
+        counted to be small is broadcast, so the table is not shuffled. ``wanted`` is read twice.
         """
         if not self.version():
             return self.read()
         first = wanted.columns[0]
-        is_pruned = self.partition_by in wanted.columns
-        partitions = F.collect_set(self.partition_by) if is_pruned else F.lit(None)
-        extent = wanted.agg(F.count("*"), F.min(first), F.max(first), partitions)
-        count, low, high, touched = extent.first()
+        is_pruned = (self.bucket_by or self.partition_by) in wanted.columns
+        parts = F.collect_set(self._part()) if is_pruned else F.lit(None)
+        count, low, high, touched = wanted.agg(F.count("*"), F.min(first), F.max(first), parts).first()
         nearby = F.col(first).between(low, high)
         if is_pruned:
-            nearby &= F.col(self.partition_by).isin(touched)
+            nearby &= F.col(self._part_name()).isin(touched)
         keys = F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted
         layers = [layer.where(nearby) for layer in self._layers()]
         return self._resolve(*(layer.join(keys, wanted.columns, "left_semi") for layer in layers))
 
     def changes(self, after: int) -> DataFrame:
         """The rows that were written after that version."""
-        return self._scan(self._cover(after)).select(*self.schema)
+        commits = [commit for commit in self._latest().commits if commit.version > after]
+        while commits and commits[0].after < after:
+            merged = self._manifest(commits[0].number - 1).commits
+            commits[:1] = [commit for commit in merged if commit.version > after]
+        return self._scan(commits).select(*self.schema)
 
     def write(
         self, rows: DataFrame, removed: Column | None = None, version: int | None = None
@@ -89,50 +111,84 @@ class VersionedTable:
         self._commit(rows, self.version() + 1, after=0)
 
     def superseded_paths(self) -> list[str]:
-        """Markers and folders that the latest version does not use, for a retention job."""
-        unused = sorted(set(self._commits()) - set(self._cover()))
-        return [path for c in unused for path in (self._marker(c.name), self._folder(c.name))]
+        """Folders that the latest version does not use, for a retention job."""
+        live = [self._folder(commit.name) for commit in self._latest().commits]
+        paths = [child(self.path, name) for name in list_names(self.spark, self.path)]
+        older = [path for path in paths if live and self._folder("") < path < live[-1]]
+        return [path for path in older if path not in live]
 
     def _merge_if_due(self) -> None:
-        """Fold keyed changes into a new snapshot; join added batches without rewriting the rest."""
-        live = self._cover()
-        single = [commit for commit in live if commit.version == commit.after + 1]
-        if self.key and len(live) > self.max_changes:
-            self._commit(self.read(), live[-1].version, after=0)
-        elif not self.key and len(single) >= self.max_changes:
-            added = self.changes(single[0].after)
-            packed = added.hint("rebalance", self.partition_by) if self.partition_by else added
-            self._commit(packed, live[-1].version, single[0].after)
+        """Fold keyed changes into a new snapshot; join added batches in tiers of equal size."""
+        while len(live := self._latest().commits) >= self.max_changes:
+            tier = live[-self.max_changes :]
+            if self.key and len(live) > self.max_changes:
+                self._commit(self.read(), live[-1].version, after=0)
+            elif not self.key and tier[0].batches == tier[-1].batches:
+                batches = self.max_changes * tier[0].batches
+                self._commit(self._scan(tier), tier[-1].version, tier[0].after, batches=batches)
+            else:
+                break
 
     def _commit(
-        self, rows: DataFrame, version: int, after: int, removed: Column | None = None
+        self,
+        rows: DataFrame,
+        version: int,
+        after: int,
+        removed: Column | None = None,
+        batches: int = 1,
     ) -> None:
-        name = f"{version:010d}-{after:010d}-{uuid.uuid4().hex}"
+        latest = self._latest()
+        number = latest.number + 1
+        commit = _Commit(version, after, batches, number, f"{number:010d}-{uuid.uuid4().hex}")
         marked = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
         stored = conform(marked, {**self.schema, "_removed": "boolean"}, self.path)
-        stored.write.parquet(self._folder(name), partitionBy=self.partition_by)
-        create_marker(self.spark, self._marker(name))
+        if part := self._part_name():
+            stored = stored.withColumn(part, self._part()).hint("rebalance", part)
+        stored.write.parquet(self._folder(commit.name), partitionBy=part)
+        staying = [earlier for earlier in latest.commits if earlier.version <= after]
+        manifest = _Manifest(number, self._buckets(), [*staying, commit])
+        publish_text(self.spark, self._manifest_path(number), json.dumps(manifest._asdict()))
+        self._known = manifest
+
+    def _part_name(self) -> str | None:
+        return _BUCKET if self.bucket_by else self.partition_by
+
+    def _part(self) -> Column:
+        if self.bucket_by:
+            value = F.col(self.bucket_by).cast(self.schema[self.bucket_by])
+            return F.pmod(F.xxhash64(value), F.lit(self._buckets())).cast("int")
+        return F.col(self.partition_by)
+
+    def _buckets(self) -> int:
+        return self._known.buckets or int(self.spark.conf.get(BUCKETS_OPTION, str(BUCKETS)))
 
     def _folder(self, name: str) -> str:
         return child(self.path, f"commit={name}")
 
-    def _marker(self, name: str) -> str:
-        return child(self.path, "_commits", name)
-
-    def _commits(self) -> list[_Commit]:
-        names = list_names(self.spark, child(self.path, "_commits"))
-        return [_Commit(*map(int, name.split("-")[:2]), name) for name in names]
-
-    def _cover(self, after: int = 0) -> list[_Commit]:
-        """The fewest commits that hold all that was written after that version, oldest first."""
-        chain: list[_Commit] = []
-        for commit in sorted(self._commits(), key=lambda commit: (-commit.version, commit.after)):
-            if commit.after >= after and (not chain or commit.version <= chain[-1].after):
-                chain.append(commit)
-        return chain[::-1]
+    def _manifest_path(self, number: int) -> str:
+        return child(self.path, "_manifests", f"{number:010d}.json")
+
+    def _manifest(self, number: int) -> _Manifest:
+        if not number:
+            return _Manifest()
+        stored = json.loads(read_text(self.spark, self._manifest_path(number)))
+        return _Manifest(number, stored["buckets"], [_Commit(*row) for row in stored["commits"]])
+
+    def _latest(self) -> _Manifest:
+        """Manifests are numbered without gaps, so doubling steps find the last without a listing."""
+        number, step = self._known.number, 1
+        while step:
+            if exists(self.spark, self._manifest_path(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number != self._known.number:
+            self._known = self._manifest(number)
+        return self._known
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = {**self.schema, "_removed": "boolean", "commit": "string"}
+        bucket = {_BUCKET: "int"} if self.bucket_by else {}
+        schema = {**self.schema, "_removed": "boolean", "commit": "string", **bucket}
         if not commits:
             return small_table(self.spark, [], schema).limit(0)
         folders = [self._folder(commit.name) for commit in commits]
@@ -140,7 +196,7 @@ class VersionedTable:
 
     def _layers(self) -> list[DataFrame]:
         """The settled rows and, if there are any, the keyed changes that came after them."""
-        commits = self._cover()
+        commits = self._latest().commits
         if self.key and len(commits) > 1:
             return [self._scan(commits[:1]), self._scan(commits[1:])]
         return [self._scan(commits)]

@@ -21,6 +21,7 @@ from creditloom.features.ledger import (
 from creditloom.features.trends import with_trends
 from creditloom.risk.anomalies import balance_deteriorates
 from creditloom.sources.files import child
+from creditloom.sources.schemas import Schema
 from creditloom.sources.scratch import materialize
 from creditloom.sources.versioned import VersionedTable
 
@@ -61,13 +62,7 @@ class MonthStore(LedgerStore):
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        self.totals = VersionedTable(
-            spark,
-            child(store_dir, "month_totals"),
-            {**MONTH_TOTALS, **_LINEAGE},
-            key=CUSTOMER_MONTH,
-            partition_by="month_key",
-        )
+        self.totals = self._monthly_table("month_totals", {**MONTH_TOTALS, **_LINEAGE})
 
     def add(self, batch: DataFrame) -> None:
         """New transactions are merged into the stored totals; old ones are not read again."""
@@ -85,6 +80,11 @@ class MonthStore(LedgerStore):
     def read(self) -> DataFrame:
         return summarise_totals(self.totals.read())
 
+    def _monthly_table(self, name: str, schema: Schema) -> VersionedTable:
+        """Kept in buckets by customer, so that a batch opens only those of its own customers."""
+        path = child(self.store_dir, name)
+        return VersionedTable(self.spark, path, schema, CUSTOMER_MONTH, bucket_by="customer_id")
+
     def _customers_since(self, version: int) -> DataFrame:
         return materialize(self.ledger.changes(after=version).select("customer_id").distinct())
 
@@ -98,9 +98,7 @@ class FeatureStore(MonthStore):
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        self.features = VersionedTable(
-            spark, child(store_dir, "features"), {**MONTHLY_FEATURES, **_LINEAGE}, CUSTOMER_MONTH
-        )
+        self.features = self._monthly_table("features", {**MONTHLY_FEATURES, **_LINEAGE})
 
     def add(self, batch: DataFrame) -> None:
         super().add(batch)
@@ -123,7 +121,7 @@ class AlertStore(MonthStore):
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
         schema = {name: MONTHLY_FEATURES[name] for name in ALERT_COLUMNS}
-        self.alerts = VersionedTable(spark, child(store_dir, "alerts"), schema, CUSTOMER_MONTH)
+        self.alerts = self._monthly_table("alerts", schema)
 
     def add(self, batch: DataFrame) -> None:
         """Raise, change and withdraw the alerts of the batch's customers."""

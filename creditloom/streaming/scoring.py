@@ -9,7 +9,7 @@ from creditloom.models.scoring import read_trees, with_probability
 from creditloom.models.trees import load_forest
 from creditloom.risk.scores import PREDICTION_FACT, predicted_loans
 from creditloom.sources.files import child
-from creditloom.sources.scratch import materialize
+from creditloom.sources.scratch import materialize, scratch_folder
 from creditloom.sources.versioned import VersionedTable
 
 DECISIONS = {
@@ -57,15 +57,20 @@ class PredictionStore:
     def __init__(self, spark: SparkSession, store_dir: str, loans: DataFrame):
         self.spark, self.store_dir = spark, store_dir
         needed = ("loan_id", "issue_date", "loan_amnt", "grade", "addr_state", "default_flag")
-        self.loans = materialize(loans.where(is_recent()).select(*needed))
+        recent = loans.where(is_recent()).select(*needed)
+        self.loans = VersionedTable(
+            spark, scratch_folder(spark, "loans"), dict(recent.dtypes), bucket_by="loan_id"
+        )
+        self.loans.replace(recent)
         schema = {**PREDICTION_FACT, "scored_at": "timestamp_ntz"}
         self.predictions = VersionedTable(
-            spark, child(store_dir, "predictions"), schema, key=["loan_id"]
+            spark, child(store_dir, "predictions"), schema, key=["loan_id"], bucket_by="loan_id"
         )
 
     def add(self, batch: DataFrame) -> None:
         """A score replaces the stored one only if it is later, or as late and higher."""
-        offered = materialize(predicted_loans(self.loans, batch))
+        loans = self.loans.lookup(batch.select("loan_id").distinct())
+        offered = materialize(predicted_loans(loans, batch))
         standing = F.struct("scored_at", "default_probability")
         stored = self.predictions.lookup(offered.select("loan_id"))
         pairs = offered.join(stored.select("loan_id", standing.alias("stored")), "loan_id", "left")

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -55,6 +56,29 @@ def test_a_stream_stopped_between_two_writes_resumes_exactly(spark, tmp_path, mo
     assert_same_rows(store.ledger.read(), ledger)
 
 
+def test_a_ratio_over_a_missing_mean_is_zero_in_batch_and_store(spark, tmp_path):
+    first = [entry(1, balance=None), entry(2, name_orig="C2", balance=None)]
+    second = [entry(3, balance=None), entry(4, name_orig="C2", balance=0)]
+    store = MonthStore(spark, str(tmp_path))
+    for batch in (first, second):
+        store.add(entries(spark, *batch))
+    for months in (store.read(), customer_months(clean_ledger(entries(spark, *first, *second)))):
+        ratios = months.select("customer_id", "max_withdrawal_to_balance")
+        assert dict(ratios.collect()) == {"C1": 0, "C2": 100}
+
+
+def test_a_batch_of_one_customer_opens_only_that_bucket(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.add(entries(spark, *(entry(number, name_orig=f"C{number}") for number in range(40))))
+    files = list(tmp_path.glob("*/commit=*/bucket=*/*.parquet"))
+    others = [file for file in files if "C1" not in set(pd.read_parquet(file)["customer_id"])]
+    assert len(others) == len(files) - 2 > 8
+    for file in others:
+        file.write_text("made unreadable for the test")
+    store.add(entries(spark, entry(100, month=2)))
+    assert [row.txn_count_lag1 for row in store.features.changes(1).orderBy("month_key").collect()] == [0, 1]
+
+
 def test_a_late_row_withdraws_an_alert_of_a_later_month(spark, tmp_path):
     store = AlertStore(spark, str(tmp_path))
     collapse = [entry(4, month=4, balance=1000), entry(5, month=4, hour=1, balance=10)]
