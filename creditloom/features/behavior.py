@@ -19,6 +19,9 @@ RISK_WEIGHTS = {
     "cashout_proportion": 0.10,
 }
 
+# The monthly columns that a behaviour profile is made from.
+PROFILE_INPUTS = ("customer_id", *RISK_WEIGHTS, "closing_balance", "mean_balance")
+
 MONTHLY_FEATURES: Schema = {**MONTH_SUMMARY, **TRENDS}
 
 BEHAVIOR_FACT: Schema = {

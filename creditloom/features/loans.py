@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from creditloom.functions.bands import GRADES, grade_bucket
 from creditloom.functions.numbers import MONEY, all_filled, finite, flag, guarded_ratio, real
 from creditloom.functions.text import first_integer, parse_month, parse_percent, position_in
+from creditloom.operators.joins import broadcast_if_small
 from creditloom.operators.quantiles import exact_percentiles
 from creditloom.operators.ranking import drop_copies, with_positions
 from creditloom.settings import LAST_TRAIN_YEAR, SEED
 from creditloom.sources.schemas import LOAN_TERMS, Schema
-from creditloom.sources.scratch import materialize
 
 # Statuses of loans whose outcome is known.
 DEFAULTED = ("Charged Off", "Default", "Does not meet the credit policy. Status:Charged Off")
@@ -71,7 +71,7 @@ def is_recent() -> Column:
     return F.col("issue_date") > F.lit(f"{LAST_TRAIN_YEAR}-12-31").cast("date")
 
 
-def parse_loans(book: DataFrame) -> DataFrame:
+def parse_loans(book: DataFrame, *keep: str) -> DataFrame:
     """Resolved, complete loans with label, date, percents and grade parsed. Copies stay."""
     parsed = book.where(is_resolved()).withColumns(
         {
@@ -85,7 +85,7 @@ def parse_loans(book: DataFrame) -> DataFrame:
     return (
         parsed.where(all_filled(REQUIRED))
         .withColumns({"issue_year": F.year("issue_date"), "issue_month": F.month("issue_date")})
-        .select(*CLEAN_LOANS)
+        .select(*CLEAN_LOANS, *keep)
     )
 
 
@@ -131,15 +131,17 @@ def loan_ratios(loans: DataFrame) -> DataFrame:
 
 
 def loan_features(loans: DataFrame) -> DataFrame:
-    """All loan features, with a missing utilisation filled by the exact median of the loans."""
-    utilisation = materialize(loans.select("revol_util"))
-    (median,) = exact_percentiles(utilisation, {"revol_util": [50]})["revol_util"].values
+    """All loan features, with a missing utilisation filled by the exact median of the loans.
+
+    The loans are read several times, so they should be stored or materialized.
+    """
+    (median,) = exact_percentiles(loans, {"revol_util": [50]})["revol_util"].values
     return loan_ratios(loans.withColumn("revol_util", F.coalesce("revol_util", F.lit(median))))
 
 
 def with_region(loans: DataFrame, state_regions: DataFrame) -> DataFrame:
     """Add the ``region`` of the loan's state, ``Other`` for a state that the lookup lacks."""
-    return loans.join(state_regions, "addr_state", "left").select(
+    return loans.join(broadcast_if_small(state_regions), "addr_state", "left").select(
         *loans.columns, F.coalesce("region_name", F.lit("Other")).alias("region")
     )
 

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.forecasting.reports import SERIES, series_measures
-from creditloom.functions.numbers import money_sum, or_zero, percent
+from creditloom.functions.numbers import money_sum, or_zero, percent, real
 from creditloom.functions.text import currency_text
+from creditloom.operators.quantiles import exact_percentiles
 from creditloom.risk.scorecard import CONCENTRATION_FLAGS
+from creditloom.sources.scratch import materialize
 
 
-def commentary(segments: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Four short paragraphs from the segment risk view and the saved forecasts.
+def commentary(segments: DataFrame, forecasts: DataFrame, books: str = "the book") -> DataFrame:
+    """Four short paragraphs from the segment risk view and the saved forecasts of ``books``.
 
     Each row has ``section_no``, ``section``, its ``commentary``, and ``needs_attention`` for a
     paragraph that brings bad news.
@@ -20,7 +22,7 @@ def commentary(segments: DataFrame, forecasts: DataFrame) -> DataFrame:
     sections = {
         "Portfolio risk": _risk(segments),
         "Concentration": _concentration(segments),
-        "Cash-flow outlook": _outlook(forecasts),
+        "Cash-flow outlook": _outlook(forecasts, books),
         "Forecast accuracy": _accuracy(forecasts),
     }
     numbered = [
@@ -79,7 +81,7 @@ def _concentration(segments: DataFrame) -> DataFrame:
     return _paragraph(segments, text, flagged > 0, "There is no exposure to break down.")
 
 
-def _outlook(forecasts: DataFrame) -> DataFrame:
+def _outlook(forecasts: DataFrame, books: str) -> DataFrame:
     segments = (
         forecasts.where("is_forecast")
         .groupBy(*SERIES)
@@ -93,8 +95,9 @@ def _outlook(forecasts: DataFrame) -> DataFrame:
     )
     total, ranked = money_sum("total"), F.struct("total", "segment_id")
     text = F.format_string(
-        "The forecasts add up to a net %s of %s over their horizon, with %,d of %,d series in "
-        "surplus. The strongest segment is %s at %s and the weakest is %s at %s.",
+        "The forecasts for %s add up to a net %s of %s over their horizon, with %,d of %,d series "
+        "in surplus. The strongest segment is %s at %s and the weakest is %s at %s.",
+        F.lit(books),
         F.when(total > 0, "inflow").otherwise("outflow"),
         currency_text(F.abs(total)),
         F.sum("in_surplus"),
@@ -108,9 +111,10 @@ def _outlook(forecasts: DataFrame) -> DataFrame:
 
 
 def _accuracy(forecasts: DataFrame) -> DataFrame:
-    validated = series_measures(forecasts).where(F.col("lift_pp").isNotNull())
+    validated = materialize(series_measures(forecasts).where(F.col("lift_pp").isNotNull()))
     # Medians, because a single month without cash flow can make a series' MAPE astronomical.
-    model, benchmark = (F.approx_percentile(name, 0.5) for name in ("model_mape", "benchmark_mape"))
+    medians = exact_percentiles(validated, {"model_mape": [50], "benchmark_mape": [50]})
+    model, benchmark = (real(F.lit(median.values[0])) for median in medians.values())
     text = F.format_string(
         "In backtests the typical series is off by %.1f%% a month, against %.1f%% for the "
         "benchmark. The model beats the benchmark in %,d of %,d validated series, and forecasts "

@@ -7,7 +7,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.features.behavior import behavior_fact, behavior_profiles
+from creditloom.features.behavior import (
+    PROFILE_INPUTS,
+    behavior_fact,
+    behavior_profiles,
+    signal_ranges,
+    with_risk_score,
+)
 from creditloom.features.ledger import clean_ledger, customer_months
 from creditloom.features.loans import clean_loans, loan_features, loan_ratios, with_region
 from creditloom.features.master import in_split, latest_master_rows, master_table, model_matrix
@@ -52,6 +58,14 @@ class Portfolio:
     def table(self, name: str) -> DataFrame:
         return self._once(name, partial(read_table, self.spark, self.data_dir, name))
 
+    def with_book(self, book: DataFrame) -> "Portfolio":
+        """The same tables with another raw loan book. Work on the ledger is not done again."""
+        other = Portfolio(self.spark, self.data_dir)
+        shared = ("monthly_features", "behavior_fact", "profiles", "forest")
+        other._built = {name: self._built[name] for name in shared if name in self._built}
+        other._built["loan_book"] = book
+        return other
+
     def prepare(self, *datasets: str) -> "Portfolio":
         """Build independent datasets side by side, ahead of their use."""
         run_together(self.spark, *(partial(getattr, self, name) for name in datasets))
@@ -79,7 +93,8 @@ class Portfolio:
 
     @_dataset
     def profiles(self) -> DataFrame:
-        return behavior_profiles(self.behavior_fact)
+        months = materialize(with_trends(self.months).select(*PROFILE_INPUTS))
+        return behavior_profiles(with_risk_score(months, signal_ranges(months)))
 
     @_dataset
     def loans(self) -> DataFrame:
@@ -100,10 +115,13 @@ class Portfolio:
         return master_table(self.loan_features, self.links, self.monthly_features)
 
     @_dataset
-    def matrix(self) -> DataFrame:
+    def latest_master(self) -> DataFrame:
         self.prepare("monthly_features", "loan_features", "links")
-        latest = latest_master_rows(self.loan_features, self.links, self.monthly_features)
-        return model_matrix(latest)
+        return latest_master_rows(self.loan_features, self.links, self.monthly_features)
+
+    @_dataset
+    def matrix(self) -> DataFrame:
+        return model_matrix(self.latest_master)
 
     @_dataset
     def scored_outcomes(self) -> DataFrame:

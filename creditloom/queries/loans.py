@@ -29,7 +29,8 @@ def loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's cohort by income quartile and grade."""
-    placed = cohorts.with_loan_cohort(Portfolio(spark, data_dir).loans)
+    needed = Portfolio(spark, data_dir).loans.select("loan_id", "annual_inc", "grade_encoded")
+    placed = cohorts.with_loan_cohort(materialize(needed))
     return placed.select("loan_id", "income_tier", "risk_tier", "cohort")
 
 
@@ -42,7 +43,7 @@ def cohort_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ledger customer for every loan, drawn at random from the loan's cohort."""
     loans, customers = run_together(
         spark,
-        lambda: materialize(loan_cohorts(spark, data_dir).select("loan_id", "cohort")),
+        lambda: loan_cohorts(spark, data_dir).select("loan_id", "cohort"),
         lambda: customer_cohorts(spark, data_dir),
     )
     return cohorts.draw_customers(loans, customers)

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.mart.commentary import commentary
 from creditloom.portfolio import Portfolio
 from creditloom.risk import anomalies, scorecard, stress
+from creditloom.session import run_together
+from creditloom.sources.scratch import materialize
 
 
 def risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,20 +47,28 @@ def watch_stress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert list: unusual ledger months tied to scored loans, most urgent first."""
-    return anomalies.most_urgent_first(_alerts(Portfolio(spark, data_dir)))
+    portfolio = Portfolio(spark, data_dir)
+    loans = portfolio.predicted(portfolio.loan_ratios)
+    return anomalies.most_urgent_first(anomalies.alerts(_anomalies(portfolio), loans, portfolio.links))
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts, flagged borrowers, exposure and flag rate by type of anomaly."""
     portfolio = Portfolio(spark, data_dir)
-    return anomalies.summarise_alerts(_alerts(portfolio), portfolio.predicted(portfolio.loans))
+    needed = ("loan_id", "loan_amnt", "default_probability")
+    months, loans = run_together(
+        spark,
+        lambda: _anomalies(portfolio),
+        lambda: materialize(portfolio.predicted(portfolio.loans).select(*needed)),
+    )
+    return anomalies.summarise_alerts(anomalies.tie_to_loans(months, loans, portfolio.links), loans)
 
 
 def portfolio_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain-English paragraphs on risk, concentration, cash-flow outlook and forecast accuracy."""
-    return commentary(segment_risk(spark, data_dir), Portfolio(spark, data_dir).forecasts)
+    forecasts = Portfolio(spark, data_dir).forecasts
+    return commentary(segment_risk(spark, data_dir), forecasts, "the affiliates' books")
 
 
-def _alerts(portfolio: Portfolio) -> DataFrame:
-    months = anomalies.anomalous_months(portfolio.behavior_fact)
-    return anomalies.alerts(months, portfolio.predicted(portfolio.loan_ratios), portfolio.links)
+def _anomalies(portfolio: Portfolio) -> DataFrame:
+    return anomalies.anomalous_months(portfolio.behavior_fact)
