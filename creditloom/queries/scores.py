@@ -38,10 +38,14 @@ def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrated_decile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deciles of the calibrated probabilities, whose mean should match the default rate."""
+    """Deciles of the calibrated probabilities, whose mean should match the default rate.
+
+    Equal probabilities keep the order of their raw scores. A model without older loans cannot be
+    calibrated, and has no deciles.
+    """
     scored = materialize(Portfolio(spark, data_dir).scored_outcomes)
-    calibrated = calibrate_scores(scored).withColumn("score", F.col("calibrated_probability"))
-    return evaluation.decile_table(calibrated)
+    scores = {"raw_score": F.col("score"), "score": F.col("calibrated_probability")}
+    return evaluation.decile_table(calibrate_scores(scored).withColumns(scores), "raw_score")
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
