@@ -11,6 +11,14 @@ GRADES = ("A", "B", "C", "D", "E", "F", "G")
 GRADE_BUCKETS = ("Grade_AB", "Grade_CD", "Grade_EG")
 REGIONS = ("Midwest", "Northeast", "South", "West")
 
+# What an underwriter should do with an application of each risk tier.
+ACTIONS = {
+    "Low": "approve on standard terms",
+    "Medium": "approve and monitor",
+    "High": "refer for manual review",
+    "Very High": "decline, or ask for security",
+}
+
 
 def band(
     value: ColumnOrName, lowest: str, starts: Mapping[float, str], tolerance: float = 0
@@ -31,6 +39,10 @@ def risk_tier(probability: ColumnOrName, tolerance: float = 0) -> Column:
     return band(probability, "Low", {0.25: "Medium", 0.50: "High", 0.75: "Very High"}, tolerance)
 
 
+def recommended_action(tier: ColumnOrName) -> Column:
+    return F.coalesce(*(F.when(as_column(tier) == name, text) for name, text in ACTIONS.items()))
+
+
 def income_band(annual_income: ColumnOrName) -> Column:
     starts = {40_000: "Mid (40-75K)", 75_000: "Upper-Mid (75-120K)", 120_000: "High (120K+)"}
     return band(annual_income, "Low (<40K)", starts)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from creditloom.errors import ModelError
 from creditloom.features.applications import serving_features, warning_count
-from creditloom.functions.bands import risk_tier
+from creditloom.functions.bands import recommended_action, risk_tier
 from creditloom.functions.numbers import sigmoid
 from creditloom.models.explain import strongest_features, with_contributions
 from creditloom.models.trees import Forest, log_odds
+from creditloom.operators.isotonic import apply_isotonic
 from creditloom.sources.files import exists
 from creditloom.sources.schemas import SOURCE_TABLES, conform
 
@@ -40,14 +41,24 @@ def with_probability(rows: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def score_applications(valid: DataFrame, forest: Forest) -> DataFrame:
-    """Probability, tier, strongest reasons and number of warnings of each valid application."""
+def score_applications(
+    valid: DataFrame, forest: Forest, calibration: DataFrame | None = None
+) -> DataFrame:
+    """Each valid application's features, contributions, probability, tier, action and warnings.
+
+    ``raw_score`` is what the trees say. Trees that were trained with weighted defaults overstate
+    the risk, so give them their ``calibration`` blocks; probability and tier then follow those.
+    """
     features = serving_features(valid.withColumn("warning_count", warning_count()), "warning_count")
-    reasons = F.concat_ws(",", *strongest_features(APPLICATION_REASONS))
-    return with_contributions(with_probability(features, forest), forest).select(
-        "application_id",
-        "default_probability",
-        "risk_tier",
-        reasons.alias("top_reasons"),
-        "warning_count",
+    scored = with_contributions(features.withColumn("raw_score", sigmoid(log_odds(forest))), forest)
+    if calibration is None:
+        scored = scored.withColumn("default_probability", F.col("raw_score"))
+    else:
+        scored, blocks = (rows.withColumn("model", F.lit(0)) for rows in (scored, calibration))
+        scored = apply_isotonic(scored, blocks, "model", "raw_score", "default_probability")
+    return scored.withColumn("risk_tier", risk_tier("default_probability")).withColumns(
+        {
+            "recommended_action": recommended_action("risk_tier"),
+            "top_reasons": F.concat_ws(",", *strongest_features(APPLICATION_REASONS)),
+        }
     )

@@ -17,8 +17,7 @@ from creditloom.errors import ModelError
 from creditloom.features.master import MODEL_FEATURES
 from creditloom.models.batches import as_matrix, feature_array
 
-MAX_TREES = 2000
-MAX_NODES_PER_TREE = 511
+MAX_MODEL_NODES = 2_000_000
 
 
 class Node(NamedTuple):
@@ -35,14 +34,17 @@ class Node(NamedTuple):
 Forest = tuple[Node, ...]
 
 
-def load_forest(trees: DataFrame) -> Forest:
-    """The root of each tree, in order of ``tree_id``. A model that is not sound is refused."""
-    nodes = F.slice("nodes", 1, MAX_NODES_PER_TREE + 1)
-    rows = trees.select("tree_id", nodes).orderBy("tree_id").limit(MAX_TREES + 1).collect()
-    if not rows:
+def load_forest(trees: DataFrame, max_nodes: int = MAX_MODEL_NODES) -> Forest:
+    """The root of each tree, in order of ``tree_id``. A model that is not sound is refused.
+
+    Every task gets the whole model, so it may have ``max_nodes`` nodes in all, in any shape.
+    """
+    (size,) = trees.agg(F.sum(F.greatest(F.size("nodes"), F.lit(1)))).first()
+    if not size:
         raise ModelError("the tree model is missing: it has no trees")
-    if len(rows) > MAX_TREES:
-        raise ModelError(f"the tree model has more than {MAX_TREES} trees")
+    if size > max_nodes:
+        raise ModelError(f"the tree model has {size} nodes, more than the budget of {max_nodes}")
+    rows = sorted(trees.select("tree_id", "nodes").collect(), key=lambda row: row.tree_id or 0)
     if len({tree_id for tree_id, _ in rows}) < len(rows):
         raise ModelError("the tree model is malformed: a tree_id occurs twice")
     return tuple(_link_nodes(tree_id, nodes or []) for tree_id, nodes in rows)
@@ -74,7 +76,6 @@ def _link_nodes(tree_id: int, nodes: Sequence[Row]) -> Node:
         require(yes.cover + no.cover > 0, f"has no cover below node {position}")
         return Node(node.cover, None, MODEL_FEATURES.index(node.feature), node.threshold, yes, no)
 
-    require(len(nodes) <= MAX_NODES_PER_TREE, f"has more than {MAX_NODES_PER_TREE} nodes")
     return link(0)
 
 

@@ -42,7 +42,7 @@ def application_scoring(
         read_table(spark, data_dir, "loan_applications"),
         table_path(data_dir, "serving_trees"),
         out_dir or scratch_folder(spark, "applications"),
-    )
+    ).drop("raw_score", "recommended_action")
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,32 @@
 """What users may expect of the fitted and estimated results, on whole tables."""
 
 import math
-import os
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from creditloom.plans.default_model import MODEL_TREES
-from creditloom.queries import cashflow, loans, runs, scores
+from creditloom.functions.bands import ACTIONS
+from creditloom.models.boosting import TREE_LIMIT
+from creditloom.plans.default_model import (
+    MODEL_CALIBRATION,
+    MODEL_HISTORY,
+    MODEL_METRICS,
+    MODEL_TREES,
+)
+from creditloom.plans.scoring import SIGNED_REASONS
+from creditloom.queries import cashflow, loans, models, runs, scores
 from tests import brute_force
-from tests.builders import by
+from tests.builders import by, frame, loan, score
 from tests.compare import assert_same_rows, stated
 
 MONTH = ["segment_id", "month_key"]
 
 
 @pytest.fixture(scope="module")
-def dense_dir() -> str:
+def dense_dir(tables_dir) -> str:
     """Tables large enough for most segments to lend in every month."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(tables_dir / "sf0.1")
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +69,34 @@ def test_added_lending_costs_what_lending_has_cost(spark, dense_dir, series):
         assert impacts[segment] == pytest.approx(expected, rel=0.02)
 
 
-def test_the_default_model_beats_the_grade_and_is_calibrated(spark, data_dir, tmp_path):
+def test_fewer_transactions_move_forecasts_in_proportion(spark, dense_dir, series):
+    shocked = cashflow.velocity_shock(spark, dense_dir, [20, 40]).toPandas()
+    assert set(series["segment_id"]) <= set(shocked["segment_id"])
+    mild, severe = (rows.sort_values(MONTH) for _, rows in shocked.groupby("shock_pct"))
+    assert list(severe["impact"]) == pytest.approx(list(2 * mild["impact"]), abs=1e-6)
+    moved = shocked.eval("shocked_cash_flow - baseline_cash_flow")
+    assert list(moved) == pytest.approx(list(shocked["impact"]), abs=1e-6)
+
+
+def test_backtests_use_the_lowest_aic_and_are_summarised_rightly(spark, small_dir):
+    spans = stated(small_dir, "monthly_series").to_pandas()["segment_id"].value_counts()
+    candidates = cashflow.order_selection(spark, small_dir).toPandas().sort_values("candidate_no")
+    assert set(candidates["segment_id"]) == set(spans[spans >= 36].index)
+    for _, rows in candidates.groupby("segment_id"):
+        best = rows["aic"].fillna(math.inf).idxmin()
+        assert len(rows) == 7 and list(rows.query("is_chosen").index) == [best]
+
+    folds = cashflow.walk_forward(spark, small_dir).toPandas().astype({"actual_cash_flow": float})
+    compared = by(cashflow.forecast_model_comparison(spark, small_dir), "segment_id")
+    for segment, rows in folds.groupby("segment_id"):
+        assert sorted(rows["train_months"]) == list(range(36, spans[segment]))
+        errors = rows["forecast_actual_regressors"] - rows["actual_cash_flow"]
+        summary = compared[segment]
+        assert summary.n_validation_steps == errors.count() >= 0.9 * len(rows)
+        assert summary.model_mae == pytest.approx(errors.abs().mean())
+
+
+def test_the_default_model_stops_early_beats_the_grade_and_is_calibrated(spark, data_dir, tmp_path):
     predicted = runs.default_model_stage(spark, data_dir, str(tmp_path)).toPandas()
     test = stated(data_dir, "model_matrix").to_pandas().query("split_name == 'test'")
     assert sorted(predicted["loan_id"]) == sorted(test["loan_id"])
@@ -71,17 +104,65 @@ def test_the_default_model_beats_the_grade_and_is_calibrated(spark, data_dir, tm
     assert brute_force.auc(predicted["default_flag"], predicted["raw_score"]) > by_grade
     default_rate = test["default_flag"].mean()
     assert predicted["default_probability"].mean() == pytest.approx(default_rate, abs=0.08)
+    best_round = MODEL_METRICS.read(spark, str(tmp_path)).first().best_round
+    assert MODEL_HISTORY.read(spark, str(tmp_path)).count() == best_round + 50 < TREE_LIMIT
+
+
+def test_a_run_under_cohort_pairs_still_ranks_risk(spark, data_dir, tmp_path):
+    test = stated(data_dir, "model_matrix").to_pandas().query("split_name == 'test'")
+    outputs = by(runs.full_run(spark, data_dir, str(tmp_path)), "output_name")
+    by_grade = brute_force.auc(test["default_flag"], test["grade_encoded"])
+    assert len(outputs) == 12 and outputs["predictions"].item_count == len(test)
+    assert outputs["model_metrics"].test_auc >= by_grade - 0.04
+
+    report = runs.full_run_with_mart(spark, data_dir, str(tmp_path)).toPandas()
+    buckets = report.eval("risk = avg_default_probability * total_loans").groupby("grade_bucket")
+    risks = buckets["risk"].sum() / buckets["total_loans"].sum()
+    assert report["total_loans"].sum() == len(test) and risks["Grade_EG"] > risks["Grade_AB"]
 
 
 def test_a_freshly_trained_model_scores_applications(spark, data_dir, tmp_path):
     scored = runs.trained_model_application_scoring(spark, data_dir, str(tmp_path), max_trees=5)
     trees = MODEL_TREES.read(spark, str(tmp_path)).toArrow()["nodes"].to_pylist()
+    blocks = MODEL_CALIBRATION.read(spark, str(tmp_path)).orderBy("low").toPandas()
+    curve = blocks[["low", "high"]].to_numpy().ravel(), blocks["value"].repeat(2)
     expected = []
     for row in stated(data_dir, "application_features").to_pylist():
         log_odds = sum(brute_force.worth(nodes, row, known=row) for nodes in trees)
-        expected.append((row["application_id"], 1 / (1 + math.exp(-log_odds))))
-    assert len({probability for _, probability in expected}) > 10
-    assert_same_rows(scored.select("application_id", "default_probability"), expected)
+        raw_score = 1 / (1 + math.exp(-log_odds))
+        probability = float(np.interp(raw_score, *curve))
+        tier = list(ACTIONS)[min(int(4 * probability), 3)]
+        expected.append((row["application_id"], probability, tier, raw_score, ACTIONS[tier]))
+    assert len({row[3] for row in expected}) > 10
+    assert_same_rows(scored.drop("top_reasons", "warning_count"), expected)
+    reasons = SIGNED_REASONS.read(spark, str(tmp_path)).orderBy("reason_rank").toPandas()
+    listed = reasons.groupby("application_id")["feature"].agg(",".join)
+    assert listed.to_dict() == dict(scored.select("application_id", "top_reasons").collect())
+
+
+def test_reason_codes_are_the_largest_attributions(spark, small_dir):
+    parts = models.loan_attributions(spark, small_dir).toPandas()
+    ranked = parts.assign(size=-parts["contribution"].abs()).sort_values(["size", "feature"])
+    expected = [
+        (loan_id, *rows[["feature", "contribution"]].head(3).to_numpy().ravel())
+        for loan_id, rows in ranked.groupby("loan_id")
+    ]
+    assert_same_rows(models.loan_reason_codes(spark, small_dir), expected)
+
+
+def test_calibrated_deciles_need_older_loans_and_keep_the_raw_order(spark, tmp_path):
+    def status(defaulted: bool) -> str:
+        return "Charged Off" if defaulted else "Fully Paid"
+
+    book = [loan(i, loan_status=status(i >= 18)) for i in range(20)]
+    book += [loan(100 + i, issue_d="Jan-2015", loan_status=status(i == 0)) for i in range(2)]
+    bought = [score(i, i / 20, model=name) for i in range(20) for name in ("champion", "newcomer")]
+    bought += [score(100, 0.5), score(101, 0.5)]
+    for name, rows in (("loan_book", book), ("loan_scores", bought)):
+        frame(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    deciles = scores.calibrated_decile_table(spark, str(tmp_path)).orderBy("decile_no").collect()
+    assert {(row.model_name, row.mean_score) for row in deciles} == {("champion", 0.5)}
+    assert [row.defaults for row in deciles] == [2, *[0] * 9]
 
 
 def test_calibration_brings_deciles_closer_to_their_default_rates(spark, data_dir):

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from creditloom.errors import ModelError
 from creditloom.features.master import MODEL_FEATURES, in_split
-from creditloom.models import studies
+from creditloom.models import studies, training_blocks
 from creditloom.models.boosting import BoostingSettings, fit_boosted_trees
 from creditloom.models.logistic import Design, LogisticModel, fit_logistic
 from creditloom.models.scoring import with_probability
 from creditloom.models.trees import load_forest
+from creditloom.plans.default_model import MODEL_TREES
 from creditloom.queries.models import link_method_comparison
+from creditloom.queries.runs import model_training_history
 from creditloom.sources.scratch import materialize
 from tests import brute_force
 from tests.builders import by, feature_rows
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +129,31 @@ def test_boosted_trees_beat_the_grade_and_ignore_row_order(matrix, grade_auc):
     assert load_forest(fit_boosted_trees(train.repartition(3), settings).trees) == forest
 
 
+def test_many_tasks_grow_exactly_the_trees_of_one(matrix, monkeypatch):
+    monkeypatch.setattr(training_blocks, "ROUNDS_PER_CHECKPOINT", 2)
+    train, settings = matrix.where(in_split("train")), BoostingSettings(max_trees=4, max_depth=3)
+    alone, spread = (fit_boosted_trees(train, settings, size) for size in (10**6, 900))
+    assert load_forest(spread.trees) == load_forest(alone.trees)
+    assert_same_rows(spread.history, alone.history, tolerance=0)
+
+
+def test_the_history_describes_the_saved_model(spark, data_dir, matrix, tmp_path):
+    history = model_training_history(spark, data_dir, str(tmp_path)).orderBy("round_no").toPandas()
+    (best,) = history.query("is_best").itertuples()
+    assert best.Index == history["validation_auc"].idxmax()
+    assert list(history["round_no"]) == list(range(1, best.round_no + 51))
+    assert history["min_split_gain"].min() >= 1 and history["min_leaf_cover"].min() >= 100
+
+    forest = load_forest(MODEL_TREES.read(spark, str(tmp_path)))
+    scored = with_probability(matrix.where(in_split("train")), forest).toPandas()
+    for is_held_out, rows in scored.groupby(scored["issue_date"] >= best.holdout_start):
+        name, labels = "validation" if is_held_out else "fit", rows["default_flag"]
+        loss = -np.log(np.abs(1 - labels - rows["default_probability"])).mean()
+        reported = [getattr(best, f"{name}_{measure}") for measure in ("loans", "log_loss", "auc")]
+        assert reported == pytest.approx([len(rows), loss, brute_force.auc(labels, rows["log_odds"])])
+        assert reported[2] > brute_force.auc(labels, rows["grade_encoded"]) - 0.02
+
+
 def test_boosting_takes_shrunken_newton_steps_and_stops_early(spark):
     """Debt decides the outcome, but the other way about in the held-out month."""
     number = F.col("loan_id")
@@ -136,12 +164,22 @@ def test_boosting_takes_shrunken_newton_steps_and_stops_early(spark):
             "default_flag": ((F.col("dti") > 20) != is_late).cast("int"),
         }
     )
-    settings = BoostingSettings(trees_per_step=2, patience=4, feature_share=1.0)
+    settings = BoostingSettings(patience=4, row_share=1, feature_shares=(1, 1, 1), l1=0.5, l2=2)
     boosted = fit_boosted_trees(rows, settings)
-    assert (boosted.tree_count, boosted.holdout_start) == (2, date(2015, 2, 1))
-    for root in load_forest(boosted.trees):
-        assert (MODEL_FEATURES[root.feature], root.threshold) == ("dti", np.nextafter(20, 21))
-        assert (root.yes.value, root.no.value) == pytest.approx((-0.04, 0.04))
+    assert (boosted.tree_count, boosted.holdout_start) == (1, date(2015, 2, 1))
+    (root,) = load_forest(boosted.trees)
+    assert (MODEL_FEATURES[root.feature], root.threshold, root.no.cover) == ("dti", 30, 50)
+    assert root.no.value == -root.yes.value == pytest.approx(0.02 * 99.5 / 52, abs=1e-5)
+
+    margin, expected = 0.0, []
+    for _ in range(5):
+        miss = 1 / (1 + np.exp(margin))
+        gradient, curvature = 200 * miss - 0.5, 200 * miss * (1 - miss) + 2
+        margin += 0.02 * gradient / curvature
+        expected.append((2 * gradient**2 / curvature, np.log1p(np.exp(-margin))))
+    assert_same_rows(boosted.history.select("min_split_gain", "fit_log_loss"), expected, 1e-4)
+    with pytest.raises(ModelError, match="among the validation rows"):
+        fit_boosted_trees(rows.withColumn("default_flag", (number < 100).cast("int")), settings)
 
 
 def test_the_tree_limit_is_checked():

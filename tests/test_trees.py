@@ -114,7 +114,6 @@ def test_importance_keeps_unused_features_and_needs_no_loans(spark):
         ([[split("dti", None, 1, 2, 2), leaf(0, 1), leaf(0, 1)]], "lacks a threshold"),
         ([[leaf(math.nan, 1)]], "lacks a value"),
         ([[leaf(0, None)]], "lacks a cover"),
-        ([[leaf(0, 1)] * 600], "more than 511 nodes"),
     ],
 )
 def test_malformed_models_are_refused(spark, trees, complaint):
@@ -122,6 +121,14 @@ def test_malformed_models_are_refused(spark, trees, complaint):
         load_forest(tree_table(spark, trees))
 
 
+def test_one_budget_bounds_a_model_of_any_shape(spark):
+    splits = [split("dti", node, 2 * node + 1, 2 * node + 2, 2) for node in range(511)]
+    deep = tree_table(spark, [splits + [leaf(0, 1)] * 512])
+    assert len(load_forest(deep)) == 1
+    with pytest.raises(ModelError, match="1023 nodes, more than the budget of 1000"):
+        load_forest(deep, max_nodes=1000)
+
+
 def test_missing_and_foreign_model_files_are_refused(spark, tmp_path):
     path = str(tmp_path / "model")
     with pytest.raises(ModelError, match="missing"):
