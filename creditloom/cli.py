@@ -4,21 +4,26 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.errors import CreditloomError
+from creditloom.errors import CreditloomError, InputError
+from creditloom.features.point_in_time import features_as_of
 from creditloom.forecasting import reports, scenarios
 from creditloom.forecasting.seasonal import forecast_horizon
 from creditloom.forecasting.series import SEGMENT
-from creditloom.mart.tables import export_to_database, verify_tables
-from creditloom.mart.views import open_mart, publish_views
-from creditloom.models.boosting import TREE_LIMIT, BoostingSettings
+from creditloom.mart.releases import current_release, export_to_database, open_mart
+from creditloom.mart.tables import verify_tables
+from creditloom.mart.views import check_views
+from creditloom.models.boosting import REGULARISED, TREE_LIMIT, BoostingSettings
+from creditloom.plans.default_model import MODEL_HISTORY, train_model
 from creditloom.plans.forecast import fit_segments, own_book
 from creditloom.plans.full_run import ALL_STAGES, FullRun
-from creditloom.plans.load import LOANS_CLEAN, ingest_ledger_csv, ingest_loan_csv
-from creditloom.plans.mart import load_mart
+from creditloom.plans.intake import SOURCES, ingest_csv, take_in_exports
+from creditloom.plans.load import LOANS_CLEAN
+from creditloom.plans.mart import load_mart, release_revisions
 from creditloom.plans.revisions import refresh_segment_risk
 from creditloom.plans.scoring import run_application_scoring
 from creditloom.queries.catalog import all_queries
@@ -29,7 +34,6 @@ from creditloom.streaming.inbox import FILES_PER_BATCH, Store, follow
 from creditloom.streaming.ledger import AlertStore, FeatureStore, LedgerStore, MonthStore
 from creditloom.streaming.scoring import DecisionStore, PredictionStore
 
-INGESTS = {"ledger": ingest_ledger_csv, "loans": ingest_loan_csv}
 SCENARIOS = {"velocity": scenarios.velocity_shock, "disbursement": scenarios.disbursement_surge}
 LEDGER_STORES = {
     "ledger": LedgerStore,
@@ -48,8 +52,7 @@ REPORTS = {
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run or resume the stages from raw tables to the mart."""
-    settings = BoostingSettings(max_trees=args.max_trees)
-    full_run = FullRun(spark, args.data_dir, args.work_dir, settings, args.account_links)
+    full_run = FullRun(spark, args.data_dir, args.work_dir, _boosting(args), args.account_links)
     wanted = args.stage or ALL_STAGES
     executed = full_run.run(wanted, args.force)
     outcomes = [(stage, "ran" if stage in executed else "already finished") for stage in wanted]
@@ -58,7 +61,30 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the clean ledger or loans of delivered CSV files, in place of the load stage."""
-    return INGESTS[args.kind](spark, args.csv_path, args.work_dir)
+    return ingest_csv(spark, args.kind, args.csv_path, args.work_dir)
+
+
+def intake(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take in folders of ledger and loan exports by their headers, and account for every line."""
+    folders = {"ledger": args.ledger_dir, "loans": args.loans_dir}
+    files = take_in_exports(spark, folders, args.work_dir)
+    refused = files.where("not published").select("source").distinct().collect()
+    if refused:
+        raise InputError(f"not published: {', '.join(row.source for row in refused)}")
+    return files
+
+
+def train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train and calibrate the default model on a stored master table, and show every round."""
+    train_model(spark, args.work_dir, _boosting(args))
+    return MODEL_HISTORY.read(spark, args.work_dir)
+
+
+def as_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give a Parquet table of loans and moments the behaviour features that were known then."""
+    entries = read_table(spark, args.data_dir, "ledger_entries", received_at="timestamp_ntz")
+    links = read_table(spark, args.data_dir, "account_links")
+    return features_as_of(spark.read.parquet(args.moments), args.moment_column, links, entries)
 
 
 def mart(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -66,9 +92,14 @@ def mart(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_mart(spark, args.data_dir, args.mart_dir)
 
 
+def release(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Release the mart of the revised loan book, and compare it with the first release."""
+    return release_revisions(spark, args.data_dir, args.mart_dir)
+
+
 def views(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check that the four views answer over a published mart."""
-    return publish_views(spark, args.mart_dir)
+    return check_views(spark, current_release(spark, args.mart_dir))
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -78,8 +109,8 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Verify a published mart and copy its tables to a JDBC database."""
-    verified = verify_tables(spark, args.mart_dir)
+    """Verify a published mart and copy its tables and views to a JDBC database."""
+    verified = verify_tables(spark, current_release(spark, args.mart_dir))
     export_to_database(spark, args.mart_dir, args.jdbc_url)
     return verified
 
@@ -130,6 +161,11 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return all_queries()[args.kind](spark, args.data_dir)
 
 
+def _boosting(args: Namespace) -> BoostingSettings:
+    settings = REGULARISED if args.regularised else BoostingSettings()
+    return replace(settings, max_trees=args.max_trees)
+
+
 def _of_segment(rows: DataFrame, segment: str | None) -> DataFrame:
     return rows.where(F.col("segment_id") == segment) if segment else rows
 
@@ -158,10 +194,15 @@ def build_parser() -> ArgumentParser:
     staged = command(run, "data_dir", "work_dir")
     staged.add_argument("--stage", action="append", choices=ALL_STAGES, help="only this stage")
     staged.add_argument("--force", action="store_true", help="also redo finished stages")
-    staged.add_argument("--max-trees", type=int, default=TREE_LIMIT)
     staged.add_argument("--account-links", action="store_true", help="use links, not cohort pairs")
-    command(ingest, "csv_path", "work_dir", kinds=list(INGESTS))
+    for training in (staged, command(train, "work_dir")):
+        training.add_argument("--max-trees", type=int, default=TREE_LIMIT)
+        training.add_argument("--regularised", action="store_true", help="penalise leaves")
+    command(ingest, "csv_path", "work_dir", kinds=list(SOURCES))
+    command(intake, "ledger_dir", "loans_dir", "work_dir")
+    command(as_of, "data_dir", "moments", "moment_column")
     command(mart, "data_dir", "mart_dir")
+    command(release, "data_dir", "mart_dir")
     command(views, "mart_dir")
     command(sql, "mart_dir", "statement")
     command(export, "mart_dir", "jdbc_url")

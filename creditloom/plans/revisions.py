@@ -49,8 +49,7 @@ class LoanBookStore:
         """
         if not self.table.version():
             raise InputError(f"no loan book is stored in {self.table.path}; store an export first")
-        newest_first = [F.desc("revised_at"), F.desc("revision_id")]
-        latest = materialize(first_per_key(revisions, ["loan_id"], newest_first))
+        latest = materialize(_latest_versions(revisions))
         age = F.struct("revised_at", "revision_id")
         stored = self.table.lookup(latest.select("loan_id")).select(
             "loan_id", age.alias("stored_age"), F.col("change_type").alias("stored_type")
@@ -66,6 +65,16 @@ class LoanBookStore:
         return self.table.read()
 
 
+def revised_book(book: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The rows that a store would hold after merging all revisions, without storing them."""
+    versions = book.unionByName(revisions, allowMissingColumns=True)
+    return _latest_versions(versions).select(*book.columns)
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    return first_per_key(versions, ["loan_id"], [F.desc("revised_at"), F.desc("revision_id")])
+
+
 def segment_risk_table(spark: SparkSession, store_dir: str) -> VersionedTable:
     return VersionedTable(spark, child(store_dir, "segment_risk"), SEGMENT_RISK)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.mart.checks import orphan_counts, size_violations
 from creditloom.mart.dimensions import date_dimension, segment_dimension
-from creditloom.plans.mart import linked_borrowers, load_mart, load_views
+from creditloom.plans.mart import linked_borrowers, load_mart, load_views, release_revisions
 from creditloom.portfolio import Portfolio
 from creditloom.sources.scratch import materialize, scratch_folder
 
@@ -12,12 +12,17 @@ from creditloom.sources.scratch import materialize, scratch_folder
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The borrower dimension: cohort, region and ledger account of every clean loan."""
     portfolio = Portfolio(spark, data_dir)
-    return linked_borrowers(portfolio, portfolio.loans)
+    return linked_borrowers(portfolio, materialize(portfolio.loans))
 
 
 def mart_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the nine mart tables, and report each one's rows, repeated keys and amount."""
-    return load_mart(spark, data_dir, out_dir or scratch_folder(spark, "mart"))
+    return load_mart(spark, data_dir, out_dir or scratch_folder(spark, "mart"), with_views=False)
+
+
+def mart_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Release tables and views before and after the loan revisions, and show what changed."""
+    return release_revisions(spark, data_dir, out_dir or scratch_folder(spark, "mart"))
 
 
 def mart_views_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

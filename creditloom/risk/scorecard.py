@@ -129,7 +129,7 @@ def segment_risk(assessed: DataFrame) -> DataFrame:
     )
     book_value = groups.agg(F.sum("total_exposure")).scalar()
     flags = band(or_zero("par_concentration_pct"), "Normal", CONCENTRATION_FLAGS)
-    return (
+    return largest_risk_first(
         groups.withColumns(
             {
                 "actual_default_rate_pct": percent("actual_defaults", "total_loans"),
@@ -141,10 +141,13 @@ def segment_risk(assessed: DataFrame) -> DataFrame:
         )
         .withColumn("concentration_flag", flags)
         .select(*SEGMENT_RISK)
-        .orderBy(F.desc("par_value"), F.desc("avg_default_probability"))
     )
 
 
+def largest_risk_first(segments: DataFrame) -> DataFrame:
+    return segments.orderBy(F.desc("par_value"), F.desc("avg_default_probability"))
+
+
 def portfolio_kpis(assessed: DataFrame) -> DataFrame:
     """One row with the headline figures of the assessed book."""
     at_risk = F.col("portfolio_at_risk_flag")

@@ -1,42 +1,90 @@
-"""Delivered CSV files, plain or compressed, with the faults that exports have."""
+"""Delivered CSV files, plain or compressed, with the faults that exports have.
+
+Every file of a delivery may have its own layout. Headers are therefore read as data and joined to
+the lines, so that any number of files and layouts takes the same few jobs.
+"""
+
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.text import parse_number
+from creditloom.operators.joins import MAX_BROADCAST_ROWS
+from creditloom.operators.ranking import first_per_key
 from creditloom.sources.schemas import Schema, ddl
+from creditloom.sources.scratch import materialize
 
-_IRREGULAR_LINE = "_irregular_line"
 
+class Delivery(NamedTuple):
+    """Each ``file_path`` with its sorted ``missing_columns``, and all lines of the files.
+
+    A line has ``file_path``, ``line_text``, ``is_malformed`` (more fields than its header) and the
+    typed fields. Empty fields, missing trailing fields and unreadable numbers are null. Headers and
+    footers are among the lines; their numbers are null, so cleaning drops them.
+    """
 
-def read_delivered_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """One row per line that has no more fields than ``schema`` declares.
+    files: DataFrame
+    lines: DataFrame
 
-    Empty fields, missing trailing fields and unreadable numbers are null. Headers and footers
-    come through as rows whose numbers are null, for the cleaning rules to drop, so it does not
-    matter how the lines are spread over files.
 
-    Fields are read as text and converted afterwards. The reader then marks a line only for its
-    number of fields, and only marked lines need a second look.
+def read_delivery(
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    needed: Collection[str],
+    require_header: bool = True,
+) -> Delivery:
+    """Find the ``needed`` fields by name in each file's first line; of equal names the first counts.
+
+    Unless ``require_header`` is set, a file whose first line names none of the fields is taken to
+    have those of ``schema``, in that order.
     """
-    lines = spark.read.options(
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord=_IRREGULAR_LINE,
-        escape='"',
-        # With pruning the parser would not see the fields beyond the ones that are used.
-        columnPruning=False,
-    ).csv(path, schema=ddl(dict.fromkeys([*schema, _IRREGULAR_LINE], "string")))
-
-    unquoted = F.regexp_replace(_IRREGULAR_LINE, '"[^"]*"', "")
-    too_short = F.regexp_count(unquoted, F.lit(",")) < len(schema)
-    return lines.where(F.col(_IRREGULAR_LINE).isNull() | too_short).select(
-        *(_converted(name, kind).alias(name) for name, kind in schema.items())
+    text = spark.read.text(path, recursiveFileLookup=True).select(
+        "_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text")
+    )
+    numbered = text.where("file_block_start = 0").withColumn("no", F.monotonically_increasing_id())
+    headers = materialize(first_per_key(numbered, ["file_path"], ["no"]))
+    n_files, widest = headers.agg(F.count("*"), F.max(_field_count())).first()
+    fields = _fields(max(widest or 0, len(schema)))
+
+    names = F.slice(fields, 1, _field_count())
+    if not require_header:
+        declared = F.lit(list(schema))
+        names = F.when(F.arrays_overlap(names, declared), names).otherwise(declared)
+    layouts = headers.select("file_path", names.alias("names")).select(
+        "file_path",
+        F.sort_array(F.array_except(F.lit(list(needed)), "names")).alias("missing_columns"),
+        F.size("names").alias("width"),
+        F.array(*(F.array_position("names", name).cast("int") for name in needed)).alias("places"),
     )
 
+    laid_out = text.join(F.broadcast(layouts) if n_files <= MAX_BROADCAST_ROWS else layouts, "file_path")
+    values = {name: F.get("fields", F.col("places")[i] - 1) for i, name in enumerate(needed)}
+    lines = laid_out.withColumn("fields", fields).select(
+        "file_path",
+        "line_text",
+        (_field_count() > F.col("width")).alias("is_malformed"),
+        *(_converted(value, schema[name]).alias(name) for name, value in values.items()),
+    )
+    return Delivery(layouts.select("file_path", "missing_columns"), lines)
+
+
+def _field_count() -> Column:
+    return F.regexp_count(F.regexp_replace("line_text", '"[^"]*"', ""), F.lit(",")) + 1
+
+
+def _fields(width: int) -> Column:
+    """The line's fields as an array of ``width`` texts."""
+    names = [f"field{number}" for number in range(width)]
+    record = F.from_csv("line_text", ddl(dict.fromkeys(names, "string")), {"escape": '"'})
+    return F.transform(F.array(record), lambda row: F.array(*(row[name] for name in names)))[0]
+
 
-def _converted(name: str, kind: str) -> Column:
+def _converted(text: Column, kind: str) -> Column:
     if kind == "string":
-        return F.nullif(name, F.lit(""))
+        return F.nullif(text, F.lit(""))
     if kind == "double":
-        return parse_number(F.trim(name))
-    return F.col(name).try_cast(kind)
+        return parse_number(F.trim(text))
+    return text.try_cast(kind)

@@ -43,5 +43,6 @@ class Output:
             raise InputError(
                 f"{self.name} is absent or unfinished in {folder}; run the job that writes it"
             )
-        stored = spark.read.load(self.path(folder), self.format, ddl(self.schema), header=True)
+        declared = ddl(self.schema) or None
+        stored = spark.read.load(self.path(folder), self.format, declared, header=True)
         return stored.select(*self.schema) if self.partition_by else stored

@@ -13,17 +13,19 @@ from creditloom import cli
 from creditloom.errors import InputError, StageError
 from creditloom.features.loans import is_recent
 from creditloom.features.master import latest_of_master, model_matrix
-from creditloom.mart import tables, views
+from creditloom.mart import releases, tables, views
 from creditloom.models.boosting import BoostingSettings
 from creditloom.plans import default_model, full_run
-from creditloom.plans.features import MASTER_FEATURES, summarise_master
+from creditloom.plans.features import MASTER_FEATURES
 from creditloom.plans.forecast import FORECASTS
 from creditloom.plans.full_run import ALL_STAGES, FullRun
-from creditloom.plans.mart import load_mart
+from creditloom.queries.mart import mart_load, mart_release
+from creditloom.queries.runs import feature_stage
+from creditloom.queries.sql import statement
 from creditloom.sources.tables import table_path
 from tests import brute_force
 from tests.builders import by
-from tests.compare import assert_same_rows, stated
+from tests.compare import assert_same_rows, run_sql, stated
 
 SMALL_MODEL = BoostingSettings(max_trees=20, min_leaf_rows=20)
 
@@ -84,7 +86,7 @@ def test_a_stage_needs_the_outputs_of_the_one_before(run, tmp_path):
 
 
 def test_master_rows_are_the_drawn_customers_months(spark, run, small_dir):
-    summary = summarise_master(spark, run.work_dir).toPandas()
+    summary = feature_stage(spark, small_dir, run.work_dir).toPandas()
     customers = stated(small_dir, "customer_cohorts").to_pandas().set_index("customer_id")
     months = stated(small_dir, "customer_month").to_pandas()["customer_id"].value_counts()
     drawn = summary["customer_id"]
@@ -135,35 +137,82 @@ def test_loading_the_mart_replaces_it_and_verifies_it(spark, run, small_dir, tmp
     for name, (query, amount) in sources.items():
         rows = stated(small_dir, query).to_pandas()
         expected.append((name, len(rows), 0, amount and rows[amount].sum()))
-    assert_same_rows(load_mart(spark, small_dir, mart_dir), expected)
+    assert_same_rows(mart_load(spark, small_dir, mart_dir), expected)
 
-    months = tables.DIM_DATE.read(spark, run.mart_dir)
+    months = tables.DIM_DATE.read(spark, releases.current_release(spark, mart_dir))
     assert months.orderBy(F.desc("month_key")).first()[1:] == (2019, 12, 4, True, True, "Dec-2019")
-    tables.DIM_DATE.write(months.union(months), mart_dir)
-    with pytest.raises(InputError, match="dim_date has 156 keys with several rows"):
-        tables.verify_tables(spark, mart_dir)
+
+
+def test_a_failed_release_leaves_the_previous_one_to_other_sessions(spark, run, tmp_path):
+    mart_dir = str(shutil.copytree(run.mart_dir, tmp_path / "mart"))
+    earlier = releases.current_release(spark, mart_dir)
+    contents = {table.name: table.read(spark, earlier) for table in tables.TABLES}
+    doubled = {"dim_date": contents["dim_date"].union(contents["dim_date"])}
+    stopped = {"fact_loans": contents["fact_loans"].withColumn("dti", F.raise_error("stopped"))}
+    for fault, complaint in ((doubled, "dim_date has 156 keys with several rows"), (stopped, "stopped")):
+        with pytest.raises(Exception, match=complaint):
+            releases.publish_release(spark, contents | fault, mart_dir, with_views=False)
+
+    reader = spark.newSession()
+    releases.open_mart(reader, mart_dir)
+    for stored in releases.OBJECTS:
+        files = reader.table(stored.name).inputFiles()
+        assert files and all(stored.path(earlier) in file for file in files)
+    assert reader.table("dim_date").count() == 156
+
+
+def test_the_revised_release_equals_a_rebuild(spark, small_dir, tmp_path):
+    report = by(mart_release(spark, small_dir, str(tmp_path)), "release_no", "object_name")
+    revised = f"WITH revised AS ({statement('loan_book_upsert')}), loan_book AS (FROM revised)"
+    sources = {
+        "fact_loans": "loan_features",
+        "fact_features": "fact_features",
+        "vw_customer_risk_scorecard": "risk_scorecard",
+        "vw_anomaly_detection": "anomaly_view",
+        "vw_segment_risk_decomposition": "segment_risk",
+    }
+    assert len(report) == 26 and report[2, "dim_date"][2:] == (156, None, None, 0, 0)
+    for stored in (stored for stored in releases.OBJECTS if stored.name in sources):
+        earlier = set()
+        for number, book in enumerate(["", revised], 1):
+            query = f"{book} SELECT *, {stored.flagged} AS flagged FROM ({statement(sources[stored.name])})"
+            rows = run_sql(small_dir, query).to_pandas()
+            keys = set(rows[list(stored.key)].itertuples(index=False))
+            assert report[number, stored.name][2:] == (
+                len(rows),
+                stored.amount and rows[stored.amount].sum(),
+                rows["flagged"].sum() if stored in views.VIEWS else None,
+                len(keys - earlier),
+                len(earlier - keys),
+            )
+            earlier = keys
 
 
 def test_failing_and_empty_views_do_not_stop_the_others(spark, run, tmp_path):
+    published = releases.current_release(spark, run.mart_dir)
     contents = {
-        "dim_segment": tables.DIM_SEGMENT.read(spark, run.mart_dir),
-        "fact_forecasts": tables.FACT_FORECASTS.read(spark, run.mart_dir).where("false"),
+        "dim_segment": tables.DIM_SEGMENT.read(spark, published),
+        "fact_forecasts": tables.FACT_FORECASTS.read(spark, published).where("false"),
     }
-    tables.publish_tables(spark, contents, str(tmp_path))
-    spark.range(1).createOrReplaceTempView(views.SEGMENT_VIEW)
-    report = by(views.publish_views(spark, str(tmp_path)), "view_name")
+    with releases.next_release(spark, str(tmp_path)) as folder:
+        tables.write_tables(spark, contents, folder)
+        views.try_to_store_views(spark, folder)
+    spark.range(1).createOrReplaceTempView(views.SEGMENT_VIEW.name)
+    releases.open_mart(spark, str(tmp_path))
+    report = by(views.check_views(spark, folder), "view_name")
     assert report.pop("vw_portfolio_cashflow_forecast")[1:] == (0, 0, "zero rows")
     assert [row[1:] for row in report.values()] == [(None, None, "error")] * 3
-    assert not spark.catalog.tableExists(views.SEGMENT_VIEW)
+    assert not spark.catalog.tableExists(views.SEGMENT_VIEW.name)
 
 
 def test_export_hands_every_table_to_the_jdbc_writer(spark, run, monkeypatch):
     calls = []
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *call: calls.append(call))
     # The address and the user are made up for the test.
-    tables.export_to_database(spark, run.mart_dir, "jdbc:example://mart", user="analyst")
-    options = {**tables.JDBC_OPTIONS, "user": "analyst"}
-    assert calls == [("jdbc:example://mart", t.name, "overwrite", options) for t in tables.TABLES]
+    releases.export_to_database(spark, run.mart_dir, "jdbc:example://mart", user="analyst")
+    options = {**releases.JDBC_OPTIONS, "user": "analyst"}
+    names = [stored.name for stored in releases.OBJECTS]
+    assert calls == [("jdbc:example://mart", name, "overwrite", options) for name in names]
 
 
 def test_command_line_answers_from_a_run(run, small_dir, tmp_path, capsys):

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.errors import CreditloomError, InputError
-from creditloom.plans.load import ingest_ledger_csv, ingest_loan_csv, run_load_stage
+from creditloom.plans.intake import ingest_csv
+from creditloom.plans.load import run_load_stage
+from creditloom.sources import versioned
 from creditloom.sources.outputs import Output
 from creditloom.sources.schemas import LEDGER_FILE, LOAN_FILE, small_table
 from creditloom.sources.scratch import checkpoint_folder
@@ -35,7 +37,7 @@ def test_ledger_files_with_faults(spark, tmp_path):
     ]
     (tmp_path / "ledger.csv").write_text("\n".join(lines))
     for _ in range(2):
-        stored = ingest_ledger_csv(spark, str(tmp_path / "ledger.csv"), str(tmp_path / "out"))
+        stored = ingest_csv(spark, "ledger", str(tmp_path / "ledger.csv"), str(tmp_path / "out"))
     assert_same_rows(
         stored.select("txn_id", "transaction_type", "amount"),
         [(1, "PAYMENT", Decimal("10.01")), (1, "PAYMENT ", None), (2, None, None)],
@@ -55,7 +57,7 @@ def test_gzip_loan_files_with_faults(spark, tmp_path):
         "End of export: 4 records",
     ]
     (tmp_path / "loans.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    stored = ingest_loan_csv(spark, str(tmp_path / "loans.csv.gz"), str(tmp_path / "out"))
+    stored = ingest_csv(spark, "loans", str(tmp_path / "loans.csv.gz"), str(tmp_path / "out"))
     assert_same_rows(
         stored.select("loan_id", "term", "dti", "total_acc"),
         [(1, " 36 months", 3.0, 9), (2, " 36 months", None, None), (2, " 36 months", 4.0, None)],
@@ -109,7 +111,7 @@ def test_keyed_table_replaces_removes_and_compacts(spark, tmp_path):
         assert table.version() == version
         assert_same_rows(table.read(), [row for row in expected.values() if row[2] is not None])
     unused = table.superseded_paths()
-    assert len(unused) == 2 * 4 and all(Path(path).exists() for path in unused)
+    assert len(unused) == 4 and all(Path(path).exists() for path in unused)
     assert not [path for path in unused for file in table.read().inputFiles() if path in file]
 
 
@@ -117,11 +119,26 @@ def test_added_batches_are_merged_and_can_still_be_followed(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS, partition_by="part", max_changes=2)
     for version in range(1, 6):
         table.write(small_table(spark, [(version, "a", 0)], PAIRS))
-    assert len(table.read().inputFiles()) == 3
+    assert len(table.read().inputFiles()) == 2
     for after in range(6):
         assert sorted(by(table.changes(after), "key")) == list(range(after + 1, 6))
 
 
+def test_a_batch_reads_no_more_metadata_as_the_table_ages(spark, tmp_path, monkeypatch):
+    calls = []
+    for name in ("exists", "list_names", "read_text"):
+        original = getattr(versioned, name)
+        monkeypatch.setattr(versioned, name, lambda *a, read=original: calls.append(a) or read(*a))
+    table = VersionedTable(spark, str(tmp_path), {"id": "bigint"})
+    costs = []
+    for _ in range(12):
+        calls.clear()
+        table.write(spark.range(0, 1, 1, 1))
+        costs.append(len(calls))
+    assert len(set(costs)) == 1 and all(path.endswith(".json") for _, path in calls)
+    assert VersionedTable(spark, str(tmp_path), {"id": "bigint"}).version() == 12
+
+
 def test_lookup_skips_other_partitions(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS, partition_by="part")
     for batch in ([(1, "a", 1), (2, "b", 2)], [], [(3, "a", 3), (4, "a", 4)]):
