@@ -6,7 +6,7 @@ work grows with their sum, not with their product. A timeline is cut by day, so
 account is spread over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.features.ledger import (
@@ -45,7 +45,8 @@ def features_as_of(
         lambda: materialize(_arrivals(clean_ledger(entries, "received_at"))),
     )
     viewpoints = asked.select("customer_id", at.alias("moment")).dropna().distinct()
-    months = with_trends(summarise_totals(_known_totals(arrivals, viewpoints), "moment"), _VIEWPOINT)
+    summaries = summarise_totals(_known_totals(arrivals, viewpoints), "moment")
+    months = with_trends(summaries, _VIEWPOINT)
     counted = months.withColumn("known_months", F.count("*").over(Window.partitionBy(*_VIEWPOINT)))
     latest = first_per_key(counted, _VIEWPOINT, [F.desc("month_key")]).select(
         "customer_id",
@@ -78,7 +79,7 @@ def _additive() -> dict[str, Column]:
     return terms
 
 
-def _totals(terms: dict[str, Column], window=None) -> list[Column]:
+def _totals(terms: dict[str, Column], window: WindowSpec | None = None) -> list[Column]:
     """The terms summed, with the latest balance, per group or over a window."""
     totals = {name: F.sum(term) for name, term in terms.items()} | {"latest": F.max("latest")}
     return [(total.over(window) if window else total).alias(name) for name, total in totals.items()]
@@ -105,15 +106,13 @@ def _known_totals(arrivals: DataFrame, viewpoints: DataFrame) -> DataFrame:
         .where("first_known <= moment")
         .select(*CUSTOMER_MONTH, "moment", F.lit(True).alias("is_question"))
     )
-    timeline = materialize(
-        arrivals.unionByName(questions, allowMissingColumns=True).withColumn("day", F.to_date("moment"))
-    )
+    events = arrivals.unionByName(questions, allowMissingColumns=True)
+    timeline = materialize(events.withColumn("day", F.to_date("moment")))
 
     so_far = Window.partitionBy(*_DAY).orderBy("moment")
     today = timeline.select(*_DAY, "moment", "is_question", *_totals(sums, so_far))
-    days_before = (
-        Window.partitionBy(*CUSTOMER_MONTH).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_day = Window.partitionBy(*CUSTOMER_MONTH).orderBy("day")
+    days_before = by_day.rowsBetween(Window.unboundedPreceding, -1)
     before = (
         timeline.groupBy(*_DAY)
         .agg(*_totals(sums))
@@ -136,7 +135,7 @@ def _known_totals(arrivals: DataFrame, viewpoints: DataFrame) -> DataFrame:
 
 
 def _variance(sample: str) -> Column:
-    """Squares are first taken about the mean's whole cents, in integers, so that nothing cancels."""
+    """Squares are taken about the mean's whole cents, in integers, so that nothing cancels."""
     count, cents, squares = (F.col(f"{sample}_{part}") for part in ("count", "cents", "squares"))
     whole_mean, rest = F.expr(f"{sample}_cents div {sample}_count"), cents % count
     deviations = real(squares - whole_mean * (cents + rest)) - real(rest) ** 2 / count

@@ -85,8 +85,8 @@ def take_in_exports(spark: SparkSession, folders: Mapping[str, str], out_dir: st
     A source with a file that lacks a needed column is not published and keeps its earlier rows;
     the others go ahead.
     """
-    reports = run_together(spark, *(partial(_take_in, spark, *item, out_dir) for item in folders.items()))
-    INTAKE_REPORT.write(reduce(DataFrame.unionByName, reports), out_dir)
+    jobs = [partial(_take_in, spark, source, folders[source], out_dir) for source in folders]
+    INTAKE_REPORT.write(reduce(DataFrame.unionByName, run_together(spark, *jobs)), out_dir)
     return INTAKE_REPORT.read(spark, out_dir)
 
 
@@ -99,7 +99,7 @@ def _take_in(spark: SparkSession, source: str, folder: str, out_dir: str) -> Dat
         _publish(source, delivery, out_dir)
         stored = SOURCES[source].output.read(spark, out_dir)
         rows, amount = stored.agg(F.count("*"), money_sum(SOURCES[source].amount)).first()
-    outcome = {"source": source, "published": not problem, "source_rows": rows, "source_amount": amount}
+    outcome = dict(source=source, published=not problem, source_rows=rows, source_amount=amount)
     return _line_counts(source, delivery).withColumns({n: F.lit(v) for n, v in outcome.items()})
 
 

@@ -49,7 +49,8 @@ def anomaly_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert list: unusual ledger months tied to scored loans, most urgent first."""
     portfolio = Portfolio(spark, data_dir)
     loans = portfolio.predicted(portfolio.loan_ratios)
-    return anomalies.most_urgent_first(anomalies.alerts(_anomalies(portfolio), loans, portfolio.links))
+    alerts = anomalies.alerts(_anomalies(portfolio), loans, portfolio.links)
+    return anomalies.most_urgent_first(alerts)
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def read_delivery(
     needed: Collection[str],
     require_header: bool = True,
 ) -> Delivery:
-    """Find the ``needed`` fields by name in each file's first line; of equal names the first counts.
+    """Find the ``needed`` fields by the names in each file's first line, taking first mentions.
 
     Unless ``require_header`` is set, a file whose first line names none of the fields is taken to
     have those of ``schema``, in that order.
@@ -60,7 +60,8 @@ def read_delivery(
         F.array(*(F.array_position("names", name).cast("int") for name in needed)).alias("places"),
     )
 
-    laid_out = text.join(F.broadcast(layouts) if n_files <= MAX_BROADCAST_ROWS else layouts, "file_path")
+    per_file = F.broadcast(layouts) if n_files <= MAX_BROADCAST_ROWS else layouts
+    laid_out = text.join(per_file, "file_path")
     values = {name: F.get("fields", F.col("places")[i] - 1) for i, name in enumerate(needed)}
     lines = laid_out.withColumn("fields", fields).select(
         "file_path",

@@ -79,7 +79,8 @@ class VersionedTable:
         first = wanted.columns[0]
         is_pruned = (self.bucket_by or self.partition_by) in wanted.columns
         parts = F.collect_set(self._part()) if is_pruned else F.lit(None)
-        count, low, high, touched = wanted.agg(F.count("*"), F.min(first), F.max(first), parts).first()
+        extent = wanted.agg(F.count("*"), F.min(first), F.max(first), parts)
+        count, low, high, touched = extent.first()
         nearby = F.col(first).between(low, high)
         if is_pruned:
             nearby &= F.col(self._part_name()).isin(touched)
@@ -175,7 +176,7 @@ class VersionedTable:
         return _Manifest(number, stored["buckets"], [_Commit(*row) for row in stored["commits"]])
 
     def _latest(self) -> _Manifest:
-        """Manifests are numbered without gaps, so doubling steps find the last without a listing."""
+        """Manifests are numbered without gaps, so doubling steps find the last one."""
         number, step = self._known.number, 1
         while step:
             if exists(self.spark, self._manifest_path(number + step)):

@@ -5,6 +5,7 @@ import statistics
 from datetime import date
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from creditloom.features.master import LEDGER_FEATURES, MODEL_FEATURES
@@ -19,14 +20,15 @@ from tests.builders import entry, frame
 from tests.compare import assert_same_rows, stated
 
 
-def test_each_revision_sees_the_features_of_its_own_known_ledger(spark, data_dir, tmp_path, configure):
+def test_each_revision_sees_only_its_own_known_ledger(spark, data_dir, tmp_path, configure):
     def table(name: str) -> pd.DataFrame:
         return pd.read_parquet(table_path(data_dir, name), dtype_backend="pyarrow")
 
     revisions = table("loan_revisions")[["revision_id", "loan_id", "revised_at"]].drop_duplicates()
     linked = revisions.merge(table("account_links"))
     months = stated(data_dir, "ledger_clean").select(["txn_id", "month_key"]).to_pandas()
-    pairs = linked.merge(table("ledger_entries").merge(months), left_on="customer_id", right_on="name_orig")
+    ledger = table("ledger_entries").merge(months)
+    pairs = linked.merge(ledger, left_on="customer_id", right_on="name_orig")
     is_earlier = pairs["month_key"] < [at.date().replace(day=1) for at in pairs["revised_at"]]
     known = pairs[is_earlier & (pairs["received_at"] <= pairs["revised_at"])]
     known = known.assign(name_orig="C" + known["revision_id"].astype(str))
@@ -34,7 +36,8 @@ def test_each_revision_sees_the_features_of_its_own_known_ledger(spark, data_dir
     expected = dict.fromkeys(revisions["revision_id"], (None, 0, *[0.0] * len(LEDGER_FEATURES)))
     for name, rows in stated(str(tmp_path), "fact_features").to_pandas().groupby("customer_id"):
         last = rows.sort_values("month_key").iloc[-1]
-        expected[int(name[1:])] = (last.month_key, len(rows), *map(float, last[list(LEDGER_FEATURES)]))
+        features = [float(last[feature]) for feature in LEDGER_FEATURES]
+        expected[int(name[1:])] = (last.month_key, len(rows), *features)
 
     configure(SPLIT_OPTION, "2")
     found = point_in_time_features(spark, data_dir).drop("loan_id", "revised_at", "customer_id")
@@ -49,9 +52,11 @@ def test_a_late_transaction_counts_from_its_arrival_on(spark, configure):
         entry(number, hour=hour, balance=balance, received_at=at)
         for number, (hour, balance, at) in enumerate(zip((5, 9, 1), balances, arrivals))
     ]
-    ledger = frame(spark, {**SOURCE_TABLES["ledger_entries"], "received_at": "timestamp_ntz"}, entries * 2)
+    schema = {**SOURCE_TABLES["ledger_entries"], "received_at": "timestamp_ntz"}
+    ledger = frame(spark, schema, entries * 2)
     times = ["2019-01-31T23:00:00", "2019-02-03T11:59:59", *arrivals[1:], "2020-01-01T00:00:00"]
-    moments = small_table(spark, [(1, at) for at in times], {"loan_id": "bigint", "at": "timestamp_ntz"})
+    asked = [(1, at) for at in times]
+    moments = small_table(spark, asked, {"loan_id": "bigint", "at": "timestamp_ntz"})
     links = frame(spark, "account_links", [{"loan_id": 1, "customer_id": "C1"}])
     rows = features_as_of(moments, "at", links, ledger).orderBy("at").collect()
     assert [row.txn_count for row in rows] == [0, 1, 2, 3, 3]
@@ -61,7 +66,7 @@ def test_a_late_transaction_counts_from_its_arrival_on(spark, configure):
 
 
 def test_tier_migration_follows_each_loan_month_by_month(spark, small_dir):
-    trees = pd.read_parquet(table_path(small_dir, "serving_trees"), dtype_backend="pyarrow")["nodes"].tolist()
+    trees = pq.read_table(table_path(small_dir, "serving_trees"))["nodes"].to_pylist()
     rows = stated(small_dir, "master_features").to_pandas().sort_values("month_key")
     rows = rows.dropna(subset=["month_key", *MODEL_FEATURES])
     rows["risk"] = [

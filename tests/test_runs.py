@@ -149,7 +149,8 @@ def test_a_failed_release_leaves_the_previous_one_to_other_sessions(spark, run,
     contents = {table.name: table.read(spark, earlier) for table in tables.TABLES}
     doubled = {"dim_date": contents["dim_date"].union(contents["dim_date"])}
     stopped = {"fact_loans": contents["fact_loans"].withColumn("dti", F.raise_error("stopped"))}
-    for fault, complaint in ((doubled, "dim_date has 156 keys with several rows"), (stopped, "stopped")):
+    faults = {"dim_date has 156 keys with several rows": doubled, "stopped": stopped}
+    for complaint, fault in faults.items():
         with pytest.raises(Exception, match=complaint):
             releases.publish_release(spark, contents | fault, mart_dir, with_views=False)
 
@@ -173,9 +174,9 @@ def test_the_revised_release_equals_a_rebuild(spark, small_dir, tmp_path):
     }
     assert len(report) == 26 and report[2, "dim_date"][2:] == (156, None, None, 0, 0)
     for stored in (stored for stored in releases.OBJECTS if stored.name in sources):
-        earlier = set()
+        earlier, source = set(), statement(sources[stored.name])
         for number, book in enumerate(["", revised], 1):
-            query = f"{book} SELECT *, {stored.flagged} AS flagged FROM ({statement(sources[stored.name])})"
+            query = f"{book} SELECT *, {stored.flagged} AS flagged FROM ({source})"
             rows = run_sql(small_dir, query).to_pandas()
             keys = set(rows[list(stored.key)].itertuples(index=False))
             assert report[number, stored.name][2:] == (

@@ -76,7 +76,8 @@ def test_a_batch_of_one_customer_opens_only_that_bucket(spark, tmp_path):
     for file in others:
         file.write_text("made unreadable for the test")
     store.add(entries(spark, entry(100, month=2)))
-    assert [row.txn_count_lag1 for row in store.features.changes(1).orderBy("month_key").collect()] == [0, 1]
+    rewritten = store.features.changes(after=1).orderBy("month_key").collect()
+    assert [row.txn_count_lag1 for row in rewritten] == [0, 1]
 
 
 def test_a_late_row_withdraws_an_alert_of_a_later_month(spark, tmp_path):

@@ -150,8 +150,9 @@ def test_the_history_describes_the_saved_model(spark, data_dir, matrix, tmp_path
         name, labels = "validation" if is_held_out else "fit", rows["default_flag"]
         loss = -np.log(np.abs(1 - labels - rows["default_probability"])).mean()
         reported = [getattr(best, f"{name}_{measure}") for measure in ("loans", "log_loss", "auc")]
-        assert reported == pytest.approx([len(rows), loss, brute_force.auc(labels, rows["log_odds"])])
-        assert reported[2] > brute_force.auc(labels, rows["grade_encoded"]) - 0.02
+        auc = brute_force.auc(labels, rows["log_odds"])
+        assert reported == pytest.approx([len(rows), loss, auc])
+        assert auc > brute_force.auc(labels, rows["grade_encoded"]) - 0.02
 
 
 def test_boosting_takes_shrunken_newton_steps_and_stops_early(spark):
