@@ -55,8 +55,8 @@ def link_across_blocks(
         unsettled = flagged.join(sizes, "group")
         if most == 1 or 2 * most > most_before:
             return links.union(examine(_open_against_all(unsettled)))
-        place = block_number("open_blocks", seed)
-        links = links.union(examine(in_tile(unsettled.where("open"), place, probe=True, target=True)))
+        still_open, place = unsettled.where("open"), block_number("open_blocks", seed)
+        links = links.union(examine(in_tile(still_open, place, probe=True, target=True)))
         most_before = most
 
 

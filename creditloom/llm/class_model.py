@@ -2,7 +2,7 @@
 
 P(word | previous word) = P(class | previous class) * P(word | class), both additively smoothed.
 Every training word keeps its own count, in a table that grows with the corpus. The most frequent
-words are also broadcast, so that only rare words, which cannot be hot keys, are looked up by a join.
+words are also broadcast, so that only rare words, which are no hot keys, need a join.
 
 Frequent words are clustered one by one. A rarer word shows too little of its contexts for that, so
 it moves together with all words of its ending; this also gives unseen words a class.
@@ -99,7 +99,8 @@ def train_class_model(
     np.subtract.at(unit_types, endings[own_units > 0], 1)
     unit_types[own_units] = 1
     unit_types[0] = pairs.any()
-    return ClassModel(vocabulary, shared, classes, pairs, np.bincount(classes, unit_types, n_classes))
+    n_types = np.bincount(classes, unit_types, n_classes)
+    return ClassModel(vocabulary, shared, classes, pairs, n_types)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -119,13 +120,14 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
             n_rare = np.bincount(texts[counts == 0], minlength=len(chunk))
             rare = words.hashes[counts == 0].view(np.int64)
             log_counts = np.bincount(texts, np.log10(counts + 1), len(chunk))
+            steps = log_steps[np.roll(path, 1), path]
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_tokens": words.counts + 1,
                     "n_known": words.counts - n_rare + (n_ends > 0),
                     "log_counts": log_counts + np.log10(n_ends + 1),
-                    "log_steps": np.bincount(owners(words.counts + 1), log_steps[np.roll(path, 1), path]),
+                    "log_steps": np.bincount(owners(words.counts + 1), steps),
                     "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(n_rare)), rare),
                 }
             )
@@ -193,4 +195,4 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
             yield from merged(pending)
 
     partial = texts.mapInArrow(count, "word long, ending int, count long")
-    return partial.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
+    return partial.groupBy("word").agg(F.min("ending"), F.sum("count")).toDF(*partial.columns)

@@ -47,7 +47,9 @@ _INDEX_CHUNK_BYTES = 2**22
 _LINE = pa.struct({"doc_id": pa.int64(), "line_no": pa.int32()})
 _EDGES = pa.schema({"hub": _LINE, "id": _LINE, "size": pa.int32()})
 # Edges, and in the same table the single entries of common tokens.
-_FINDINGS = pa.schema([*_EDGES, ("group", pa.int64()), ("width", pa.int64()), ("entries", pa.binary())])
+_FINDINGS = pa.schema(
+    [*_EDGES, ("group", pa.int64()), ("width", pa.int64()), ("entries", pa.binary())]
+)
 
 
 def remove_similar_lines(
@@ -200,7 +202,8 @@ def _unpacked(rows: pa.Table) -> np.ndarray:
 
 
 def _line_ids(entries: np.ndarray) -> pa.Array:
-    return pa.StructArray.from_arrays([pa.array(entries[field.name]) for field in _LINE], type=_LINE)
+    fields = [pa.array(entries[field.name]) for field in _LINE]
+    return pa.StructArray.from_arrays(fields, type=_LINE)
 
 
 def _edges(entries: np.ndarray, percent: int) -> pa.Table:

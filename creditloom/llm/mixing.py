@@ -37,7 +37,8 @@ def cyclic_weights(cycle: Sequence[float]) -> Weighting:
     def weigh(sources: DataFrame) -> DataFrame:
         turn = (F.col("position") % len(cycle)).cast("int")
         weight = F.lit([float(w) for w in cycle])[turn].alias("weight")
-        return with_positions(sources, [F.asc_nulls_last("source")]).select(*sources.columns, weight)
+        ranked = with_positions(sources, [F.asc_nulls_last("source")])
+        return ranked.select(*sources.columns, weight)
 
     return weigh
 
@@ -140,7 +141,8 @@ def _boundary_buckets(sized: DataFrame, searching: DataFrame, low_bits: int) ->
             F.max("hash").alias("highest"),
         )
     )
-    earlier_words = F.sum("words").over(Window.partitionBy("key").orderBy("bucket")) - F.col("words")
+    by_bucket = Window.partitionBy("key").orderBy("bucket")
+    earlier_words = F.sum("words").over(by_bucket) - F.col("words")
     return histogram.withColumn("budget", F.col("budget") - earlier_words).where(
         (F.col("budget") > 0) & (F.col("budget") <= F.col("words"))
     )

@@ -40,12 +40,12 @@ def group_near_duplicates(
     linked to nothing; long ones are read whole. Rows without an id are left out, rows that share
     one count once, and other columns are ignored.
     """
-    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text())).toDF("id", "text")
+    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long").alias("id"), whole_text()), "id")
     signed = _with_originals(store(_signed(docs, shingle_words, bands, rows_per_band)))
     edges = _star_edges(signed.where("id = original and size > 0"))
     wanted = edges.select(F.explode(F.array("hub", "id")).alias("id")).distinct()
     sets = store(_full_sets(docs.join(wanted, "id", "semi"), shingle_words))
-    links = confirm_stars(edges, sets, percent, _spanning_links, _outside_main_component, block_sets)
+    links = confirm_stars(edges, sets, percent, _spanning_links, _outside_main_group, block_sets)
     components = connected_components(links)
 
     component = F.coalesce("component", "original")
@@ -110,7 +110,7 @@ def _spanning_links(n_rows: int, left: np.ndarray, right: np.ndarray) -> Pairs:
     return linked, roots[linked]
 
 
-def _outside_main_component(members: DataFrame, links: DataFrame) -> DataFrame:
+def _outside_main_group(members: DataFrame, links: DataFrame) -> DataFrame:
     """Members of a star's largest component have nothing to gain from meeting each other."""
     placed = members.join(connected_components(links), "id", "left")
     placed = store(placed.withColumn("component", F.coalesce("component", "id")))

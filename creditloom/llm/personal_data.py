@@ -21,7 +21,7 @@ from creditloom.llm.deobfuscation import DISGUISE_HINT, normalise
 KINDS = ("email", "ip", "card", "phone")
 
 _SPANS = "array<struct<kind:string,start:int,end:int,disguised:boolean>>"
-_SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
+_SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -50,7 +50,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     def spans_of(texts: pa.Array) -> pa.Array:
         hints = pc.match_substring_regex(pc.ascii_lower(texts), DISGUISE_HINT).to_pylist()
         found = [_all_spans(text.as_py(), hint) for text, hint in zip(texts, hints)]
-        return pa.array(found, pa.list_(pa.struct(_SPAN_FIELDS)))
+        return pa.array(found, pa.list_(pa.struct(_SPAN)))
 
     found = docs.withColumn("spans", spans_of(whole_text()))
     return found.withColumn("masked_text", _masked(F.col("text"), F.col("spans")))

@@ -1,5 +1,7 @@
 """Statistics of whole texts that tell prose from junk in any language that spaces its words."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -41,8 +43,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     n_words, docs = words.counts, owners(words.counts)
     lengths = words.ends - words.starts
     raw, offsets = utf8_bytes(texts)
-    byte_counts = np.bincount(owners(np.diff(offsets)) * 256 + raw, minlength=256 * len(texts))
-    byte_counts = byte_counts.reshape(-1, 256)
+    byte_counts = np.array([np.bincount(raw[a:b], minlength=256) for a, b in pairwise(offsets)])
 
     def per_text(owner: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(owner, weights, len(texts))
@@ -56,8 +57,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     word_docs, word_counts = tally(docs, words.hashes)
     top_word = np.zeros(len(texts), np.int64)
     np.maximum.at(top_word, word_docs, word_counts)
-    inside = docs[1:] == docs[:-1]
-    pair_docs, pair_counts = tally(docs[1:][inside], chain(words.hashes[:-1], words.hashes[1:])[inside])
+    pairs, inside = chain(words.hashes[:-1], words.hashes[1:]), docs[1:] == docs[:-1]
+    pair_docs, pair_counts = tally(docs[1:][inside], pairs[inside])
 
     line_docs, _, line_words = words.lines()
     line_docs, line_words = line_docs[line_words > 0], line_words[line_words > 0]

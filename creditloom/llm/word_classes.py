@@ -1,8 +1,8 @@
 """Exchange clustering (Kneser and Ney, 1993) of words into Brown classes.
 
-The counts of all adjacent pairs stay on the executors, sharded by word. In a sweep, each shard moves
-some of its words to the class that most raises the likelihood of the class bigram model. Only the
-assignment and the small table of class pairs travel.
+The counts of all adjacent pairs stay on the executors, sharded by word. In a sweep, each shard
+moves some of its words to the class that most raises the likelihood of the class bigram model. Only
+the assignment and the small table of class pairs travel.
 """
 
 from collections.abc import Callable, Iterable, Iterator

@@ -9,7 +9,6 @@ import pytest
 from creditloom.llm.class_model import score_documents, train_class_model
 from creditloom.llm.queries import language_model_scores
 from creditloom.llm.word_classes import exchange_gains, log_likelihood
-from tests.builders import by
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, lowered, prose, stored_texts, untidy, words_of
 
@@ -35,7 +34,8 @@ def test_counts_are_exact_and_classes_help_on_held_out_texts(spark, data_dir):
     texts = stored_texts(data_dir)
     training = {i: text for i, text in texts.items() if zlib.crc32(str(i).encode()) % 7 != 2}
     report = language_model_scores(spark, data_dir).toArrow()
-    assert_same_rows(report.select(UNIGRAM_COLUMNS), unigram_scores(training.values(), texts.items()))
+    expected = unigram_scores(training.values(), texts.items())
+    assert_same_rows(report.select(UNIGRAM_COLUMNS), expected)
     unseen = report.to_pandas().query("held_out")
     assert set(unseen["doc_id"]) == set(texts) - set(training)
     assert set(unseen["train_tokens"]) == {sum(len(tokens_of(t)) for t in training.values())}
@@ -47,11 +47,10 @@ def test_classes_learn_word_order_and_probabilities_add_up(spark):
     kinds = [[f"{kind}{number}" for number in range(8)] for kind in ("who", "does", "what")]
     sentences = [" ".join(chooser.choice(kind) for kind in kinds * 3) for _ in range(200)]
     model = train_class_model(documents(spark, sentences), n_classes=6, sweeps=8)
-    assert (10 ** model.log_steps() @ (model.pairs.sum(axis=0) + [1, *model.n_types[1:] + 1])) == (
-        pytest.approx(np.ones(6))
-    )
+    smoothed_counts = model.pairs.sum(axis=0) + [1, *model.n_types[1:] + 1]
+    assert 10 ** model.log_steps() @ smoothed_counts == pytest.approx(np.ones(6))
     asked = [sentences[0], " ".join(reversed(sentences[0].split()))]
-    proper, backwards = (by(score_documents(documents(spark, asked), model), "doc_id")[i] for i in (0, 1))
+    proper, backwards = sorted(score_documents(documents(spark, asked), model).collect())
     assert proper.base_score == pytest.approx(backwards.base_score)
     assert proper.perplexity < 10 and backwards.perplexity > 100
 
@@ -66,7 +65,8 @@ def test_exchange_gains_equal_the_change_of_the_likelihood():
         return pairs
 
     apart = pairs_with_first_unit_in(3)
-    gains = exchange_gains(apart[:3, :3], apart.sum(axis=1)[:3], apart[3, :3], apart[:3, 3], apart[3, 3])
+    sizes = apart.sum(axis=1)[:3]
+    gains = exchange_gains(apart[:3, :3], sizes, apart[3, :3], apart[:3, 3], apart[3, 3])
     exact = np.array([log_likelihood(pairs_with_first_unit_in(chosen)) for chosen in range(3)])
     assert apart[3, 3] and gains - gains[0] == pytest.approx(exact - exact[0])
 

@@ -38,9 +38,8 @@ def test_core_phrases_match_brute_force_without_python(spark, data_dir, tmp_path
 
 
 def test_edited_notices_are_found_across_diagonals(spark):
-    grant, gpl = (
-        max((t.passage for t in TEMPLATES if t.label == label), key=len) for label in ("mit", "gpl-3")
-    )
+    notices = {template.label: template.passage for template in TEMPLATES if template.essential}
+    grant, gpl = notices["mit"], notices["gpl-3"]
     texts = [
         "Note: " + grant.replace("any person", "any natural or legal person").replace(" files", ""),
         gpl,

@@ -44,8 +44,8 @@ def plain_spans(text: str | None) -> list[str]:
 
 def test_plain_spans_match_brute_force(spark, data_dir, tmp_path):
     chooser = random.Random(1)
-    parts = ["a", "@", ".", "b.c", "1", "255.", "256.", "0007.", " ", "-", "+1 ", "😀", "555", "_"]
-    parts += ["4111 1111 1111 1111", " one ", " dot ", "+1 (555) 010-0199"]
+    parts = ["a", "@", ".", "b.c", "1", "255.", "256.", "0007.", " ", "-", "+1 "]
+    parts += ["😀", "555", "_", "4111 1111 1111 1111", " one ", " dot ", "+1 (555) 010-0199"]
     stored = list(stored_texts(data_dir).values())
     texts = stored + ["".join(chooser.choices(parts, k=30)) for _ in range(2000)]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
@@ -74,7 +74,7 @@ def test_disguises_are_traced_to_their_source_characters(spark):
     found = by(find_personal_data(documents(spark, texts)), "doc_id")
     for doc_id, (kind, text) in enumerate(disguised):
         (span,) = found[doc_id].spans
-        assert (span.kind, texts[doc_id][span.start : span.end], span.disguised) == (kind, text, True)
+        assert span.disguised and (span.kind, texts[doc_id][span.start : span.end]) == (kind, text)
         assert found[doc_id].masked_text == f"ﬁrst\u200b 😀: [{kind.upper()}]; end"
     assert [row.text for _, row in sorted(found.items()) if not row.spans] == harmless
 

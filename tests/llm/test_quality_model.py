@@ -45,7 +45,8 @@ def test_scores_are_the_posterior_of_two_shrunken_gaussians(spark):
     weights = []
     for own in classes:
         blended = 0.7 * np.cov(own.T, bias=True) + 0.3 * pooled
-        covariance, apart = 0.9 * blended + 0.1 * np.diag(np.diag(pooled)), points - own.mean(axis=0)
+        covariance = 0.9 * blended + 0.1 * np.diag(np.diag(pooled))
+        apart = points - own.mean(axis=0)
         distances = (apart @ np.linalg.inv(covariance) * apart).sum(axis=1)
         weights.append((len(own) + 1) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance)))
     scores = [row[0] for row in examples.select(model.score()).collect()]
