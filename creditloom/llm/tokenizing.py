@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from creditloom.errors import InputError
 from creditloom.llm.corpus import whole_text
@@ -27,6 +28,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _CHUNK_BYTES = 2**24
 _ENCODE_BYTES = 2**16
 _WORDS_PER_BATCH = 200_000
+_WORDS_PER_RUN = 64
+
+# The number of a first text, the ids of it and some following ones, and where each text's begin.
+_Encoded = tuple[int, np.ndarray, np.ndarray]
 
 
 def token_pieces(
@@ -44,20 +49,16 @@ def token_pieces(
     id alone, a long one is encoded whole, and other columns are ignored.
     """
     definition = _read_tokenizer(tokenizer_path)
-    by_word = _keeps_words_apart(json.loads(definition))
+    encoder = _encode_by_word if _is_plain_byte_level(json.loads(definition)) else _encode_whole
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             tokenizer = tokenizer or _single_threaded(shared.value)
-            parts, bounds = _independent_parts(chunk["text"], by_word)
-            part_ids = _encoded(tokenizer, parts.dictionary)
-            for start, end in spans_of_load(np.diff(bounds), _WORDS_PER_BATCH):
-                ids = part_ids.take(parts.indices[bounds[start] : bounds[end]])
-                offsets = ids.offsets.to_numpy()[bounds[start : end + 1] - bounds[start]]
-                ended = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
-                yield _pieces(chunk["doc_id"][start:end], ended, np.diff(offsets) + 1, capacity)
+            for first, ids, offsets in encoder(tokenizer, chunk["text"]):
+                ended = np.insert(ids, offsets[1:], end_id)
+                yield _pieces(chunk["doc_id"][first:], ended, np.diff(offsets) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
@@ -79,43 +80,73 @@ def _single_threaded(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether a token boundary always lies between a visible character and a following space."""
-    splitter = definition.get("pre_tokenizer") or {}
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether tokens spell out a text's bytes, and are cut by the usual byte-level word pattern."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 
 
-def _independent_parts(texts: pa.Array, by_word: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut the texts where no token can reach across, so that each distinct part is encoded once.
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
+    for start, end in spans_of_load(np.diff(utf8_bytes(texts)[1]), _ENCODE_BYTES):
+        found = tokenizer.encode_batch_fast(texts[start:end].to_pylist(), add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in found], pa.large_list(pa.uint32()))
+        yield start, ids.values.to_numpy(), ids.offsets.to_numpy()
 
-    Returns the parts and where each text's parts begin. Only printable ASCII and the characters
-    from U+00C0 to U+07FF are taken as visible; a missed cut changes no id.
-    """
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
+    """The same ids, with each distinct word of the texts encoded only once."""
     data, offsets = utf8_bytes(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    if by_word and len(data) > 2:
-        cuts[2:-1] = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
-        cuts[2:-1] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-        cuts[:-1] &= data == 0x20
-    cuts[offsets] = True
-    cuts = np.flatnonzero(cuts)
-    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return parts.dictionary_encode(), np.searchsorted(cuts, offsets)
-
-
-def _encoded(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
-    id_lists = pa.large_list(pa.uint32())
-    encoded = [pa.array([], id_lists)]
-    for start, end in spans_of_load(np.diff(utf8_bytes(parts)[1]), _ENCODE_BYTES):
-        found = tokenizer.encode_batch_fast(parts[start:end].to_pylist(), add_special_tokens=False)
-        encoded.append(pa.array([encoding.ids for encoding in found], id_lists))
-    return pa.concat_arrays(encoded)
+    is_cut = _certain_boundaries(data)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words, bounds = _strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+    word_ids = _word_ids(tokenizer, words.dictionary)
+    for start, end in spans_of_load(np.diff(bounds), _WORDS_PER_BATCH):
+        ids = word_ids.take(words.indices[bounds[start] : bounds[end]])
+        own_bounds = bounds[start : end + 1] - bounds[start]
+        yield start, ids.values.to_numpy(), ids.offsets.to_numpy()[own_bounds]
+
+
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """A call costs as much as a word, so words are encoded in runs and parted by byte counts."""
+    data, offsets = utf8_bytes(words)
+    begins_run = ~_certain_boundaries(data)[offsets]
+    begins_run[::_WORDS_PER_RUN] = True
+    runs = _encode_whole(tokenizer, _strings(data, offsets[begins_run]))
+    ids = np.concatenate([np.empty(0, np.uint32), *(found for _, found, _ in runs)])
+    token_bytes = np.zeros(ids.max(initial=0) + 1, np.int64)
+    for token in np.flatnonzero(np.bincount(ids)).tolist():
+        token_bytes[token] = len(tokenizer.id_to_token(token))
+    ends = np.cumsum(token_bytes[ids])
+    return pa.LargeListArray.from_arrays(np.searchsorted(ends, offsets, "right"), ids)
+
+
+def _certain_boundaries(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether a token surely begins there. Missing some does no harm.
+
+    That is so between an ASCII letter and any other ASCII character, and before a space that
+    follows printable ASCII or a character from U+00C0 to U+07FF.
+    """
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    ends_visibly = (data > 0x20) & (data < 0x7F)
+    ends_visibly[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    boundaries = np.zeros(len(data) + 1, bool)
+    boundaries[1:-1] = ends_visibly[:-1] & (data[1:] == 0x20)
+    boundaries[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    return boundaries
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = pa.py_buffer(offsets), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -54,7 +54,8 @@ def test_the_plan_holds_every_token_in_no_more_sequences_than_best_fit(spark, da
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_odd_rows_make_the_round_trip_through_sequences(spark, name):
     chooser = random.Random(1)
-    parts = [" ", "  ", "\n", "a", "'s", "é", "\xa0", "\u2003", "\x85", "1", "!", "漢", "\x1f"]
+    parts = [" ", "  ", "\n", "a", "'s", "'", "Ll", ".", "é"]
+    parts += ["\xa0", "\u2003", "\x85", "1", "!", "漢", "\x1f"]
     texts = [*ODD_TEXTS, "<|endoftext|> x", " a" * 63, " a" * 64]
     texts += ["".join(chooser.choices(parts, k=25)) for _ in range(300)]
     docs = untidy(documents(spark, texts))
