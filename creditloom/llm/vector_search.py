@@ -5,7 +5,7 @@ each block of queries searches every index, and the blocks' answers are merged.
 """
 
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import ceil
 
 import numpy as np
@@ -19,6 +19,7 @@ from creditloom.llm.storage import store
 from creditloom.llm.text_arrays import owners, places
 
 _QUERIES_PER_SCAN = 128
+_TILES_PER_TASK = 4
 # Below this squared length, no inner product of two vectors overflows 64 bits.
 _MAX_SQUARED_NORM = 9e18
 
@@ -62,13 +63,12 @@ def top_inner_products(
 
     files, n_files = _blocks(vectors, block_vectors, index)
     asked, n_asked = _blocks(queries, block_queries, lambda ids, rows: {"ids": ids, "rows": rows})
-    files = files.select(F.col("block").alias("row"), _each(n_asked, "column"), "arrays")
-    asked = asked.select(_each(n_files, "row"), F.col("block").alias("column"), "arrays")
-    tiles = (
-        files.withColumnRenamed("arrays", "file")
-        .join(asked.withColumnRenamed("arrays", "queries").hint("merge"), ["row", "column"])
-        .select("file", "queries")
-    )
+    files = files.toDF("row", "file").withColumn("column", _each(n_asked))
+    asked = asked.toDF("column", "queries").withColumn("row", _each(n_files))
+    # Tiles are small but slow, and Spark would size the tasks by bytes.
+    tasks = ceil(n_files * n_asked / _TILES_PER_TASK)
+    files, asked = (side.repartition(tasks, "row", "column") for side in (files, asked))
+    tiles = files.join(asked.hint("merge"), ["row", "column"]).select("file", "queries")
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         tiles.mapInArrow(search, "query_id long, vec_id long, score long")
@@ -77,19 +77,23 @@ def top_inner_products(
     )
 
 
-def _each(n_blocks: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1).cast("long"))).alias(name)
+def _each(n_blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1).cast("long")))
 
 
-def _blocks(rows: DataFrame, block_rows: int, prepare) -> tuple[DataFrame, int]:
+def _blocks(
+    rows: DataFrame, block_rows: int, prepare: Callable[[np.ndarray, np.ndarray], dict]
+) -> tuple[DataFrame, int]:
     """One row per block, with the arrays that ``prepare`` makes of its ids and vectors."""
 
     def pack(block: pa.Table) -> pa.Table:
         block = block.sort_by("vec_id")
         vectors = block["vector"].combine_chunks()
         lengths = vectors.value_lengths().to_numpy()
-        matrix = np.zeros((len(block), lengths.max()), np.int64)
-        matrix[owners(lengths), places(lengths)] = vectors.flatten().to_numpy()
+        components = vectors.flatten().to_numpy()
+        narrowest = np.min_scalar_type(-1 - np.abs(components).max(initial=0))
+        matrix = np.zeros((len(block), lengths.max()), narrowest)
+        matrix[owners(lengths), places(lengths)] = components
         packed = io.BytesIO()
         np.savez(packed, **prepare(block["vec_id"].to_numpy(), matrix))
         return pa.table({"block": block["block"][:1], "arrays": [packed.getvalue()]})
@@ -110,7 +114,7 @@ def _answers(
     file: ApproximationFile, ids: np.ndarray, rows: np.ndarray, k: int
 ) -> Iterator[pa.RecordBatch]:
     corners, n_dimensions = file.corners(), file.vectors.shape[1]
-    rows = np.pad(rows, ((0, 0), (0, n_dimensions)))[:, :n_dimensions]
+    rows = np.pad(rows.astype(np.int64), ((0, 0), (0, n_dimensions)))[:, :n_dimensions]
     for start in range(0, len(ids), _QUERIES_PER_SCAN):
         own = slice(start, start + _QUERIES_PER_SCAN)
         *found, _ = file.search(corners, ids[own], rows[own], k)
