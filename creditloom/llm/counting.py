@@ -1,19 +1,23 @@
 """Counting keys from a fixed range when there is one key for every word of the corpus.
 
 A Spark row per key would cost more than all other work on the words. Tasks therefore count their
-own keys and send the counts as packed arrays, one per shard of the range.
+own keys and send the counts as packed arrays, one per shard of the range. These are added up in a
+tree, so that no task reads the counts of more than a few dozen others, however large the corpus.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.llm.text_arrays import run_starts
 
 KEYS_PER_FLUSH = 4_000_000
+SPARSE = "gaps binary, counts binary"
 
 KeyReader = Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]]
 
@@ -24,6 +28,7 @@ def count_keys(
     shard_bits: int,
     summarise: Callable[[np.ndarray], dict],
     schema: str,
+    fan_in: int = 64,
 ) -> DataFrame:
     """One row per occupied ``shard`` of ``2**shard_bits`` keys, which are below ``2**32``.
 
@@ -40,17 +45,34 @@ def count_keys(
         if pending:
             yield from _packed_counts(np.concatenate(pending), shard_bits)
 
-    def add_up(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(2**shard_bits, np.int64)
-        for batch in batches:
-            for gaps, counts in zip(batch["gaps"], batch["counts"]):
-                totals[np.cumsum(unpack(gaps.as_py()))] += unpack(counts.as_py())
-        yield pa.RecordBatch.from_pylist([{"shard": key[0].as_py(), **summarise(totals)}])
-
-    partial = rows.mapInArrow(count, "shard long, gaps binary, counts binary")
-    return partial.groupBy("shard").applyInArrow(add_up, f"shard long, {schema}")
+    def add_up(finish: Callable[[np.ndarray], dict]) -> Callable:
+        def merge(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(2**shard_bits, np.int64)
+            for batch in batches:
+                for gaps, counts in zip(batch["gaps"], batch["counts"]):
+                    totals[np.cumsum(unpack(gaps.as_py()))] += unpack(counts.as_py())
+            place = {"shard": key[0].as_py(), "part": key[1].as_py()}
+            yield pa.RecordBatch.from_pylist([place | finish(totals)])
+
+        return merge
+
+    def merged(parts: DataFrame, finish: Callable[[np.ndarray], dict], columns: str) -> DataFrame:
+        groups = parts.withColumn("part", F.expr(f"part div {fan_in}")).groupBy("shard", "part")
+        return groups.applyInArrow(add_up(finish), f"shard long, part long, {columns}")
+
+    counted = rows.mapInArrow(count, f"shard long, {SPARSE}")
+    parts, n_parts = counted.withColumn("part", F.spark_partition_id()), rows.rdd.getNumPartitions()
+    while n_parts > fan_in:
+        parts, n_parts = merged(parts, sparse, SPARSE), ceil(n_parts / fan_in)
+    return merged(parts.withColumn("part", F.lit(0)), summarise, schema).drop("part")
+
+
+def sparse(counts: np.ndarray) -> dict:
+    """The ``SPARSE`` form of a shard: the gaps between the keys that occur, and their counts."""
+    keys = np.flatnonzero(counts)
+    return {"gaps": pack(np.diff(keys, prepend=0)), "counts": pack(counts[keys])}
 
 
 def pack(numbers: np.ndarray) -> bytes:

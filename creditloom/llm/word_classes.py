@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from creditloom.llm.counting import count_keys, pack, unpack
+from creditloom.llm.counting import SPARSE, count_keys, sparse, unpack
 from creditloom.llm.storage import store
 
 # What is clustered are *units*, numbered below ``N_UNITS``. Unit 0, the end of a text, also stands
@@ -38,11 +38,7 @@ def count_neighbours(texts: DataFrame, units_of: UnitReader) -> DataFrame:
                 row = own % _N_SHARDS * _UNITS_PER_SHARD + own // _N_SHARDS
                 yield (2 * row + side) << UNIT_BITS | other
 
-    def summarise(counts: np.ndarray) -> dict:
-        keys = np.flatnonzero(counts)
-        return {"gaps": pack(np.diff(keys, prepend=0)), "counts": pack(counts[keys])}
-
-    shards = count_keys(texts, keys_of, _SHARD_BITS, summarise, "gaps binary, counts binary")
+    shards = count_keys(texts, keys_of, _SHARD_BITS, sparse, SPARSE)
     tasks = min(_N_SHARDS, texts.sparkSession.sparkContext.defaultParallelism)
     return store(shards.repartition(tasks))
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from creditloom.llm.class_model import score_documents, train_class_model
+from creditloom.llm.counting import SPARSE, count_keys, sparse, unpack
 from creditloom.llm.queries import language_model_scores
 from creditloom.llm.word_classes import exchange_gains, log_likelihood
 from tests.compare import assert_same_rows
@@ -86,3 +87,16 @@ def test_empty_tables(spark):
     assert score_documents(documents(spark, []), model).isEmpty()
     (row,) = score_documents(documents(spark, ["never seen"]), model).collect()
     assert row[1:4] == (3, 0, 0.0) and row.perplexity == pytest.approx(32)
+
+
+def test_counts_of_many_tasks_are_added_up_in_a_tree(spark):
+    def keys_of(batches):
+        return (batch["id"].to_numpy() ** 2 % 1000 for batch in batches)
+
+    shards = count_keys(spark.range(0, 5000, 1, 9), keys_of, 8, sparse, SPARSE, fan_in=2).collect()
+    counted = [
+        (256 * shard + key, count)
+        for shard, gaps, counts in shards
+        for key, count in zip(np.cumsum(unpack(gaps)), unpack(counts))
+    ]
+    assert sorted(counted) == sorted(Counter(i**2 % 1000 for i in range(5000)).items())
