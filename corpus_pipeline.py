@@ -52,8 +52,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 1024 tokens."""
-    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Every piece of every row with its token ids, and its place in a sequence of 1024 tokens."""
+    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
