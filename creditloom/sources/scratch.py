@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -15,7 +17,8 @@ _CHOOSING_FOLDER = threading.Lock()
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a local session may go without the setting; it then gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
@@ -23,10 +26,16 @@ def checkpoint_folder(spark: SparkSession) -> str:
             shared = spark.conf.get("spark.checkpoint.dir", None)
             if not shared and context.master.split("[")[0] != "local":
                 raise CreditloomError("set spark.checkpoint.dir to a folder all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="creditloom-"))
+            context.setCheckpointDir(shared or _temporary_folder())
         return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="creditloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared checkpoint folder."""
     return child(checkpoint_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
