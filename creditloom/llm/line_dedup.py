@@ -37,9 +37,7 @@ from creditloom.llm.text_columns import let, lines, without_lines
 
 BLOCK_LINES = 4096
 
-# Tokens are counted in this many hashed cells. Any common order keeps the join exact, so shared
-# cells can only cost time, and the table that every task needs has a fixed size of 8 MB.
-_CELL_BITS, _SHARD_BITS = 23, 16
+_SHARD_BITS = 16
 _LEVELS_PER_DOUBLING = 6
 _TOKENS_PER_BUCKET = 1_000_000
 _INDEX_CHUNK_BYTES = 2**22
@@ -53,7 +51,11 @@ _FINDINGS = pa.schema(
 
 
 def remove_similar_lines(
-    docs: DataFrame, percent: int = 80, block_lines: int = BLOCK_LINES, block_sets: int = BLOCK_SETS
+    docs: DataFrame,
+    percent: int = 80,
+    cell_bits: int = 23,
+    block_lines: int = BLOCK_LINES,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """The documents with later matches cut from ``text``.
 
@@ -62,12 +64,18 @@ def remove_similar_lines(
     Two columns are added and replace any of the same name: ``removed_lines`` (numbers from 0) and
     ``matches``, which gives an earlier line (``doc_id``, ``line_no``) for each of them.
 
+    Tokens are counted in ``2**cell_bits`` hashed cells, and every task gets one byte per cell. Any
+    common order of tokens keeps the join exact, so crowded cells can only cost time; allow about a
+    cell per hundred words of a large corpus.
+
     Lines without words stay, so null and empty texts are unchanged; long texts and lines are read
     whole. Rows without an id are left out, and rows that share one count once.
     """
+    if not _SHARD_BITS <= cell_bits <= 30:
+        raise ValueError(f"cell_bits must be between {_SHARD_BITS} and 30")
     docs = one_row_per_id(docs)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    findings = store(_first_candidates(texts, percent, block_lines))
+    findings = store(_first_candidates(texts, percent, cell_bits, block_lines))
     sets = store(_token_sets(texts, findings))
 
     def confirm(edges: DataFrame) -> DataFrame:
@@ -99,15 +107,16 @@ def remove_similar_lines(
     )
 
 
-def _cells(tokens: np.ndarray) -> np.ndarray:
-    return tokens.view(np.int64) & (2**_CELL_BITS - 1)
+def _cells(tokens: np.ndarray, n_cells: int) -> np.ndarray:
+    return tokens.view(np.int64) & (n_cells - 1)
 
 
-def _frequency_levels(texts: DataFrame) -> tuple[Broadcast, int]:
+def _frequency_levels(texts: DataFrame, cell_bits: int) -> tuple[Broadcast, int]:
     """The logarithm of each cell's count, 0 for a single token; and the number of all tokens."""
 
     def cells_of(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (_cells(split_words(chunk["text"]).hashes) for chunk in text_chunks(batches))
+        for chunk in text_chunks(batches):
+            yield _cells(split_words(chunk["text"]).hashes, 2**cell_bits)
 
     def summarise(counts: np.ndarray) -> dict:
         levels = np.ceil(_LEVELS_PER_DOUBLING * np.log2(np.maximum(counts, 1))).clip(max=255)
@@ -115,25 +124,27 @@ def _frequency_levels(texts: DataFrame) -> tuple[Broadcast, int]:
 
     schema = "levels binary, tokens long"
     shards = count_keys(texts, cells_of, _SHARD_BITS, summarise, schema).collect()
-    levels = np.zeros((2 ** (_CELL_BITS - _SHARD_BITS), 2**_SHARD_BITS), np.uint8)
+    levels = np.zeros((2 ** (cell_bits - _SHARD_BITS), 2**_SHARD_BITS), np.uint8)
     for shard in shards:
         levels[shard.shard] = np.frombuffer(shard.levels, np.uint8)
     return texts.sparkSession.sparkContext.broadcast(levels.ravel()), sum(s.tokens for s in shards)
 
 
-def _first_candidates(texts: DataFrame, percent: int, block_lines: int) -> DataFrame:
+def _first_candidates(
+    texts: DataFrame, percent: int, cell_bits: int, block_lines: int
+) -> DataFrame:
     """Edges found within blocks, and the entries of tokens that have several blocks.
 
     Entries travel as packed arrays, one per bucket of keys: as rows they would cost several times
     the work of the join itself.
     """
-    levels, n_tokens = _frequency_levels(texts)
+    levels, n_tokens = _frequency_levels(texts, cell_bits)
     n_buckets = max(1, ceil(n_tokens / _TOKENS_PER_BUCKET))
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _INDEX_CHUNK_BYTES):
             for width, entries, tokens in _entries(chunk, levels.value, percent):
-                counts = np.exp2(levels.value[_cells(tokens)] / _LEVELS_PER_DOUBLING)
+                counts = np.exp2(levels.value[_cells(tokens, 2**cell_bits)] / _LEVELS_PER_DOUBLING)
                 blocks = np.ceil(counts / block_lines).astype(np.uint64)
                 recur = np.flatnonzero(counts > 1)
                 yield _packed(width, entries.take(recur), tokens[recur], blocks[recur], n_buckets)
@@ -163,7 +174,7 @@ def _entries(
     coded = pa.array(words.hashes).dictionary_encode()
     vocabulary = coded.dictionary.to_numpy()
     order = np.argsort(vocabulary)
-    order = order[np.argsort(levels[_cells(vocabulary[order])], kind="stable")]
+    order = order[np.argsort(levels[_cells(vocabulary[order], len(levels))], kind="stable")]
     ranks = np.empty_like(order)
     ranks[order] = np.arange(len(order))
     ranks, sizes = distinct_ranks(ranks[coded.indices.to_numpy()], n_words)

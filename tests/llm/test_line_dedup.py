@@ -46,7 +46,8 @@ def test_the_report_matches_all_pairs(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    "percent, blocks", [(80, {}), (55, {}), (80, {"block_lines": 24, "block_sets": 8})]
+    "percent, blocks",
+    [(80, {}), (55, {"cell_bits": 16}), (80, {"block_lines": 24, "block_sets": 8})],
 )
 def test_no_filter_and_no_block_loses_a_match(spark, percent, blocks):
     chooser = random.Random(percent)
