@@ -11,15 +11,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.corpus import one_row_per_id, whole_text, with_findings
 from creditloom.llm.storage import store
-from creditloom.llm.text_columns import (
-    WORD,
-    let,
-    lines,
-    without_lines,
-    word_count,
-    word_windows,
-    words,
-)
+from creditloom.llm.text_columns import WORD, let, lines, without_lines, word_windows, words
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pandas as pd
+import pytest
 
 import corpus_pipeline
 from creditloom.llm.corpus import DOCUMENTS
@@ -31,3 +32,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:-1])
+def test_later_stages_take_odd_rows_too(spark, tmp_path, name, stage):
+    result = stage(spark, untidy(documents(spark, ODD_TEXTS, [None])), str(tmp_path))
+    assert result.columns == list(DOCUMENTS)
+    assert sorted(row[:2] for row in result.collect()) == list(enumerate(ODD_TEXTS))
