@@ -6,11 +6,12 @@ read, and it then travels to the tasks, which apply it to Arrow batches.
 
 import math
 from collections.abc import Sequence
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.errors import ModelError
@@ -44,13 +45,13 @@ def load_forest(trees: DataFrame, max_nodes: int = MAX_MODEL_NODES) -> Forest:
         raise ModelError("the tree model is missing: it has no trees")
     if size > max_nodes:
         raise ModelError(f"the tree model has {size} nodes, more than the budget of {max_nodes}")
-    rows = sorted(trees.select("tree_id", "nodes").collect(), key=lambda row: row.tree_id or 0)
-    if len({tree_id for tree_id, _ in rows}) < len(rows):
+    rows = trees.select("tree_id", "nodes").toArrow().sort_by("tree_id").to_pylist()
+    if len({row["tree_id"] for row in rows}) < len(rows):
         raise ModelError("the tree model is malformed: a tree_id occurs twice")
-    return tuple(_link_nodes(tree_id, nodes or []) for tree_id, nodes in rows)
+    return tuple(_link_nodes(row["tree_id"], row["nodes"] or []) for row in rows)
 
 
-def _link_nodes(tree_id: int, nodes: Sequence[Row]) -> Node:
+def _link_nodes(tree_id: int, nodes: Sequence[dict]) -> Node:
     reached: set[int] = set()
 
     def require(condition: bool, problem: str) -> None:
@@ -65,7 +66,7 @@ def _link_nodes(tree_id: int, nodes: Sequence[Row]) -> Node:
         require(present, f"has no node at position {position}")
         require(position not in reached, f"reaches node {position} twice")
         reached.add(position)
-        node = nodes[position]
+        node = SimpleNamespace(**nodes[position])
         require(is_number(node.cover) and node.cover >= 0, f"lacks a cover at node {position}")
         if node.feature is None:
             require(is_number(node.leaf_value), f"lacks a value at leaf {position}")
