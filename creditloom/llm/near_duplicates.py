@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.components import connected_components, smallest_reachable
 from creditloom.llm.corpus import one_row_per_id, whole_text
 from creditloom.llm.minhash import band_keys, shingle_sets, signatures
-from creditloom.llm.stars import BLOCK_SETS, Pairs, confirm_stars
+from creditloom.llm.stars import Pairs, confirm_stars
 from creditloom.llm.storage import store
 from creditloom.llm.text_arrays import binary_column, split_words, text_chunks
 
@@ -29,7 +29,7 @@ def group_near_duplicates(
     percent: int = 80,
     bands: int = 44,
     rows_per_band: int = 7,
-    block_sets: int = BLOCK_SETS,
+    block_sets: int = 256,
 ) -> DataFrame:
     """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
