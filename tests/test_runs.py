@@ -220,11 +220,15 @@ def test_command_line_answers_from_a_run(run, small_dir, tmp_path, capsys):
     applications = table_path(small_dir, "loan_applications")
     model_path = default_model.MODEL_TREES.path(run.work_dir)
     segment = ["--segment", "Grade_CD_South"]
+    shutil.copytree(MASTER_FEATURES.path(run.work_dir), MASTER_FEATURES.path(str(tmp_path)))
     commands = {
         "top_reasons": ["score", applications, model_path, str(tmp_path)],
         "horizon_total": ["report", "segments", run.work_dir, *segment],
         "shocked_cash_flow": ["what-if", "velocity", small_dir, run.work_dir, "20", *segment],
         "Jan-2007": ["sql", run.mart_dir, "select * from dim_date order by month_key"],
+        "vw_anomaly_detection": ["views", run.mart_dir],
+        "known_months": ["as-of", small_dir, f"{run.work_dir}/loans_clean", "issue_date"],
+        "validation_auc": ["train", str(tmp_path), "--regularised", "--max-trees", "3"],
         "already finished": ["run", small_dir, run.work_dir, "--stage", "load"],
     }
     for expected, arguments in commands.items():
