@@ -9,7 +9,7 @@ everything that a smaller one takes.
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.corpus import one_row_per_id, whole_text
@@ -61,31 +61,58 @@ def mix_sources(
     a source without words or weight is not taken. Rows without an id are left out, rows that share
     one count once, and other columns are ignored. Order and partitioning do not matter.
     """
-    sized = docs.select(
-        "doc_id",
-        F.col("source").cast("string"),
-        word_count(whole_text()).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - HASH_BITS).alias("hash"),
+    sized = one_row_per_id(_sized(docs, seed))
+    return sized.join(_plan(sized, weighting, budget_share, max_passes), "key").select(
+        "doc_id", "source", "size", "source_size", "target", _copies().alias("copies")
     )
-    # Unlike the name, this key also joins the null source.
-    sized = one_row_per_id(store(sized)).withColumn("key", F.to_json(F.struct("source")))
+
+
+def mixed_documents(
+    docs: DataFrame,
+    weighting: Weighting,
+    budget_share: float = 1.0,
+    max_passes: int = 3,
+    seed: int = 0,
+) -> DataFrame:
+    """Each document's row, with all its columns, as often as ``mix_sources`` takes it.
+
+    A row is held against its source's threshold where it lies, so texts are shuffled only if the
+    sources are too many to broadcast. Odd rows are treated as in ``mix_sources``.
+    """
+    docs = one_row_per_id(docs)
+    rows = docs.select(F.struct("*").alias("row"), _source_key(), _hash(seed))
+    planned = rows.join(_plan(_sized(docs, seed), weighting, budget_share, max_passes), "key")
+    return planned.select(F.inline(F.array_repeat("row", _copies())))
+
+
+def _source_key() -> Column:
+    """Unlike the name, this key also joins the null source."""
+    return F.to_json(F.array(F.col("source").cast("string"))).alias("key")
+
+
+def _hash(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - HASH_BITS).alias("hash")
+
+
+def _copies() -> Column:
+    return (F.col("passes") + (F.col("hash") <= F.col("threshold")).cast("int")).cast("int")
+
+
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    size = word_count(whole_text()).alias("size")
+    sized = store(docs.select("doc_id", F.col("source").cast("string"), size, _hash(seed)))
+    return sized.select("*", _source_key())
+
+
+def _plan(
+    sized: DataFrame, weighting: Weighting, budget_share: float, max_passes: int
+) -> DataFrame:
+    """Per source ``key``: its size, its ``target``, its whole ``passes`` and its ``threshold``."""
     sources = store(sized.groupBy("key", "source").agg(F.sum("size").alias("source_size")))
     targets = _with_targets(store(weighting(sources)), budget_share, max_passes)
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = targets.select("key", "source_size", "target", passes.alias("passes"))
-
-    plan = broadcast_if_small(_with_thresholds(sized, targets))
-    copies = F.col("passes") + (F.col("hash") <= F.col("threshold")).cast("int")
-    return sized.join(plan, "key").select(
-        "doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies")
-    )
-
-
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """Each document's row, with all its columns, as often as the mix takes it."""
-    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    taken = rows.join(mix.where("copies > 0").select("doc_id", "copies"), "doc_id")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return broadcast_if_small(_with_thresholds(sized, targets))
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_passes: int) -> DataFrame:

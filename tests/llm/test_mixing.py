@@ -2,10 +2,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.llm.mixing import cyclic_weights, mix_sources, named_weights, repeat_documents
+from creditloom.llm.mixing import cyclic_weights, mix_sources, mixed_documents, named_weights
 from creditloom.llm.queries import source_mix
-from creditloom.sources.scratch import materialize
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_texts, untidy, words_of
 
 
@@ -46,13 +45,25 @@ def test_every_source_comes_near_its_target(spark, data_dir):
 
 def test_odd_rows_are_repeated_with_all_their_columns(spark):
     docs = untidy(documents(spark, [*ODD_TEXTS, prose(1, 30_000)], [None]))
-    mix = materialize(mix_sources(docs, named_weights({}, default=1), budget_share=2))
-    repeated = repeat_documents(docs, mix)
+    mix = mix_sources(docs, named_weights({}, default=1), budget_share=2)
+    assert_same_rows(mix.select("doc_id", "copies"), [(doc_id, 2) for doc_id in range(8)])
+    repeated = mixed_documents(docs, named_weights({}, default=1), budget_share=2)
     assert repeated.columns == docs.columns
     assert sorted(row.doc_id for row in repeated.collect()) == sorted([*range(8)] * 2)
 
 
+def test_rows_are_taken_as_reported_without_a_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = documents(spark, [prose(i, i % 9) for i in range(600)], ["a", "a", "a", "null", None])
+    weighting = cyclic_weights([1, 2, 3])
+    reported = mix_sources(docs, weighting, seed=5).where("copies > 0").select("doc_id", "copies")
+    taken = mixed_documents(docs, weighting, seed=5)
+    assert "hashpartitioning" not in plan_of(taken) and "BroadcastHashJoin" in plan_of(taken)
+    assert_same_rows(taken.groupBy("doc_id").count(), reported)
+
+
 def test_empty_tables_and_sources_without_weight(spark):
     assert mix_sources(documents(spark, []), cyclic_weights([1])).isEmpty()
+    assert mixed_documents(documents(spark, ["some words"]), named_weights({})).isEmpty()
     unwanted = mix_sources(documents(spark, ["some words"]), named_weights({}))
     assert_same_rows(unwanted.select("target", "copies"), [(0.0, 0)])
