@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.corpus import DOCUMENTS, one_row_per_id, read_corpus_table
 from creditloom.llm.line_dedup import remove_similar_lines
-from creditloom.llm.mixing import cyclic_weights, mix_sources, repeat_documents
+from creditloom.llm.mixing import cyclic_weights, mixed_documents
 from creditloom.llm.near_duplicates import group_near_duplicates
 from creditloom.llm.packing import pack_pieces
 from creditloom.llm.quality_rules import apply_quality_rules
@@ -47,8 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Weigh the sources 1, 2 and 3 in turn. A document's row appears as often as it is taken."""
-    docs = _documents(docs)
-    return repeat_documents(docs, mix_sources(docs, cyclic_weights(SOURCE_WEIGHTS)))
+    return mixed_documents(_documents(docs), cyclic_weights(SOURCE_WEIGHTS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
