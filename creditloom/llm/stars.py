@@ -17,7 +17,7 @@ from creditloom.llm.blocks import OpenRule, block_number, in_tile, link_across_b
 from creditloom.llm.storage import store
 from creditloom.llm.text_arrays import owners, run_starts
 
-BLOCK_SETS = 512
+BLOCK_SETS = 256
 
 # A set with more elements than this takes up several places of its block.
 _ELEMENTS_PER_PLACE = 1024
