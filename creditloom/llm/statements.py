@@ -68,3 +68,68 @@ SELECT
 FROM reached LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id
 """
+
+QUALITY_VERDICTS_SQL = r"""
+WITH split AS MATERIALIZED (
+    SELECT *, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
+    FROM (SELECT doc_id, source, coalesce(text, '') AS text FROM documents)
+),
+lines AS (
+    SELECT
+        *,
+        regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+')
+            AS normalised
+    FROM (
+        SELECT
+            doc_id,
+            source,
+            md5(text) AS content,
+            count(DISTINCT md5(text)) OVER (PARTITION BY source) AS host_texts,
+            unnest(string_split(text, chr(10))) AS line
+        FROM split
+    )
+    WHERE len(normalised) > 0
+),
+judged_lines AS (
+    SELECT *, texts > 10 OR (texts >= 4 AND 100 * texts > 30 * host_texts) AS is_removed
+    FROM (
+        SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normalised) AS texts FROM lines
+    )
+),
+line_counts AS (
+    SELECT
+        doc_id,
+        count(*) - count(DISTINCT line) AS dup_lines,
+        count(*) FILTER (is_removed) AS removed_lines,
+        sum(len(normalised)) FILTER (is_removed) AS removed_words
+    FROM judged_lines
+    GROUP BY doc_id
+),
+placed_words AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
+),
+windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS three
+    FROM placed_words
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place + step) AS repeat_words
+    FROM (
+        FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
+    ), range(3) AS steps(step)
+    GROUP BY doc_id
+)
+SELECT
+    doc_id,
+    len(words) AS n_words,
+    length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+    coalesce(dup_lines, 0) AS n_dup_lines,
+    coalesce(repeat_words, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+    NOT base_failed AND 100 * coalesce(removed_words, 0) <= 50 * n_words AS kept,
+    coalesce(removed_lines, 0) AS n_removed_lines,
+    coalesce(removed_words, 0)::BIGINT AS n_removed_words
+FROM split LEFT JOIN line_counts USING (doc_id) LEFT JOIN repeats USING (doc_id)
+"""

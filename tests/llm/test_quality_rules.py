@@ -2,8 +2,9 @@ from collections import Counter
 
 from creditloom.llm.quality_rules import QualityLimits, apply_quality_rules
 from creditloom.llm.queries import quality_verdicts
+from creditloom.llm.statements import QUALITY_VERDICTS_SQL
 from tests.builders import by
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows, plan_of, run_sql
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_texts, untidy, words_of
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -41,6 +42,12 @@ def test_the_report_matches_brute_force_without_python(spark, data_dir):
     assert not [name for name in ("Python", "Arrow", "Pandas") if name in plan_of(report)]
 
 
+def test_the_report_matches_its_statement(spark, data_dir):
+    expected = run_sql(data_dir, QUALITY_VERDICTS_SQL)
+    assert any(expected["n_removed_lines"].to_pylist())
+    assert_same_rows(quality_verdicts(spark, data_dir), expected)
+
+
 def test_frequent_lines_go_per_host_and_depleted_documents_are_rejected(spark, many_tasks):
     notice, copied = prose(99, 60), prose(98, 80)
     busy = {i: f"Page {i}  of MANY\n{prose(i, 80)}\n\n{notice}" for i in range(11)}
