@@ -62,11 +62,14 @@ def join_accounts(
     links: DataFrame,
     account_rows: DataFrame,
     how: Literal["inner", "left"] = "left",
+    *,
+    monthly: bool = False,
 ) -> DataFrame:
     """Join loans, through their link, to rows keyed by ``customer_id``.
 
     One account may serve a large share of all loans, and many loans have no account at all, so
-    both kinds of loan are spread over many tasks.
+    both kinds of loan are spread over many tasks. If the rows are ``monthly``, they are read twice,
+    so that an account is split by its loans times its months.
     """
     links = links.select("loan_id", "customer_id").where(F.col("customer_id").isNotNull())
     return salted_join(
@@ -74,7 +77,7 @@ def join_accounts(
         account_rows,
         "customer_id",
         how,
-        hot=hot_keys(links, "customer_id"),
+        hot=hot_keys(links, "customer_id", partners=account_rows if monthly else None),
         spread_by="loan_id",
     )
 
@@ -85,12 +88,12 @@ def master_table(loans: DataFrame, links: DataFrame, monthly_features: DataFrame
     A loan without ledger months keeps one row, whose ledger features are 0. ``recency`` is
     ``latest`` on each loan's last row. The risk score is scaled over the joined rows; their
     extremes are those of the borrowers' months, so they are found without joining out every loan.
-    ``monthly_features`` is read twice.
+    ``monthly_features`` is read several times.
     """
     months = _ledger_months(monthly_features)
     borrowers = loans.select("loan_id").join(links, "loan_id", "left").select("customer_id")
     their_months = borrowers.distinct().join(months, "customer_id", "left").fillna(0)
-    joined = _join_months(loans, links, months)
+    joined = _join_months(loans, links, months, monthly=True)
     return _with_derived_features(joined, signal_ranges(their_months))
 
 
@@ -113,7 +116,7 @@ def latest_master_rows(
         .withColumns(carried)
         .where(F.col("month_key") == F.col("last_month"))
     )
-    joined = materialize(_join_months(loans, links, latest))
+    joined = materialize(_join_months(loans, links, latest, monthly=False))
     ranges = joined.agg(*(of(name).alias(name) for name, (of, _) in extremes.items()))
     return _with_derived_features(joined, ranges.first())
 
@@ -177,9 +180,9 @@ def _ledger_months(monthly_features: DataFrame) -> DataFrame:
     return monthly_features.select("customer_id", "month_key", *LEDGER_FEATURES, last_month)
 
 
-def _join_months(loans: DataFrame, links: DataFrame, months: DataFrame) -> DataFrame:
+def _join_months(loans: DataFrame, links: DataFrame, months: DataFrame, monthly: bool) -> DataFrame:
     loans = loans.select("loan_id", "issue_date", "default_flag", *LOAN_FEATURES, *LOAN_LABELS)
-    return join_accounts(loans, links, months).fillna(0, subset=months.columns)
+    return join_accounts(loans, links, months, monthly=monthly).fillna(0, subset=months.columns)
 
 
 def _with_derived_features(joined: DataFrame, ranges: Row) -> DataFrame:

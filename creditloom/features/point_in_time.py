@@ -100,7 +100,7 @@ def _known_totals(arrivals: DataFrame, viewpoints: DataFrame) -> DataFrame:
     """For each viewpoint, the totals of every month of which it knows a transaction."""
     sums = {name: F.col(name) for name in _additive()}
     months = arrivals.groupBy(*CUSTOMER_MONTH).agg(F.min("moment").alias("first_known"))
-    hot = hot_keys(viewpoints, "customer_id")
+    hot = hot_keys(viewpoints, "customer_id", partners=months)
     questions = (
         salted_join(viewpoints, months, "customer_id", "inner", hot=hot, spread_by="moment")
         .where("first_known <= moment")

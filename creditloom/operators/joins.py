@@ -21,20 +21,27 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_split: int | None = None) -> DataFrame:
+def hot_keys(
+    rows: DataFrame, key: str, rows_per_split: int | None = None, partners: DataFrame | None = None
+) -> DataFrame:
     """The busiest keys, each with the number of ``splits`` over which to spread its rows.
 
+    Where the other side of the join has many rows per key, pass it as ``partners``: a key is then
+    weighed by the rows that the join makes of it.
+
     The list is bounded so that it can be broadcast. A key that misses the list holds less than
     one part in ``MAX_HOT_KEYS`` of the rows, and is joined in one piece.
     """
     if rows_per_split is None:
         rows_per_split = int(rows.sparkSession.conf.get(SPLIT_OPTION, str(ROWS_PER_SPLIT)))
-    splits = F.ceil(F.col("count") / rows_per_split)
+    counted, load = rows.groupBy(key).count().where(F.col("count") > 1), F.col("count")
+    if partners is not None:
+        matches = partners.groupBy(key).agg(F.count("*").alias("matches"))
+        counted, load = counted.join(matches, key, "left"), load * F.coalesce("matches", F.lit(1))
+    splits = F.least(F.ceil(load / rows_per_split), "count")
     return (
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_split)
-        .orderBy(F.desc("count"), key)
+        counted.where(load > rows_per_split)
+        .orderBy(load.desc(), key)
         .limit(MAX_HOT_KEYS)
         .select(key, splits.alias("splits"))
     )

@@ -10,6 +10,7 @@ from creditloom.operators.joins import broadcast_if_small, hot_keys, salted_join
 from creditloom.operators.quantiles import estimate_percentiles, exact_percentiles
 from creditloom.operators.ranking import with_positions, with_running_totals
 from creditloom.operators.stability import stability_index
+from creditloom.sources.schemas import small_table
 from tests import brute_force
 from tests.compare import assert_same_rows, plan_of
 
@@ -94,6 +95,17 @@ def test_salted_join_keeps_every_row_and_spreads_hot_and_null_keys(spark, config
     assert max(loads) < sum(loads) / 4
 
 
+def test_keys_are_weighed_by_the_rows_that_the_join_makes(spark):
+    def keys(**counts: int):
+        rows = [(key,) for key, count in counts.items() for _ in range(count)]
+        return small_table(spark, rows, {"key": "string"})
+
+    left = keys(long=8, short=8, few=2, single=1, unmatched=30)
+    right = keys(long=5, short=1, few=90, single=90)
+    assert_same_rows(hot_keys(left, "key", 10), [("unmatched", 3)])
+    assert_same_rows(hot_keys(left, "key", 10, right), [("long", 4), ("few", 2), ("unmatched", 3)])
+
+
 def test_only_counted_small_tables_are_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     large = spark.range(1000)
