@@ -4,8 +4,9 @@ P(word | previous word) = P(class | previous class) * P(word | class), both addi
 Every training word keeps its own count, in a table that grows with the corpus. The most frequent
 words are also broadcast, so that only rare words, which are no hot keys, need a join.
 
-Frequent words are clustered one by one. A rarer word shows too little of its contexts for that, so
-it moves together with all words of its ending; this also gives unseen words a class.
+Every word that occurs ``min_unit_count`` times is clustered by its own contexts, however many such
+words there are. A rarer word shows too little of its contexts for that, so it moves together with
+all rare words of its ending; this also gives unseen words a class.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 from creditloom.llm.corpus import whole_text
 from creditloom.llm.storage import store
 from creditloom.llm.text_arrays import Words, owners, split_words, text_chunks
-from creditloom.llm.word_classes import N_UNITS, cluster_units, count_neighbours
+from creditloom.llm.word_classes import Sharding, cluster_units, count_neighbours
 
 BROADCAST_WORDS = 2**18
 
 _N_ENDINGS = 2048
+_FIRST_WORD_UNIT = _N_ENDINGS + 1
 _WORDS_PER_FLUSH = 1_000_000
 
 
@@ -79,25 +81,32 @@ def train_class_model(
 ) -> ClassModel:
     """Learn from the whole ``text`` of every row. A text is its words and one end token.
 
-    Without any row, the model finds all classes equally likely.
+    All words that meet ``min_unit_count`` are broadcast. If they are fewer than
+    ``broadcast_words``, the next most frequent ones fill up, which changes no result. Without any
+    row, the model finds all classes equally likely.
     """
     texts = docs.select(whole_text())
     vocabulary = store(_vocabulary(texts))
-    frequent = vocabulary.orderBy(F.desc("count"), "word").limit(broadcast_words).toArrow()
-    words, endings, counts = (frequent[name].to_numpy() for name in ("word", "ending", "count"))
-    own_units = np.arange(len(words)) + _N_ENDINGS + 1
-    own_units[(own_units >= N_UNITS) | (counts < min_unit_count)] = 0
-    shared = docs.sparkSession.sparkContext.broadcast((words, counts, own_units))
+    has_unit, counted = F.col("count") >= min_unit_count, vocabulary.select("word", "count")
+    listed = counted.where(has_unit).toArrow()
+    listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
+    n_own = len(listed)
+    if n_own < broadcast_words:
+        rarer = counted.where(~has_unit).orderBy(F.desc("count"), "word")
+        listed = pa.concat_tables([listed, rarer.limit(broadcast_words - n_own).toArrow()])
+    words, counts = (column.to_numpy() for column in listed.columns)
+    shared = docs.sparkSession.sparkContext.broadcast((words, counts, n_own))
 
     def units_of(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         return (lexicon.look_up(found)[1] for _, found, lexicon in _worded(batches, shared))
 
-    classes, pairs = cluster_units(count_neighbours(texts, units_of), n_classes, sweeps)
-    unit_types = np.zeros(N_UNITS, np.int64)
-    for ending, n_words in vocabulary.groupBy("ending").count().collect():
+    sharding = Sharding(_FIRST_WORD_UNIT + n_own)
+    neighbours = count_neighbours(texts, units_of, sharding)
+    classes, pairs = cluster_units(neighbours, sharding, n_classes, sweeps)
+    unit_types = np.zeros(sharding.n_units, np.int64)
+    for ending, n_words in vocabulary.where(~has_unit).groupBy("ending").count().collect():
         unit_types[ending] = n_words
-    np.subtract.at(unit_types, endings[own_units > 0], 1)
-    unit_types[own_units] = 1
+    unit_types[_FIRST_WORD_UNIT:] = 1
     unit_types[0] = pairs.any()
     n_types = np.bincount(classes, unit_types, n_classes)
     return ClassModel(vocabulary, shared, classes, pairs, n_types)
@@ -161,8 +170,10 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 def _worded(
     batches: Iterable[pa.RecordBatch], shared: Broadcast
 ) -> Iterator[tuple[pa.RecordBatch, Words, _Lexicon]]:
-    words, counts, units = shared.value
-    lexicon = _Lexicon(pd.Index(words), np.append(counts, 0), np.append(units, 0))
+    words, counts, n_own = shared.value
+    units = np.zeros(len(words) + 1, np.int64)
+    units[:n_own] = _FIRST_WORD_UNIT + np.arange(n_own)
+    lexicon = _Lexicon(pd.Index(words), np.append(counts, 0), units)
     return ((chunk, split_words(chunk["text"]), lexicon) for chunk in text_chunks(batches))
 
 

@@ -69,6 +69,35 @@ def count_keys(
     return merged(parts.withColumn("part", F.lit(0)), summarise, schema).drop("part")
 
 
+def count_sparse_keys(
+    rows: DataFrame, keys_of: KeyReader, shard_bits: int, fan_in: int = 64
+) -> DataFrame:
+    """One ``SPARSE`` row per occupied ``shard`` of ``2**shard_bits`` keys, all below ``2**63``.
+
+    A task's memory follows the keys that occur, however wide their range is.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for keys in keys_of(batches):
+            pending.append(keys)
+            if sum(map(len, pending)) >= KEYS_PER_FLUSH:
+                yield from _packed_counts(np.concatenate(pending, dtype=np.int64), shard_bits)
+                pending = []
+        if pending:
+            yield from _packed_counts(np.concatenate(pending, dtype=np.int64), shard_bits)
+
+    def merged(parts: DataFrame) -> DataFrame:
+        groups = parts.withColumn("part", F.expr(f"part div {fan_in}")).groupBy("shard", "part")
+        return groups.applyInArrow(_merge_sparse, f"shard long, part long, {SPARSE}")
+
+    counted = rows.mapInArrow(count, f"shard long, {SPARSE}")
+    parts, n_parts = counted.withColumn("part", F.spark_partition_id()), rows.rdd.getNumPartitions()
+    while n_parts > fan_in:
+        parts, n_parts = merged(parts), ceil(n_parts / fan_in)
+    return merged(parts.withColumn("part", F.lit(0))).drop("part")
+
+
 def sparse(counts: np.ndarray) -> dict:
     """The ``SPARSE`` form of a shard: the gaps between the keys that occur, and their counts."""
     keys = np.flatnonzero(counts)
@@ -85,6 +114,21 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, f"u{packed[0]}", offset=1).astype(np.int64)
 
 
+def _merge_sparse(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    keys = counts = np.zeros(0, np.int64)
+    for batch in batches:
+        keys = np.concatenate([keys, *(np.cumsum(unpack(gaps.as_py())) for gaps in batch["gaps"])])
+        counts = np.concatenate([counts, *(unpack(part.as_py()) for part in batch["counts"])])
+        order = keys.argsort(kind="stable")
+        firsts = run_starts(keys[order])
+        keys, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+    place = {"shard": key[0].as_py(), "part": key[1].as_py()}
+    totals = {"gaps": pack(np.diff(keys, prepend=0)), "counts": pack(counts)}
+    yield pa.RecordBatch.from_pylist([place | totals])
+
+
 def _packed_counts(keys: np.ndarray, shard_bits: int) -> Iterator[pa.RecordBatch]:
     keys.sort()
     shards = []

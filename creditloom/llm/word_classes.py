@@ -6,45 +6,68 @@ the assignment and the small table of class pairs travel.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from creditloom.llm.counting import SPARSE, count_keys, sparse, unpack
+from creditloom.llm.counting import count_sparse_keys, pack, unpack
 from creditloom.llm.storage import store
 
-# What is clustered are *units*, numbered below ``N_UNITS``. Unit 0, the end of a text, also stands
-# before its first word, and has class 0 to itself.
-UNIT_BITS = 13
-N_UNITS = 2**UNIT_BITS
-
-_N_SHARDS = 64
-_UNITS_PER_SHARD = N_UNITS // _N_SHARDS
-_SHARD_BITS = (_UNITS_PER_SHARD * 2 * N_UNITS).bit_length() - 1
+_MIN_SHARDS = 64
+_UNITS_PER_SHARD = 512
 
 # Yields arrays of units in which every text is followed by unit 0.
 UnitReader = Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]]
 
 
-def count_neighbours(texts: DataFrame, units_of: UnitReader) -> DataFrame:
+class Sharding(NamedTuple):
+    """What is clustered are *units*, numbered below ``n_units`` and dealt to the shards in turn.
+
+    Unit 0, the end of a text, also stands before its first word, and has class 0 to itself. A
+    pair's key holds, from the high bits: the unit's shard, its place there, side and neighbour.
+    """
+
+    n_units: int
+
+    @property
+    def n_shards(self) -> int:
+        return max(_MIN_SHARDS, ceil(self.n_units / _UNITS_PER_SHARD))
+
+    @property
+    def unit_bits(self) -> int:
+        return (self.n_units - 1).bit_length()
+
+    @property
+    def shard_bits(self) -> int:
+        return ((self.n_units - 1) // self.n_shards).bit_length() + 1 + self.unit_bits
+
+    def units_in(self, shard: int) -> np.ndarray:
+        return np.arange(shard, self.n_units, self.n_shards)
+
+    def keys(self, units: np.ndarray, side: int, neighbours: np.ndarray) -> np.ndarray:
+        places, shards = np.divmod(units.astype(np.int64), self.n_shards)
+        return shards << self.shard_bits | (2 * places + side) << self.unit_bits | neighbours
+
+
+def count_neighbours(texts: DataFrame, units_of: UnitReader, sharding: Sharding) -> DataFrame:
     """For every unit, how often each unit follows it (side 0) and precedes it (side 1)."""
 
     def keys_of(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for units in units_of(batches):
-            units = units.astype(np.uint32)
             before = np.roll(units, 1)
-            for side, (own, other) in enumerate([(before, units), (units, before)]):
-                row = own % _N_SHARDS * _UNITS_PER_SHARD + own // _N_SHARDS
-                yield (2 * row + side) << UNIT_BITS | other
+            yield sharding.keys(before, 0, units)
+            yield sharding.keys(units, 1, before)
 
-    shards = count_keys(texts, keys_of, _SHARD_BITS, sparse, SPARSE)
-    tasks = min(_N_SHARDS, texts.sparkSession.sparkContext.defaultParallelism)
-    return store(shards.repartition(tasks))
+    shards = count_sparse_keys(texts, keys_of, sharding.shard_bits)
+    tasks = min(sharding.n_shards, texts.sparkSession.sparkContext.defaultParallelism)
+    return store(shards.repartition(max(tasks, sharding.n_shards // _MIN_SHARDS)))
 
 
 def cluster_units(
-    neighbours: DataFrame, n_classes: int, sweeps: int, seed: int = 0
+    neighbours: DataFrame, sharding: Sharding, n_classes: int, sweeps: int, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of every unit, and the counts of adjacent classes.
 
@@ -52,12 +75,13 @@ def cluster_units(
     likelihood is therefore undone, and later sweeps move fewer units.
     """
     random = np.random.default_rng(seed)
-    classes = np.append(0, 1 + np.arange(N_UNITS - 1) % (n_classes - 1))
-    pairs = _class_pairs(neighbours, classes, n_classes)
+    classes = np.zeros(sharding.n_units, np.min_scalar_type(n_classes))
+    classes[1:] = 1 + np.arange(sharding.n_units - 1) % (n_classes - 1)
+    pairs = _class_pairs(neighbours, sharding, classes, n_classes)
     share = 0.8
     for _ in range(sweeps):
-        moved = _sweep(neighbours, classes, pairs, random.random(N_UNITS) < share)
-        moved_pairs = _class_pairs(neighbours, moved, n_classes)
+        moved = _sweep(neighbours, sharding, classes, pairs, random.random(len(classes)) < share)
+        moved_pairs = _class_pairs(neighbours, sharding, moved, n_classes)
         if log_likelihood(moved_pairs) >= log_likelihood(pairs):
             classes, pairs = moved, moved_pairs
         else:
@@ -89,44 +113,49 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _contexts(shard: dict, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
+def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
+def _contexts(
+    shard: dict, sharding: Sharding, classes: np.ndarray, n_classes: int
+) -> tuple[np.ndarray, ...]:
     """The shard's units, their neighbours by side and class, and how often each follows itself."""
     keys, counts = np.cumsum(unpack(shard["gaps"])), unpack(shard["counts"])
-    cells = (keys >> UNIT_BITS) * n_classes + classes[keys & (N_UNITS - 1)]
-    contexts = np.bincount(cells, counts, _UNITS_PER_SHARD * 2 * n_classes)
-    units = np.arange(shard["shard"], N_UNITS, _N_SHARDS)
-    own_keys = 2 * np.arange(_UNITS_PER_SHARD) << UNIT_BITS | units
+    units, unit_bits = sharding.units_in(shard["shard"]), sharding.unit_bits
+    cells = (keys >> unit_bits) * n_classes + classes[keys & (2**unit_bits - 1)]
+    contexts = np.bincount(cells, counts, len(units) * 2 * n_classes)
+    own_keys = 2 * np.arange(len(units)) << unit_bits | units
     found = np.searchsorted(keys, own_keys).clip(max=len(keys) - 1)
     return units, contexts.reshape(-1, 2, n_classes), counts[found] * (keys[found] == own_keys)
 
 
-def _sum_over_shards(
-    neighbours: DataFrame, compute: Callable[[dict], np.ndarray], size: int
+def _class_pairs(
+    neighbours: DataFrame, sharding: Sharding, classes: np.ndarray, n_classes: int
 ) -> np.ndarray:
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for batch in batches:
-            for row in range(len(batch)):
-                total += compute(batch.slice(row, 1).to_pylist()[0]).ravel()
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((n_classes, n_classes))
+        for shard in _shards(batches):
+            units, contexts, _ = _contexts(shard, sharding, classes, n_classes)
+            total += np.eye(n_classes)[classes[units]].T @ contexts[:, 0]
         yield pa.record_batch({"total": [total.tobytes()]})
 
-    totals = neighbours.mapInArrow(add_up, "total binary").collect()
-    return sum((np.frombuffer(row.total) for row in totals), np.zeros(size))
-
-
-def _class_pairs(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(shard: dict) -> np.ndarray:
-        units, contexts, _ = _contexts(shard, classes, n_classes)
-        return np.eye(n_classes)[classes[units]].T @ contexts[:, 0]
-
-    return _sum_over_shards(neighbours, count, n_classes**2).reshape(n_classes, n_classes)
+    totals = neighbours.mapInArrow(count, "total binary").collect()
+    pairs = sum((np.frombuffer(row.total) for row in totals), np.zeros(n_classes**2))
+    return pairs.reshape(n_classes, n_classes)
 
 
 def _sweep(
-    neighbours: DataFrame, classes: np.ndarray, pairs: np.ndarray, may_move: np.ndarray
+    neighbours: DataFrame,
+    sharding: Sharding,
+    classes: np.ndarray,
+    pairs: np.ndarray,
+    may_move: np.ndarray,
 ) -> np.ndarray:
     def moves(shard: dict) -> np.ndarray:
-        own_pairs, sizes, moved = pairs.copy(), pairs.sum(axis=1), classes.copy()
+        own_pairs, sizes = pairs.copy(), pairs.sum(axis=1)
+        units, contexts, doubles = _contexts(shard, sharding, classes, len(pairs))
+        own = classes[units]
 
         def place(chosen: int, sign: int) -> None:
             own_pairs[chosen] += sign * after
@@ -134,14 +163,20 @@ def _sweep(
             own_pairs[chosen, chosen] += sign * doubled
             sizes[chosen] += sign * (after.sum() + doubled)
 
-        for unit, (after, before), doubled in zip(*_contexts(shard, classes, len(pairs))):
-            if unit and may_move[unit] and after.any():
-                after[classes[unit]] -= doubled
-                before[classes[unit]] -= doubled
-                place(classes[unit], -1)
-                gains = exchange_gains(own_pairs, sizes, after, before, doubled)
-                moved[unit] = 1 + gains[1:].argmax()
-                place(moved[unit], 1)
-        return moved - classes
-
-    return classes + _sum_over_shards(neighbours, moves, N_UNITS).astype(np.int64)
+        for row in np.flatnonzero((units > 0) & may_move[units] & contexts[:, 0].any(axis=1)):
+            (after, before), doubled = contexts[row], doubles[row]
+            after[own[row]] -= doubled
+            before[own[row]] -= doubled
+            place(own[row], -1)
+            own[row] = 1 + exchange_gains(own_pairs, sizes, after, before, doubled)[1:].argmax()
+            place(own[row], 1)
+        return own
+
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches):
+            yield pa.record_batch({"shard": [shard["shard"]], "classes": [pack(moves(shard))]})
+
+    moved = classes.copy()
+    for shard, packed in neighbours.mapInArrow(assign, "shard long, classes binary").collect():
+        moved[sharding.units_in(shard)] = unpack(packed)
+    return moved

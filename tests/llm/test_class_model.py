@@ -7,9 +7,15 @@ import numpy as np
 import pytest
 
 from creditloom.llm.class_model import score_documents, train_class_model
-from creditloom.llm.counting import SPARSE, count_keys, sparse, unpack
+from creditloom.llm.counting import SPARSE, count_keys, count_sparse_keys, sparse, unpack
 from creditloom.llm.queries import language_model_scores
-from creditloom.llm.word_classes import exchange_gains, log_likelihood
+from creditloom.llm.word_classes import (
+    Sharding,
+    cluster_units,
+    count_neighbours,
+    exchange_gains,
+    log_likelihood,
+)
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, lowered, prose, stored_texts, untidy, words_of
 
@@ -56,6 +62,30 @@ def test_classes_learn_word_order_and_probabilities_add_up(spark):
     assert proper.perplexity < 10 and backwards.perplexity > 100
 
 
+def test_every_frequent_word_is_classed_by_its_own_contexts(spark):
+    """All words share one ending, so only their contexts tell the two kinds apart."""
+    sentences = [f"who{number}ing does{number}ing" for number in range(4500)]
+    docs = documents(spark, [*sentences * 20, *["rarelying"] * 19])
+    model = train_class_model(docs, n_classes=4, broadcast_words=50)
+    backwards = [" ".join(reversed(sentence.split())) for sentence in sentences]
+    scored = sorted(score_documents(documents(spark, sentences + backwards), model).collect())
+    proper, reverse = np.reshape([row.score for row in scored], (2, -1))
+    # The exchange is greedy, so a few words may stay in the spare class.
+    assert (proper > reverse + 1).mean() > 0.99
+    assert len(model.classes) == 1 + 2048 + 9000 and model.n_types.sum() == 1 + 9000 + 1
+
+
+def test_pairs_of_a_large_vocabulary_are_counted_exactly(spark):
+    sharding = Sharding(300_000)
+    text = np.random.default_rng(1).integers(1, sharding.n_units, 200)
+    text = np.append(text, [299_999, 299_999, 0])
+    neighbours = count_neighbours(spark.range(0, 3, 1, 3), lambda _: [text], sharding)
+    classes, pairs = cluster_units(neighbours, sharding, n_classes=5, sweeps=1)
+    expected = np.zeros((5, 5))
+    np.add.at(expected, (np.roll(classes[text], 1), classes[text]), 3)
+    assert (pairs == expected).all() and neighbours.count() > 64
+
+
 def test_exchange_gains_equal_the_change_of_the_likelihood():
     units = np.random.default_rng(1).integers(0, 9, 400)
     classes = np.arange(9) % 3
@@ -100,3 +130,16 @@ def test_counts_of_many_tasks_are_added_up_in_a_tree(spark):
         for key, count in zip(np.cumsum(unpack(gaps)), unpack(counts))
     ]
     assert sorted(counted) == sorted(Counter(i**2 % 1000 for i in range(5000)).items())
+
+
+def test_counts_of_wide_keys_are_added_up_in_a_tree(spark):
+    def keys_of(batches):
+        return (batch["id"].to_numpy() ** 2 % 1000 << 40 for batch in batches)
+
+    shards = count_sparse_keys(spark.range(0, 5000, 1, 9), keys_of, 48, fan_in=2).collect()
+    counted = [
+        (shard << 48 | key, count)
+        for shard, gaps, counts in shards
+        for key, count in zip(np.cumsum(unpack(gaps)), unpack(counts))
+    ]
+    assert sorted(counted) == sorted(Counter(i**2 % 1000 << 40 for i in range(5000)).items())
