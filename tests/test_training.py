@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from creditloom.errors import ModelError
@@ -137,6 +138,18 @@ def test_many_tasks_grow_exactly_the_trees_of_one(matrix, monkeypatch):
     assert_same_rows(spread.history, alone.history, tolerance=0)
 
 
+def test_spark_sums_the_histograms_of_a_small_book_too(matrix, monkeypatch):
+    totals, tree_reduce = [], RDD.treeReduce
+
+    def recorded(blocks, add):
+        totals.append(tree_reduce(blocks, add))
+        return totals[-1]
+
+    monkeypatch.setattr(RDD, "treeReduce", recorded)
+    fit_boosted_trees(matrix.where(in_split("train")), BoostingSettings(max_trees=3, max_depth=2))
+    assert sum(isinstance(total, np.ndarray) for total in totals) == 3 * 2
+
+
 def test_the_history_describes_the_saved_model(spark, data_dir, matrix, tmp_path):
     history = model_training_history(spark, data_dir, str(tmp_path)).orderBy("round_no").toPandas()
     (best,) = history.query("is_best").itertuples()
