@@ -1,6 +1,6 @@
 """Parquet tables that change batch by batch, for clusters without a transactional table format.
 
-A batch is written to a new folder and counts once a numbered manifest lists it. Nothing is
+A batch is written to a new folder and counts once the latest manifest lists it. Nothing is
 overwritten, so readers see one version or the next but never a mix, and a stopped writer leaves the
 previous version intact. A table takes one writer at a time.
 """
@@ -14,10 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.errors import InputError
 from creditloom.operators.joins import MAX_BROADCAST_ROWS
 from creditloom.operators.ranking import first_per_key
 from creditloom.sources.files import child, exists, list_names, publish_text, read_text
 from creditloom.sources.schemas import Schema, conform, ddl, small_table
+from creditloom.sources.scratch import materialize
 
 # The session option that sets how many buckets a new table gets, and its default.
 BUCKETS_OPTION, BUCKETS = "creditloom.store.buckets", 8
@@ -26,19 +28,18 @@ _BUCKET = "bucket"
 
 
 class _Commit(NamedTuple):
-    """A folder with the ``batches`` that were written ``after`` one version, up to ``version``."""
+    """A folder with rows up to ``version``, and those of its ``buckets`` that are still in use."""
 
-    version: int
-    after: int
-    batches: int
-    number: int
     name: str
+    version: int
+    buckets: Sequence[int]
 
 
 class _Manifest(NamedTuple):
-    """The commits that make up the table after its commit of that ``number``, oldest first."""
+    """The live commits after the table's commit of that ``number``, oldest first."""
 
     number: int = 0
+    version: int = 0
     buckets: int = 0
     commits: Sequence[_Commit] = ()
 
@@ -47,9 +48,9 @@ class _Manifest(NamedTuple):
 class VersionedTable:
     """With a ``key``, a batch's rows replace the stored rows of their keys; without, they add.
 
-    A batch costs only its own size to write, and keyed changes are applied when the table is read.
-    Every ``max_changes`` batches are merged, so that reads do not open ever more folders. Files are
-    divided by the values of ``partition_by`` or by a hash of ``bucket_by``, for lookups to skip.
+    Files are divided by the values of ``partition_by`` or by a hash of ``bucket_by``, for Spark to
+    skip. A keyed batch rewrites the buckets that it touches, or the table if it has none, so a read
+    is a plain scan. Added batches are rewritten as one once they fill ``max_changes`` folders.
     """
 
     spark: SparkSession
@@ -61,12 +62,17 @@ class VersionedTable:
     max_changes: int = 32
     _known: _Manifest = field(default=_Manifest(), init=False, repr=False)
 
+    def __post_init__(self) -> None:
+        names = list_names(self.spark, child(self.path, "_manifests"))
+        if published := [name for name in names if name.endswith(".json")]:
+            self._known = self._manifest(int(published[-1].removesuffix(".json")))
+
     def version(self) -> int:
         """The number of the latest version; 0 for a table that was never written."""
-        return max((commit.version for commit in self._latest().commits), default=0)
+        return self._latest().version
 
     def read(self) -> DataFrame:
-        return self._resolve(*self._layers())
+        return self._scan().select(*self.schema)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``wanted``, which holds distinct key values.
@@ -85,16 +91,12 @@ class VersionedTable:
         if is_pruned:
             nearby &= F.col(self._part_name()).isin(touched)
         keys = F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted
-        layers = [layer.where(nearby) for layer in self._layers()]
-        return self._resolve(*(layer.join(keys, wanted.columns, "left_semi") for layer in layers))
+        found = self._scan().where(nearby).join(keys, wanted.columns, "left_semi")
+        return found.select(*self.schema)
 
     def changes(self, after: int) -> DataFrame:
-        """The rows that were written after that version."""
-        commits = [commit for commit in self._latest().commits if commit.version > after]
-        while commits and commits[0].after < after:
-            merged = self._manifest(commits[0].number - 1).commits
-            commits[:1] = [commit for commit in merged if commit.version > after]
-        return self._scan(commits).select(*self.schema)
+        """The stored rows that came with a batch after that version."""
+        return self._scan(after).where(F.col("_version") > after).select(*self.schema)
 
     def write(
         self, rows: DataFrame, removed: Column | None = None, version: int | None = None
@@ -103,51 +105,65 @@ class VersionedTable:
 
         In a keyed table, a row for which ``removed`` holds takes its key out of the table.
         """
-        previous = self.version()
-        self._commit(rows, version or previous + 1, previous, removed)
-        self._merge_if_due()
+        version = version or self.version() + 1
+        batch = self._batch(rows, version, removed)
+        if self.key:
+            self._upsert(batch, version)
+            return
+        if len(self._latest().commits) >= self.max_changes:
+            self._commit(self._scan(), self.version())
+        self._commit(batch.where(~F.col("_removed")), version, adds=True)
 
     def replace(self, rows: DataFrame) -> None:
         """Commit the rows as the whole of the next version."""
-        self._commit(rows, self.version() + 1, after=0)
+        version = self.version() + 1
+        self._commit(self._batch(rows, version), version)
 
     def superseded_paths(self) -> list[str]:
         """Folders that the latest version does not use, for a retention job."""
-        live = [self._folder(commit.name) for commit in self._latest().commits]
+        latest = self._latest()
+        live = [self._folder(commit.name) for commit in latest.commits]
+        first, upcoming = self._folder(""), self._folder(f"{latest.number + 1:010d}")
         paths = [child(self.path, name) for name in list_names(self.spark, self.path)]
-        older = [path for path in paths if live and self._folder("") < path < live[-1]]
-        return [path for path in older if path not in live]
-
-    def _merge_if_due(self) -> None:
-        """Fold keyed changes into a new snapshot; join added batches in tiers of equal size."""
-        while len(live := self._latest().commits) >= self.max_changes:
-            tier = live[-self.max_changes :]
-            if self.key and len(live) > self.max_changes:
-                self._commit(self.read(), live[-1].version, after=0)
-            elif not self.key and tier[0].batches == tier[-1].batches:
-                batches = self.max_changes * tier[0].batches
-                self._commit(self._scan(tier), tier[-1].version, tier[0].after, batches=batches)
-            else:
-                break
+        return [path for path in paths if first < path < upcoming and path not in live]
+
+    def _batch(self, rows: DataFrame, version: int, removed: Column | None = None) -> DataFrame:
+        marked = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
+        batch = conform(marked, {**self.schema, "_removed": "boolean"}, self.path)
+        return batch.withColumn("_version", F.lit(version).cast("bigint"))
+
+    def _upsert(self, batch: DataFrame, version: int) -> None:
+        stored, touched = self._scan(), None
+        if self.bucket_by in self.key and self.version():
+            batch = materialize(batch)
+            (touched,) = batch.agg(F.collect_set(self._part())).first()
+            stored = stored.where(F.col(_BUCKET).isin(touched))
+        both = batch.union(stored.withColumn("_removed", F.lit(False)).select(*batch.columns))
+        newest = first_per_key(both, self.key, [F.desc("_version")])
+        self._commit(newest.where(~F.col("_removed")), version, touched)
 
     def _commit(
         self,
         rows: DataFrame,
         version: int,
-        after: int,
-        removed: Column | None = None,
-        batches: int = 1,
+        buckets: Sequence[int] | None = None,
+        adds: bool = False,
     ) -> None:
+        """Store the rows in place of the ``buckets``, by default all, or in addition to them."""
         latest = self._latest()
         number = latest.number + 1
-        commit = _Commit(version, after, batches, number, f"{number:010d}-{uuid.uuid4().hex}")
-        marked = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
-        stored = conform(marked, {**self.schema, "_removed": "boolean"}, self.path)
+        name = f"{number:010d}-{uuid.uuid4().hex}"
+        stored = rows.select(*self.schema, "_version")
         if part := self._part_name():
             stored = stored.withColumn(part, self._part()).hint("rebalance", part)
-        stored.write.parquet(self._folder(commit.name), partitionBy=part)
-        staying = [earlier for earlier in latest.commits if earlier.version <= after]
-        manifest = _Manifest(number, self._buckets(), [*staying, commit])
+        stored.write.parquet(self._folder(name), partitionBy=part)
+
+        written = set(range(self._buckets()) if buckets is None else buckets)
+        stale = set() if adds else written
+        commits = [old._replace(buckets=sorted({*old.buckets} - stale)) for old in latest.commits]
+        commits.append(_Commit(name, version, sorted(written)))
+        live = [commit for commit in commits if commit.buckets]
+        manifest = _Manifest(number, version, self._buckets(), live)
         publish_text(self.spark, self._manifest_path(number), json.dumps(manifest._asdict()))
         self._known = manifest
 
@@ -161,6 +177,8 @@ class VersionedTable:
         return F.col(self.partition_by)
 
     def _buckets(self) -> int:
+        if not self.bucket_by:
+            return 1
         return self._known.buckets or int(self.spark.conf.get(BUCKETS_OPTION, str(BUCKETS)))
 
     def _folder(self, name: str) -> str:
@@ -170,40 +188,29 @@ class VersionedTable:
         return child(self.path, "_manifests", f"{number:010d}.json")
 
     def _manifest(self, number: int) -> _Manifest:
-        if not number:
-            return _Manifest()
         stored = json.loads(read_text(self.spark, self._manifest_path(number)))
-        return _Manifest(number, stored["buckets"], [_Commit(*row) for row in stored["commits"]])
+        if "version" not in stored:
+            raise InputError(f"{self.path} has an older layout; build the store anew")
+        return _Manifest(**stored)._replace(commits=[_Commit(*row) for row in stored["commits"]])
 
     def _latest(self) -> _Manifest:
-        """Manifests are numbered without gaps, so doubling steps find the last one."""
-        number, step = self._known.number, 1
-        while step:
-            if exists(self.spark, self._manifest_path(number + step)):
-                number, step = number + step, 2 * step
-            else:
-                step //= 2
+        number = self._known.number
+        while exists(self.spark, self._manifest_path(number + 1)):
+            number += 1
         if number != self._known.number:
             self._known = self._manifest(number)
         return self._known
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _scan(self, after: int = 0) -> DataFrame:
+        """The live rows in the commits after that version."""
+        commits = [commit for commit in self._latest().commits if commit.version > after]
         bucket = {_BUCKET: "int"} if self.bucket_by else {}
-        schema = {**self.schema, "_removed": "boolean", "commit": "string", **bucket}
+        schema = {**self.schema, "_version": "bigint", "commit": "string", **bucket}
         if not commits:
             return small_table(self.spark, [], schema).limit(0)
         folders = [self._folder(commit.name) for commit in commits]
-        return self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*folders)
-
-    def _layers(self) -> list[DataFrame]:
-        """The settled rows and, if there are any, the keyed changes that came after them."""
-        commits = self._latest().commits
-        if self.key and len(commits) > 1:
-            return [self._scan(commits[:1]), self._scan(commits[1:])]
-        return [self._scan(commits)]
-
-    def _resolve(self, rows: DataFrame, changes: DataFrame | None = None) -> DataFrame:
-        if changes is not None:
-            untouched = rows.join(changes, list(self.key), "left_anti")
-            rows = untouched.unionByName(first_per_key(changes, self.key, [F.desc("commit")]))
-        return rows.where(~F.col("_removed")).select(*self.schema)
+        rows = self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*folders)
+        if not self.bucket_by:
+            return rows
+        live = [f"{commit.name}/{number}" for commit in commits for number in commit.buckets]
+        return rows.where(F.concat_ws("/", "commit", F.col(_BUCKET).cast("string")).isin(live))

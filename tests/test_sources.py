@@ -115,6 +115,30 @@ def test_keyed_table_replaces_removes_and_compacts(spark, tmp_path):
     assert not [path for path in unused for file in table.read().inputFiles() if path in file]
 
 
+def test_upserts_leave_only_current_rows_for_a_plain_scan(spark, tmp_path):
+    def opened():
+        return VersionedTable(spark, str(tmp_path), PAIRS, key=["key"], bucket_by="key")
+
+    first = [(key, "a", key) for key in range(20)]
+    for batch in (first, [(0, "b", 100), (1, "a", None)], [], [(2, "a", None)]):
+        opened().write(small_table(spark, batch, PAIRS), removed=F.col("value").isNull())
+    rows = opened().read()
+    assert_same_rows(rows, [(0, "b", 100), *first[3:]])
+    assert "Join" not in plan_of(rows) and "Window" not in plan_of(rows)
+    assert_same_rows(opened().changes(after=1), [(0, "b", 100)])
+
+
+def test_changes_need_no_earlier_manifest(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, max_changes=2)
+    for version in range(1, 5):
+        table.write(small_table(spark, [(version, "a", 0)], PAIRS))
+    for manifest in sorted(tmp_path.glob("_manifests/*.json"))[:-1]:
+        # The damage is made up for the test.
+        manifest.write_text("unreadable")
+    reopened = VersionedTable(spark, str(tmp_path), PAIRS)
+    assert sorted(by(reopened.changes(after=1), "key")) == [2, 3, 4]
+
+
 def test_added_batches_are_merged_and_can_still_be_followed(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS, partition_by="part", max_changes=2)
     for version in range(1, 6):
