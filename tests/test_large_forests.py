@@ -5,9 +5,9 @@ import pytest
 
 from creditloom.features.master import MODEL_FEATURES
 from creditloom.models import shapley
-from creditloom.models.trees import load_forest
-from tests.brute_force import shapley_by_subsets
-from tests.builders import frame, leaf, split
+from creditloom.models.trees import load_forest, log_odds
+from tests.brute_force import shapley_by_subsets, worth
+from tests.builders import feature_rows, frame, leaf, split
 
 
 def full_tree(depth: int) -> list[dict]:
@@ -38,3 +38,22 @@ def test_neighbouring_leaves_share_one_table_of_contributions(spark, monkeypatch
     for values, found in zip(features.T.tolist(), totals.T):
         expected = shapley_by_subsets([nodes], dict(zip(MODEL_FEATURES, values)))
         assert dict(zip(MODEL_FEATURES, found)) == pytest.approx(expected, abs=1e-12)
+
+
+@pytest.mark.parametrize("depth", [7, 9])
+def test_batches_share_one_walk_over_the_model(spark, configure, depth):
+    walks = spark.sparkContext.accumulator(0)
+
+    class Counted(tuple):
+        def __iter__(self):
+            walks.add(1)
+            return tuple.__iter__(self)
+
+    nodes = full_tree(depth)
+    values = [dict(zip(MODEL_FEATURES, row)) for row in loans(300).tolist()]
+    rows = feature_rows(spark, values).repartition(1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    scored = rows.select("loan_id", log_odds(Counted(forest_of(spark, nodes)))).collect()
+    expected = [worth(nodes, row, set(MODEL_FEATURES)) for row in values]
+    assert sorted(scored) == list(enumerate(expected))
+    assert walks.value == 1
