@@ -189,6 +189,16 @@ def test_the_revised_release_equals_a_rebuild(spark, small_dir, tmp_path):
             earlier = keys
 
 
+def test_the_views_of_a_release_share_one_join_of_its_loans(spark, run, tmp_path, monkeypatch):
+    published = releases.current_release(spark, run.mart_dir)
+    contents = {table.name: table.read(spark, published) for table in tables.TABLES}
+    joins, join = [], views._predicted_loans
+    monkeypatch.setattr(views, "_predicted_loans", lambda read: joins.append(read) or join(read))
+    report = by(releases.publish_release(spark, contents, str(tmp_path)), "table_name")
+    assert len(joins) == 1
+    assert report["vw_customer_risk_scorecard"].row_count == report["fact_predictions"].row_count
+
+
 def test_failing_and_empty_views_do_not_stop_the_others(spark, run, tmp_path):
     published = releases.current_release(spark, run.mart_dir)
     contents = {
